@@ -1,0 +1,29 @@
+"""Every report with reference SQL matches DuckDB on the small and the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from vaultsight.plans import assignment_jobs, ledger_jobs
+from vaultsight.plans.oracle import REFERENCE_SQL
+
+from .conftest import assert_same_rows, data_root, duck_for
+
+JOB_MODULES = (ledger_jobs, assignment_jobs)
+
+
+def job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, scratch_checkpoint, folder, name):
+    tables = os.path.join(data_root(), folder)
+    con = duck_for(tables)
+    assert_same_rows(job(name)(spark, tables), con, REFERENCE_SQL[name])

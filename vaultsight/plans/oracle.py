@@ -1,0 +1,50 @@
+"""Reference SQL of the reports, for checking the Spark jobs against DuckDB.
+
+Each statement reads the bank's tables as views named after them and states
+a report by its definition, in the plain form (ordered windows over raw rows,
+correlated subqueries), independently of the Spark jobs' rewrites.
+"""
+
+from __future__ import annotations
+
+from vaultsight.operators import activity, allocation, assignments, balances, ledger
+
+REFERENCE_SQL: dict[str, str] = {
+    "signed_transactions": ledger.SIGNED_TRANSACTIONS_SQL,
+    "running_balance": ledger.RUNNING_BALANCE_SQL,
+    "running_balance_stats": ledger.RUNNING_BALANCE_STATS_SQL,
+    "required_storage": ledger.REQUIRED_STORAGE_SQL,
+    "transaction_interest": ledger.TRANSACTION_INTEREST_SQL,
+    "monthly_net_flow": ledger.MONTHLY_NET_FLOW_SQL,
+    "monthly_closing_balance": ledger.MONTHLY_CLOSING_BALANCE_SQL,
+    "balance_growth": ledger.BALANCE_GROWTH_SQL,
+    "balance_growth_share": ledger.BALANCE_GROWTH_SHARE_SQL,
+    "previous_month_flow": ledger.PREVIOUS_MONTH_FLOW_SQL,
+    "txn_type_summary": activity.TXN_TYPE_SUMMARY_SQL,
+    "txn_type_unique_customers": activity.TXN_TYPE_UNIQUE_CUSTOMERS_SQL,
+    "deposit_averages": activity.DEPOSIT_AVERAGES_SQL,
+    "monthly_type_counts": activity.MONTHLY_TYPE_COUNTS_SQL,
+    "monthly_engaged_customers": activity.MONTHLY_ENGAGED_CUSTOMERS_SQL,
+    "customer_month_summary": activity.CUSTOMER_MONTH_SUMMARY_SQL,
+    "month_end_balance": balances.MONTH_END_BALANCE_SQL,
+    "daily_balance": balances.DAILY_BALANCE_SQL,
+    "balance_growth_share_strict": balances.BALANCE_GROWTH_SHARE_STRICT_SQL,
+    "top_storage_customers": balances.TOP_STORAGE_CUSTOMERS_SQL,
+    "allocation_previous_month": allocation.ALLOCATION_PREVIOUS_MONTH_SQL,
+    "allocation_average": allocation.ALLOCATION_AVERAGE_SQL,
+    "allocation_realtime": allocation.ALLOCATION_REALTIME_SQL,
+    "allocation_interest": allocation.ALLOCATION_INTEREST_SQL,
+    "allocation_month_end": allocation.ALLOCATION_MONTH_END_SQL,
+    "allocation_trailing_30d": allocation.ALLOCATION_TRAILING_30D_SQL,
+    "interest_daily_simple": allocation.INTEREST_DAILY_SIMPLE_SQL,
+    "node_count": assignments.NODE_COUNT_SQL,
+    "region_node_count": assignments.REGION_NODE_COUNT_SQL,
+    "region_distinct_nodes": assignments.REGION_DISTINCT_NODES_SQL,
+    "region_customer_count": assignments.REGION_CUSTOMER_COUNT_SQL,
+    "closed_stays": assignments.CLOSED_STAYS_SQL,
+    "avg_reallocation_days": assignments.AVG_REALLOCATION_DAYS_SQL,
+    "reallocation_percentiles": assignments.REALLOCATION_PERCENTILES_SQL,
+    "merged_stays": assignments.MERGED_STAYS_SQL,
+    "avg_days_to_new_node": assignments.AVG_DAYS_TO_NEW_NODE_SQL,
+    "new_node_percentiles": assignments.NEW_NODE_PERCENTILES_SQL,
+}
