@@ -1,10 +1,14 @@
-"""Batch jobs over the node-assignment history, one per report."""
+"""Batch jobs over the node-assignment history, one per report.
+
+Jobs that place ledger activity on nodes read both the ledger and the history.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsight.operators import assignments
+from vaultsight.operators import assignments, history, placement
+from vaultsight.plans.storage import publish, warehouse_root, write_snapshot
 from vaultsight.sources import read_table
 
 
@@ -12,6 +16,10 @@ def _nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_nodes")
 
 
+def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "customer_transactions")
+
+
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "regions")
 
@@ -68,3 +76,82 @@ def new_node_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region percentiles of days before a move to a different node."""
     return assignments.new_node_percentiles(_nodes(spark, tables_dir),
                                             _regions(spark, tables_dir))
+
+
+def node_daily_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers on each node on each day of the history."""
+    return history.node_daily_occupancy(_nodes(spark, tables_dir))
+
+
+def node_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between nodes, by from/to pair."""
+    return history.node_transition_counts(_nodes(spark, tables_dir))
+
+
+def node_stay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and node: stays, customers and stay lengths."""
+    return history.node_stay_stats(_nodes(spark, tables_dir))
+
+
+def overlapping_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a customer's stays that claim the same day."""
+    return history.overlapping_stays(_nodes(spark, tables_dir))
+
+
+def stay_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of fault in the stay history."""
+    return history.stay_quality_report(_nodes(spark, tables_dir), _regions(spark, tables_dir))
+
+
+def node_exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-region node exploration figures, written as the report table."""
+    df = history.node_exploration_report(_nodes(spark, tables_dir), _regions(spark, tables_dir))
+    return publish(spark, df, f"{warehouse_root(spark, tables_dir)}/node_exploration_report")
+
+
+def assignment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays that cannot be used (no node, or end before start), with the reason."""
+    return history.assignment_rejects(_nodes(spark, tables_dir))
+
+
+def load_assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the stay history: write the clean stays and the quarantined ones."""
+    nodes = _nodes(spark, tables_dir)
+    root = warehouse_root(spark, tables_dir)
+    write_snapshot(history.assignment_rejects(nodes), f"{root}/assignment_rejects")
+    return publish(spark, history.validated_stays(nodes), f"{root}/assignment_history")
+
+
+def transactions_with_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dated transaction with the node holding the customer's data that day."""
+    return placement.transactions_with_node(_txns(spark, tables_dir), _nodes(spark, tables_dir))
+
+
+def region_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and month: rows, customers and net flow, placed by stay."""
+    return placement.region_monthly_net_flow(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                             _regions(spark, tables_dir))
+
+
+def region_month_end_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and month end: customers and storage to provision."""
+    return placement.region_month_end_storage(_txns(spark, tables_dir),
+                                              _nodes(spark, tables_dir),
+                                              _regions(spark, tables_dir))
+
+
+def node_month_end_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and month end: customers and storage to hold."""
+    return placement.node_month_end_storage(_txns(spark, tables_dir), _nodes(spark, tables_dir))
+
+
+def customer_balance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ledger customer with balance, storage and current node."""
+    return placement.customer_balance_profile(_txns(spark, tables_dir),
+                                              _nodes(spark, tables_dir))
+
+
+def ledger_customers_without_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger customers that have no node assignment at all."""
+    return placement.ledger_customers_without_stays(_txns(spark, tables_dir),
+                                                    _nodes(spark, tables_dir))

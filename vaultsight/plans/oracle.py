@@ -7,7 +7,15 @@ correlated subqueries), independently of the Spark jobs' rewrites.
 
 from __future__ import annotations
 
-from vaultsight.operators import activity, allocation, assignments, balances, ledger
+from vaultsight.operators import (
+    activity,
+    allocation,
+    assignments,
+    balances,
+    history,
+    ledger,
+    placement,
+)
 
 REFERENCE_SQL: dict[str, str] = {
     "signed_transactions": ledger.SIGNED_TRANSACTIONS_SQL,
@@ -47,4 +55,18 @@ REFERENCE_SQL: dict[str, str] = {
     "merged_stays": assignments.MERGED_STAYS_SQL,
     "avg_days_to_new_node": assignments.AVG_DAYS_TO_NEW_NODE_SQL,
     "new_node_percentiles": assignments.NEW_NODE_PERCENTILES_SQL,
+    "transactions_with_node": placement.TRANSACTIONS_WITH_NODE_SQL,
+    "region_monthly_net_flow": placement.REGION_MONTHLY_NET_FLOW_SQL,
+    "region_month_end_storage": placement.REGION_MONTH_END_STORAGE_SQL,
+    "node_month_end_storage": placement.NODE_MONTH_END_STORAGE_SQL,
+    "customer_balance_profile": placement.CUSTOMER_BALANCE_PROFILE_SQL,
+    "ledger_customers_without_stays": placement.LEDGER_CUSTOMERS_WITHOUT_STAYS_SQL,
+    "node_daily_occupancy": history.NODE_DAILY_OCCUPANCY_SQL,
+    "node_transition_counts": history.NODE_TRANSITION_COUNTS_SQL,
+    "node_stay_stats": history.NODE_STAY_STATS_SQL,
+    "overlapping_stays": history.OVERLAPPING_STAYS_SQL,
+    "stay_quality_report": history.STAY_QUALITY_REPORT_SQL,
+    "node_exploration_report": history.NODE_EXPLORATION_REPORT_SQL,
+    "assignment_rejects": history.ASSIGNMENT_REJECTS_SQL,
+    "load_assignment_history": history.LOAD_ASSIGNMENT_HISTORY_SQL,
 }
