@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsight.operators import assignments, history, placement
+from vaultsight.operators import approximate, assignments, forecast, history, placement
 from vaultsight.plans.storage import publish, warehouse_root, write_snapshot
 from vaultsight.sources import read_table
 
@@ -155,3 +155,15 @@ def ledger_customers_without_stays(spark: SparkSession, tables_dir: str) -> Data
     """Ledger customers that have no node assignment at all."""
     return placement.ledger_customers_without_stays(_txns(spark, tables_dir),
                                                     _nodes(spark, tables_dir))
+
+
+def approx_reallocation_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate per-region stay-length percentiles."""
+    return approximate.approx_reallocation_percentiles(_nodes(spark, tables_dir),
+                                                       _regions(spark, tables_dir))
+
+
+def region_storage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's storage per region from its six-month trend."""
+    return forecast.region_storage_forecast(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                            _regions(spark, tables_dir))

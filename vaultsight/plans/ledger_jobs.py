@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsight.operators import activity, allocation, balances, ledger
+from vaultsight.operators import (
+    activity,
+    allocation,
+    approximate,
+    balances,
+    forecast,
+    ledger,
+    quality,
+)
 from vaultsight.plans.storage import publish, warehouse_root
 from vaultsight.sources import read_table
 
@@ -163,3 +171,23 @@ def allocation_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All provisioning options side by side, written as the options table."""
     df = allocation.allocation_comparison(_txns(spark, tables_dir))
     return publish(spark, df, f"{warehouse_root(spark, tables_dir)}/allocation_options")
+
+
+def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of faulty or suspicious ledger row."""
+    return quality.ledger_quality_report(_txns(spark, tables_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers transacting per month."""
+    return approximate.approx_monthly_active_customers(_txns(spark, tables_dir))
+
+
+def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of month-end balances per month."""
+    return approximate.approx_balance_quantiles(_txns(spark, tables_dir))
+
+
+def customer_balance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's next month-end balance and storage need from its recent trend."""
+    return forecast.customer_balance_forecast(_txns(spark, tables_dir))

@@ -12,9 +12,11 @@ from vaultsight.operators import (
     allocation,
     assignments,
     balances,
+    forecast,
     history,
     ledger,
     placement,
+    quality,
 )
 
 REFERENCE_SQL: dict[str, str] = {
@@ -69,4 +71,6 @@ REFERENCE_SQL: dict[str, str] = {
     "node_exploration_report": history.NODE_EXPLORATION_REPORT_SQL,
     "assignment_rejects": history.ASSIGNMENT_REJECTS_SQL,
     "load_assignment_history": history.LOAD_ASSIGNMENT_HISTORY_SQL,
+    "ledger_quality_report": quality.LEDGER_QUALITY_REPORT_SQL,
+    "region_storage_forecast": forecast.REGION_STORAGE_FORECAST_SQL,
 }
