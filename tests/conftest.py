@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -50,7 +51,16 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Timestamps with a zone become naive UTC, as Spark returns them in a UTC session."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def canonical_rows(rows) -> list[tuple]:
+    rows = [tuple(_plain(v) for v in r) for r in rows]
+
     def key(v):
         return (v is None, str(type(v)), v if v is not None else 0)
     return sorted((tuple(r) for r in rows), key=lambda r: tuple(key(v) for v in r))

@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from vaultsight.plans import assignment_jobs, ledger_jobs
+from vaultsight.plans import assignment_jobs, ledger_jobs, nightly
+from vaultsight.streaming import streams
 from vaultsight.plans.oracle import REFERENCE_SQL
 
 from .conftest import assert_same_rows, data_root, duck_for
 
-JOB_MODULES = (ledger_jobs, assignment_jobs)
+JOB_MODULES = (ledger_jobs, assignment_jobs, nightly, streams)
 
 
 def job(name):

@@ -71,19 +71,20 @@ def pieces_by_month(pieces: DataFrame) -> DataFrame:
             .withColumn("days", F.datediff("m_stop", "m_start") + 1))
 
 
-def month_end_balance(txns: DataFrame) -> DataFrame:
+def month_end_balance(txns: DataFrame, horizon: Column | None = None) -> DataFrame:
     """Balance at every calendar month end from the customer's first month to the horizon.
 
     Idle months carry the balance forward; a month's row is the balance after
-    all transactions dated on or before its last day.
+    all transactions dated on or before its last day. The horizon is the
+    ledger's latest month unless a date in another month is given.
     """
     monthly = (dated_signed(txns)
                .groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
                .agg(F.coalesce(F.sum("signed"), F.lit(0).cast("long")).alias("flow")))
     w = Window.partitionBy("customer_id").orderBy("month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = F.coalesce(F.add_months(F.lead("month").over(w), -1),
-                      F.trunc(horizon_day(txns), "month"))
+    end = horizon_day(txns) if horizon is None else horizon
+    last = F.coalesce(F.add_months(F.lead("month").over(w), -1), F.trunc(end, "month"))
     steps = monthly.select("customer_id", "month", last.alias("last"),
                            F.sum("flow").over(running).alias("closing_balance"))
     exploded = steps.select(

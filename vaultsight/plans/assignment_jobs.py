@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultsight.operators import approximate, assignments, forecast, history, placement
-from vaultsight.plans.storage import publish, warehouse_root, write_snapshot
+from vaultsight.operators import moves as moves_ops
+from vaultsight.plans.storage import latest_snapshot, publish, warehouse_root, write_snapshot
 from vaultsight.sources import read_table
 
 
@@ -167,3 +168,34 @@ def region_storage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's storage per region from its six-month trend."""
     return forecast.region_storage_forecast(_txns(spark, tables_dir), _nodes(spark, tables_dir),
                                             _regions(spark, tables_dir))
+
+
+def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "node_moves")
+
+
+def merge_node_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the reassignment messages into the stay history table.
+
+    The history table starts as the validated stays; each run that accepts a
+    move writes a new committed version, and rejected moves are written with
+    their reason. Re-applying the same messages accepts none, so nothing
+    changes; a run stopped before its commit leaves the previous version current.
+    """
+    root = warehouse_root(spark, tables_dir)
+    table = f"{root}/stay_history"
+    latest = latest_snapshot(spark, table)
+    stays = (spark.read.parquet(latest) if latest
+             else history.validated_stays(_nodes(spark, tables_dir)))
+    moves = _moves(spark, tables_dir)
+    classified = moves_ops.classify_moves(stays, moves)
+    if latest is not None and classified.where("accepted").isEmpty():
+        return stays
+    write_snapshot(moves_ops.node_moves_rejects(stays, moves), f"{root}/node_moves_rejects")
+    return publish(spark, moves_ops.apply_node_moves(stays, moves), table)
+
+
+def node_moves_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reassignment messages that are not applied to the validated history, with the reason."""
+    stays = history.validated_stays(_nodes(spark, tables_dir))
+    return moves_ops.node_moves_rejects(stays, _moves(spark, tables_dir))

@@ -7,6 +7,9 @@ correlated subqueries), independently of the Spark jobs' rewrites.
 
 from __future__ import annotations
 
+from vaultsight.plans import nightly
+from vaultsight.sources import landing
+from vaultsight.streaming import streams
 from vaultsight.operators import (
     activity,
     allocation,
@@ -15,6 +18,7 @@ from vaultsight.operators import (
     forecast,
     history,
     ledger,
+    moves,
     placement,
     quality,
 )
@@ -73,4 +77,16 @@ REFERENCE_SQL: dict[str, str] = {
     "load_assignment_history": history.LOAD_ASSIGNMENT_HISTORY_SQL,
     "ledger_quality_report": quality.LEDGER_QUALITY_REPORT_SQL,
     "region_storage_forecast": forecast.REGION_STORAGE_FORECAST_SQL,
+    "load_ledger_files": landing.LOAD_LEDGER_FILES_SQL,
+    "ledger_landing_rejects": landing.LEDGER_LANDING_REJECTS_SQL,
+    "landing_file_audit": landing.LANDING_FILE_AUDIT_SQL,
+    "merge_ledger_increment": nightly.MERGE_LEDGER_INCREMENT_SQL,
+    "month_end_balance_refresh": nightly.MONTH_END_BALANCE_REFRESH_SQL,
+    "merge_node_moves": moves.MERGE_NODE_MOVES_SQL,
+    "node_moves_rejects": moves.NODE_MOVES_REJECTS_SQL,
+    "allocation_stream": streams.ALLOCATION_STREAM_SQL,
+    "stream_type_totals": streams.STREAM_TYPE_TOTALS_SQL,
+    "stream_monthly_net_flow": streams.STREAM_MONTHLY_NET_FLOW_SQL,
+    "current_node_stream": streams.CURRENT_NODE_STREAM_SQL,
+    "landing_balance_stream": streams.LANDING_BALANCE_STREAM_SQL,
 }
