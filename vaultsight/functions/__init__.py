@@ -10,6 +10,7 @@ from vaultsight.functions.expressions import (
     KNOWN_TYPES,
     OPEN_END,
     OPEN_YEAR_START,
+    WHITE_SPACE_CHARS,
     WHITE_SPACE_CLASS,
     credit_rule_amount,
     debit_rule_amount,
@@ -27,6 +28,7 @@ __all__ = [
     "KNOWN_TYPES",
     "OPEN_END",
     "OPEN_YEAR_START",
+    "WHITE_SPACE_CHARS",
     "WHITE_SPACE_CLASS",
     "credit_rule_amount",
     "debit_rule_amount",

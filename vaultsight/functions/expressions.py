@@ -7,8 +7,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points with the Unicode White_Space property, as a character class that
-# both Java regular expressions (Spark) and RE2 (DuckDB) accept.
+# Code points with the Unicode White_Space property: U+0009-U+000D, U+0020,
+# U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same code points as a character class that both Java regular expressions
+# and RE2 (DuckDB) accept.
 WHITE_SPACE_CLASS = (
     r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -30,14 +38,17 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_white_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (tab, no-break space, ...)."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    """Remove leading and trailing Unicode white space (tab, no-break space, ...).
+
+    A character-set trim, several times cheaper than a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalized_type(c: str | Column = "txn_type") -> Column:
     """Transaction type trimmed of Unicode white space and lower-cased.
 
-    Canonical values skip the regular expression, which keeps the common case cheap.
+    Canonical values skip the trim, which keeps the common case cheap.
     """
     col = _col(c)
     return F.when(col.isin(*KNOWN_TYPES), col).otherwise(F.lower(strip_white_space(col)))
@@ -104,8 +115,6 @@ def round_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
     )
 
 
-WHITE_SPACE_SQL = WHITE_SPACE_CLASS
-
 
 def normalized_type_sql(c: str = "txn_type") -> str:
     """DuckDB text of normalized_type."""

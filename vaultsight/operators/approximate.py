@@ -27,7 +27,7 @@ from vaultsight.operators.balances import month_end_balance
 
 EXACT_BELOW = 200
 SKETCH_ACCURACY = 10000
-DISTINCT_RSD = 0.003
+DISTINCT_RSD = 0.005
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str,
