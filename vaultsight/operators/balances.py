@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsight.functions import credit_rule_amount, floor_at_zero, month_label, round_ratio
+from vaultsight.functions import floor_at_zero, month_label, round_ratio
 from vaultsight.functions.expressions import normalized_type_sql, round_ratio_sql
+from vaultsight.operators.ledger import DAY_FLOW, as_day_totals
 
 def one_month() -> Column:
     return F.expr("INTERVAL 1 MONTH")
@@ -24,10 +25,14 @@ def one_day() -> Column:
     return F.expr("INTERVAL 1 DAY")
 
 
-def dated_signed(txns: DataFrame) -> DataFrame:
-    """Dated ledger rows with their credit-rule amount."""
-    return (txns.where(F.col("txn_date").isNotNull())
-            .select("customer_id", "txn_date", credit_rule_amount().alias("signed")))
+def daily_flows(txns: DataFrame) -> DataFrame:
+    """Per customer and dated day, the day's net flow with NULL amounts as zero.
+
+    Accepts the ledger or its day totals.
+    """
+    days = as_day_totals(txns)
+    return days.select("customer_id", "txn_date",
+                       F.coalesce(F.col(DAY_FLOW), F.lit(0).cast("long")).alias("flow"))
 
 
 def horizon_day(txns: DataFrame) -> Column:
@@ -41,10 +46,9 @@ def balance_pieces(txns: DataFrame) -> DataFrame:
 
     Columns: customer_id, first_day (the customer's first dated day), start,
     stop (inclusive) and balance. Days before a customer's first row are not
-    covered; NULL amounts count as zero.
+    covered; NULL amounts count as zero. Accepts the ledger or its day totals.
     """
-    daily = (dated_signed(txns).groupBy("customer_id", "txn_date")
-             .agg(F.coalesce(F.sum("signed"), F.lit(0).cast("long")).alias("flow")))
+    daily = daily_flows(txns)
     w = Window.partitionBy("customer_id").orderBy("txn_date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stop = F.coalesce(F.date_sub(F.lead("txn_date").over(w), 1), horizon_day(txns))
@@ -78,9 +82,9 @@ def month_end_balance(txns: DataFrame, horizon: Column | None = None) -> DataFra
     all transactions dated on or before its last day. The horizon is the
     ledger's latest month unless a date in another month is given.
     """
-    monthly = (dated_signed(txns)
+    monthly = (daily_flows(txns)
                .groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
-               .agg(F.coalesce(F.sum("signed"), F.lit(0).cast("long")).alias("flow")))
+               .agg(F.sum("flow").alias("flow")))
     w = Window.partitionBy("customer_id").orderBy("month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = horizon_day(txns) if horizon is None else horizon

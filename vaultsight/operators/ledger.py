@@ -43,17 +43,40 @@ def signed_transactions(txns: DataFrame) -> DataFrame:
     )
 
 
+DAY_FLOW = "day_flow"
+
+
+def day_totals(txns: DataFrame) -> DataFrame:
+    """The ledger reduced to one row per customer and dated day.
+
+    Columns: customer_id, txn_date, n_rows (rows booked that day) and
+    day_flow, the sum of the credit-rule amounts (NULL when every amount of
+    the day is NULL). Partial aggregation runs map-side, so a busy customer is
+    reduced before anything is shuffled. Every balance and allocation report
+    can start from this much smaller table instead of the raw ledger.
+    """
+    return (txns.where(F.col("txn_date").isNotNull())
+            .groupBy("customer_id", "txn_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum(credit_rule_amount()).alias(DAY_FLOW)))
+
+
+def as_day_totals(ledger_or_days: DataFrame) -> DataFrame:
+    """Day totals of a ledger, or the frame itself when it already holds day totals."""
+    if DAY_FLOW in ledger_or_days.columns:
+        return ledger_or_days
+    return day_totals(ledger_or_days)
+
+
 def customer_day_balances(txns: DataFrame) -> DataFrame:
     """One row per customer and dated day: rows booked, net flow and closing balance.
 
     ``running_total`` is the sum of all signed (credit rule) amounts up to and
     including the day, NULL while the customer has no non-NULL amount yet.
+    Accepts the ledger or its day totals.
     """
-    daily = (txns.where(F.col("txn_date").isNotNull())
-             .groupBy("customer_id", "txn_date")
-             .agg(F.count(F.lit(1)).alias("n_rows"),
-                  F.sum(credit_rule_amount()).alias("day_flow")))
-    return daily.withColumn("running_total", F.sum("day_flow").over(_running("txn_date")))
+    daily = as_day_totals(txns)
+    return daily.withColumn("running_total", F.sum(DAY_FLOW).over(_running("txn_date")))
 
 
 def running_balance(txns: DataFrame) -> DataFrame:

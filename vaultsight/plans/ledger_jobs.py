@@ -169,8 +169,11 @@ def interest_daily_compound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allocation_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All provisioning options side by side, written as the options table."""
-    df = allocation.allocation_comparison(_txns(spark, tables_dir))
-    return publish(spark, df, f"{warehouse_root(spark, tables_dir)}/allocation_options")
+    root = warehouse_root(spark, tables_dir)
+    txns = _txns(spark, tables_dir)
+    days = publish(spark, ledger.day_totals(txns), f"{root}/ledger_day_totals")
+    df = allocation.allocation_comparison(txns, days)
+    return publish(spark, df, f"{root}/allocation_options")
 
 
 def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

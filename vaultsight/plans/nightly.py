@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultsight.functions import month_label
-from vaultsight.operators import allocation, balances
+from vaultsight.operators import allocation, balances, ledger
 from vaultsight.operators.balances import MONTH_END_BALANCE_SQL
 from vaultsight.plans.storage import (
     committed_children,
@@ -195,7 +195,8 @@ def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_ledger_files(spark, tables_dir)
     merged = apply_ledger_increment(spark, history, _landing(spark, tables_dir), root)
     refresh_month_end(spark, history, root)
-    options = allocation.allocation_comparison(merged)
+    days = publish(spark, ledger.day_totals(merged), f"{root}/ledger_day_totals_nightly")
+    options = allocation.allocation_comparison(merged, days)
     return publish(spark, options, f"{root}/allocation_options_nightly")
 
 
