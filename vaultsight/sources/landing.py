@@ -85,23 +85,27 @@ def landing_file_audit(landing: DataFrame) -> DataFrame:
     """Per delivery (file and load time): lines, accepted, rejected, re-delivery, late lines.
 
     A late line is an accepted line dated more than one day before the UTC day
-    the file was first loaded.
+    the file was first loaded. Lines are first counted per delivery and
+    booking day, so even a very large file is reduced map-side before its
+    counts meet the file's first load.
     """
-    checked = with_checks(landing)
+    accepted = F.col("reason").isNull()
+    per_day = (with_checks(landing)
+               .groupBy("source_file", "loaded_at", "t_txn_date")
+               .agg(F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted")))
     first_load = (landing.groupBy("source_file")
                   .agg(_utc_day_of_min("loaded_at").alias("first_day"),
                        F.min("loaded_at").alias("first_loaded_at")))
-    accepted = F.col("reason").isNull()
-    late = accepted & (F.datediff(F.col("first_day"), F.col("t_txn_date")) > 1)
-    per_delivery = (checked.join(first_load, "source_file")
-                    .groupBy("source_file", "loaded_at")
-                    .agg(F.count(F.lit(1)).alias("lines"),
-                         F.count_if(accepted).alias("accepted"),
-                         F.count_if(~accepted).alias("rejected"),
-                         F.first("first_loaded_at").alias("first_loaded_at"),
-                         F.count_if(late).alias("late_lines")))
+    late = F.datediff(F.col("first_day"), F.col("t_txn_date")) > 1
+    per_delivery = (per_day.join(first_load, "source_file")
+                    .groupBy("source_file", "loaded_at", "first_loaded_at")
+                    .agg(F.sum("lines").alias("lines"),
+                         F.sum("accepted").alias("accepted"),
+                         F.coalesce(F.sum(F.when(late, F.col("accepted"))), F.lit(0).cast("long"))
+                         .alias("late_lines")))
     return per_delivery.select(
-        "source_file", "loaded_at", "lines", "accepted", "rejected",
+        "source_file", "loaded_at", "lines", "accepted",
+        (F.col("lines") - F.col("accepted")).alias("rejected"),
         (F.col("loaded_at") > F.col("first_loaded_at")).alias("redelivery"), "late_lines")
 
 

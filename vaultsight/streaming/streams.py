@@ -61,6 +61,15 @@ def run_updates(updates: DataFrame, state_dir: str) -> None:
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _ensure_table(updates, out)
+
+
+def _ensure_table(stream: DataFrame, out: str) -> None:
+    """Create an empty updates table when no micro-batch has run yet."""
+    spark = stream.sparkSession
+    if not path_exists(spark, out):
+        schema = stream.schema.add(BATCH_COL, "long")
+        spark.createDataFrame([], schema).write.parquet(out)
 
 
 def latest_per_key(spark: SparkSession, state_dir: str, keys: list[str],
@@ -129,12 +138,14 @@ def run_landing_lines(lines: DataFrame, state_dir: str) -> None:
          .select(*landing.LINE_KEY, *landing.TEXT_FIELDS, "reason", BATCH_COL)
          .write.mode("append").parquet(f"{state_dir}/rejects"))
 
-    query = (earliest_line_updates(lines).writeStream.outputMode("update")
+    kept = earliest_line_updates(lines)
+    query = (kept.writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _ensure_table(landing.with_checks(kept), f"{state_dir}/updates")
 
 
 def landing_balances(spark: SparkSession, state_dir: str) -> DataFrame:
