@@ -6,10 +6,17 @@ Jobs that place ledger activity on nodes read both the ledger and the history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultsight.operators import approximate, assignments, forecast, history, placement
 from vaultsight.operators import moves as moves_ops
-from vaultsight.plans.storage import latest_snapshot, publish, warehouse_root, write_snapshot
+from vaultsight.plans.storage import (
+    committed_children,
+    new_version_name,
+    publish,
+    warehouse_root,
+    write_snapshot,
+)
 from vaultsight.sources import read_table
 
 
@@ -174,25 +181,46 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "node_moves")
 
 
+def current_stays(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stay history table: each customer's stays from its newest committed version."""
+    names = [n for n in committed_children(spark, table) if n.startswith("v=")]
+    if not names:
+        return None
+    rows = spark.read.parquet(*[f"{table}/{n}" for n in names])
+    newest = rows.groupBy("customer_id").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["customer_id", "version"], "left_semi").drop("version")
+
+
+def _write_version(stays: DataFrame, table: str) -> None:
+    name = new_version_name()
+    stays.withColumn("version", F.lit(name)).write.parquet(f"{table}/{name}")
+
+
 def merge_node_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the reassignment messages into the stay history table.
 
-    The history table starts as the validated stays; each run that accepts a
-    move writes a new committed version, and rejected moves are written with
-    their reason. Re-applying the same messages accepts none, so nothing
-    changes; a run stopped before its commit leaves the previous version current.
+    The table starts as the validated stays. Each run that accepts moves
+    writes one new committed version holding the full stay lists of the
+    customers it changed, and the table reads, per customer, its newest
+    version, so untouched customers are never rewritten. Rejected moves are
+    written with their reason. Re-applying the same messages accepts none, so
+    nothing changes; a run stopped before its commit leaves the table as it was.
     """
-    root = warehouse_root(spark, tables_dir)
-    table = f"{root}/stay_history"
-    latest = latest_snapshot(spark, table)
-    stays = (spark.read.parquet(latest) if latest
-             else history.validated_stays(_nodes(spark, tables_dir)))
+    table = f"{warehouse_root(spark, tables_dir)}/stay_history"
+    if current_stays(spark, table) is None:
+        _write_version(history.validated_stays(_nodes(spark, tables_dir)), table)
+    stays = current_stays(spark, table)
     moves = _moves(spark, tables_dir)
-    classified = moves_ops.classify_moves(stays, moves)
-    if latest is not None and classified.where("accepted").isEmpty():
+    accepted = moves_ops.classify_moves(stays, moves).where("accepted")
+    if accepted.isEmpty():
         return stays
+    root = warehouse_root(spark, tables_dir)
     write_snapshot(moves_ops.node_moves_rejects(stays, moves), f"{root}/node_moves_rejects")
-    return publish(spark, moves_ops.apply_node_moves(stays, moves), table)
+    changed = accepted.select("customer_id").distinct()
+    updated = moves_ops.apply_node_moves(stays.join(changed, "customer_id", "left_semi"),
+                                         moves.join(changed, "customer_id", "left_semi"))
+    _write_version(updated, table)
+    return current_stays(spark, table)
 
 
 def node_moves_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
