@@ -111,27 +111,52 @@ def clean_stays(nodes: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _stay_order() -> list[str]:
+    """Order of a customer's stays after the start day: end, node, region."""
+    return ["end_date", "node_id", "region_id"]
+
+
 def merged_stays(nodes: DataFrame) -> DataFrame:
     """Consecutive stays on the same region and node merged into one row.
 
     Each row is the time a customer spent before moving to a different node.
-    A run ending in an open stay stays open.
+    A run ending in an open stay stays open. Stays are ordered by start, end,
+    node and region. The scan for run boundaries is split by start day: within
+    a day a small window compares neighbours, and a window over one row per
+    customer and start day carries the previous day's last stay and the
+    number of runs so far, so no window ever holds all stays of a customer.
     """
     stays = clean_stays(nodes)
-    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "node_id",
-                                                  "region_id")
-    changed = ((F.lag("node_id").over(w).isNull())
-               | (F.lag("node_id").over(w) != F.col("node_id"))
-               | (F.lag("region_id").over(w) != F.col("region_id")))
-    runs = stays.withColumn("new_run", changed.cast("int")).withColumn(
-        "run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding,
-                                                   Window.currentRow)))
+    key = ["customer_id", "start_date"]
+    within = Window.partitionBy(*key).orderBy(*_stay_order())
+    here = F.struct("region_id", "node_id")
+    local = (stays.withColumn("pos", F.row_number().over(within))
+             .withColumn("prev", F.lag(here).over(within)))
+    local = local.withColumn(
+        "local_change", ((F.col("pos") > 1) & (F.col("prev") != here)).cast("int"))
+    order = F.struct(*_stay_order())
+    per_day = local.groupBy(*key).agg(
+        F.min_by(here, order).alias("first"),
+        F.max_by(here, order).alias("last"),
+        F.sum("local_change").alias("inner_changes"))
+    days = Window.partitionBy("customer_id").orderBy("start_date")
+    prev_last = F.lag("last").over(days)
+    per_day = per_day.withColumn(
+        "first_change", (prev_last.isNull() | (prev_last != F.col("first"))).cast("int"))
+    per_day = per_day.withColumn(
+        "runs_before",
+        F.coalesce(F.sum(F.col("first_change") + F.col("inner_changes"))
+                   .over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = local.join(per_day.select(*key, "first_change", "runs_before"), key)
+    flag = F.when(F.col("pos") == 1, F.col("first_change")).otherwise(F.col("local_change"))
+    runs = joined.withColumn(
+        "run", F.col("runs_before")
+        + F.sum(flag).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return (runs.groupBy("customer_id", "run")
             .agg(F.first("region_id").alias("region_id"),
                  F.first("node_id").alias("node_id"),
                  F.min("start_date").alias("start_date"),
-                 F.max_by("end_date", F.struct("start_date", "end_date", "node_id",
-                                               "region_id")).alias("end_date"))
+                 F.max_by("end_date", F.struct("start_date", *_stay_order())).alias("end_date"))
             .select("customer_id", "region_id", "node_id", "start_date", "end_date"))
 
 

@@ -62,19 +62,32 @@ def node_daily_occupancy(nodes: DataFrame) -> DataFrame:
 
 
 def node_transition_counts(nodes: DataFrame) -> DataFrame:
-    """How often customers move from one (region, node) to the next."""
+    """How often customers move from one (region, node) to the next.
+
+    A stay's successor is the next stay of the customer ordered by start, end,
+    node and region: within its start day from a small window, else the first
+    stay of the next start day, found over one row per customer and start day.
+    """
     stays = (nodes.where(F.col("node_id").isNotNull())
              .select("customer_id", "region_id", "node_id", "start_date",
                      F.coalesce(F.col("end_date"), F.lit(OPEN_END)).alias("end_date"))
              .distinct())
-    w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "node_id",
-                                                  "region_id")
-    moves = stays.select(
+    key = ["customer_id", "start_date"]
+    order = ["end_date", "node_id", "region_id"]
+    within = Window.partitionBy(*key).orderBy(*order)
+    here = F.struct("region_id", "node_id")
+    local = stays.withColumn("next_here", F.lead(here).over(within))
+    firsts = (stays.groupBy(*key).agg(F.min_by(here, F.struct(*order)).alias("first"))
+              .withColumn("next_day_first", F.lead("first").over(
+                  Window.partitionBy("customer_id").orderBy("start_date")))
+              .drop("first"))
+    nxt = F.coalesce(F.col("next_here"), F.col("next_day_first"))
+    moves = local.join(firsts, key).select(
         "customer_id",
         F.col("region_id").alias("from_region_id"), F.col("node_id").alias("from_node_id"),
-        F.lead("region_id").over(w).alias("to_region_id"),
-        F.lead("node_id").over(w).alias("to_node_id"),
-        F.lead("start_date").over(w).isNotNull().alias("has_next"))
+        nxt.getField("region_id").alias("to_region_id"),
+        nxt.getField("node_id").alias("to_node_id"),
+        nxt.isNotNull().alias("has_next"))
     return (moves.where("has_next")
             .groupBy("from_region_id", "from_node_id", "to_region_id", "to_node_id")
             .agg(F.count(F.lit(1)).alias("transitions"),

@@ -52,14 +52,18 @@ def apply_node_moves(history: DataFrame, moves: DataFrame) -> DataFrame:
         F.coalesce(F.date_sub(F.lead("moved_on").over(mw), 1), F.lit(OPEN_END))
         .alias("end_date"))
     first = accepted.groupBy("customer_id").agg(F.min("moved_on").alias("first_move"))
-    hw = Window.partitionBy("customer_id").orderBy(
-        F.desc("start_date"), F.desc("end_date"), "node_id", "region_id")
-    closed = (history.withColumn("latest", F.row_number().over(hw) == 1)
-              .join(first, "customer_id", "left")
+    # The stay a first move closes: the latest start, then the latest end, then
+    # the smaller node and region (a grouped max, not a window over all stays).
+    latest = (history.groupBy("customer_id")
+              .agg(F.max_by(F.struct(*STAY_COLUMNS[1:]),
+                            F.struct("start_date", "end_date", (-F.col("node_id")).alias("n"),
+                                     (-F.col("region_id")).alias("r"))).alias("s"))
+              .join(first, "customer_id")
+              .select("customer_id", "s.*", "first_move"))
+    closed = (history.join(latest, STAY_COLUMNS, "left")
               .select("customer_id", "region_id", "node_id", "start_date",
-                      F.when(F.col("latest") & F.col("first_move").isNotNull(),
-                             F.date_sub("first_move", 1)).otherwise(F.col("end_date"))
-                      .alias("end_date")))
+                      F.when(F.col("first_move").isNotNull(), F.date_sub("first_move", 1))
+                      .otherwise(F.col("end_date")).alias("end_date")))
     return closed.unionByName(new_stays)
 
 

@@ -1,11 +1,11 @@
 """Placing ledger activity on the node that held the customer's data that day.
 
 The stay covering a day is found with an as-of lookup instead of an interval
-join: stay starts and the days to place are interleaved per customer, and a
-running ``last`` picks the highest-priority stay that started on or before the
-day. When that stay has already ended, only stays that overlap a later stay
-can still cover the day, so the fallback interval join is limited to those
-(rare) stays and to the days left unplaced. No customer's stays are ever paired
+join: the preferred stay of each start day and the days to place are
+interleaved per customer, and a running ``last`` picks the highest-priority
+stay that started on or before the day. When that stay has already ended,
+only stays that overlap a later stay can still cover the day, so the fallback
+interval join is limited to those (rare) stays and to the days left unplaced. No customer's stays are ever paired
 with all of its days.
 """
 
@@ -33,19 +33,22 @@ def stay_on_day(days: DataFrame, stays: DataFrame) -> DataFrame:
     """For distinct (customer_id, day) rows, the region and node of the covering stay.
 
     Among covering stays the latest start wins, then the smaller node, then the
-    smaller region; both are NULL when no stay covers the day.
+    smaller region; both are NULL when no stay covers the day. Stays are first
+    reduced to the preferred stay per customer and start day, so every window
+    here holds at most one row per customer and calendar day, however many
+    stays a customer has.
     """
-    # Within one start date the last stay in this order is the preferred one.
-    order = [F.col("d"), F.col("kind"), F.col("node_id").desc(), F.col("region_id").desc()]
-    stay_events = stays.select(
-        "customer_id", F.col("start_date").alias("d"), F.lit(0).alias("kind"),
-        "node_id", "region_id",
-        F.struct("start_date", "end_date", "region_id", "node_id").alias("stay"))
-    day_events = days.select(
-        "customer_id", F.col("day").alias("d"), F.lit(1).alias("kind"),
-        F.lit(None).cast("int").alias("node_id"), F.lit(None).cast("int").alias("region_id"),
-        F.lit(None).cast(stay_events.schema["stay"].dataType).alias("stay"))
-    w = (Window.partitionBy("customer_id").orderBy(*order)
+    stay = F.struct("start_date", "end_date", "region_id", "node_id")
+    start_days = (stays.groupBy("customer_id", "start_date")
+                  .agg(F.min_by(stay, F.struct("node_id", "region_id")).alias("stay"),
+                       F.count(F.lit(1)).alias("starts"))
+                  .withColumn("next_start", F.lead("start_date").over(
+                      Window.partitionBy("customer_id").orderBy("start_date"))))
+    stay_events = start_days.select("customer_id", F.col("start_date").alias("d"),
+                                    F.lit(0).alias("kind"), "stay")
+    day_events = days.select("customer_id", F.col("day").alias("d"), F.lit(1).alias("kind"),
+                             F.lit(None).cast(stay_events.schema["stay"].dataType).alias("stay"))
+    w = (Window.partitionBy("customer_id").orderBy("d", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     asof = (stay_events.unionByName(day_events)
             .withColumn("cand", F.last("stay", ignorenulls=True).over(w))
@@ -57,12 +60,14 @@ def stay_on_day(days: DataFrame, stays: DataFrame) -> DataFrame:
         F.col("cand.node_id").alias("node_id"))
     open_days = asof.where(~covered | F.col("cand").isNull()).select("customer_id", "day")
 
-    # Stays whose successor (in the same order) starts before they end.
-    sw = Window.partitionBy("customer_id").orderBy(
-        "start_date", F.col("node_id").desc(), F.col("region_id").desc())
-    overlapping = (stays.withColumn("next_start", F.lead("start_date").over(sw))
-                   .where(F.col("next_start") <= F.col("end_date"))
-                   .drop("next_start"))
+    # Only a stay that shares its start day with another stay, or that is still
+    # running when the next start day comes, can cover a day the as-of lookup
+    # left open.
+    overlapping = (stays.join(start_days.select("customer_id", "start_date", "starts",
+                                                "next_start"),
+                              ["customer_id", "start_date"])
+                   .where((F.col("starts") > 1) | (F.col("next_start") <= F.col("end_date")))
+                   .select("customer_id", "region_id", "node_id", "start_date", "end_date"))
     fallback = (open_days.join(overlapping, "customer_id")
                 .where((F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date")))
                 .groupBy("customer_id", "day")
