@@ -30,9 +30,12 @@ def node_daily_occupancy(nodes: DataFrame) -> DataFrame:
     """Customers assigned to each region and node on each day of the history."""
     first_day = nodes.agg(F.min("start_date")).scalar()
     last_day = nodes.agg(F.max("start_date")).scalar()
-    stays = placement_stays(nodes)
     key = ["customer_id", "region_id", "node_id"]
-    w = Window.partitionBy(*key).orderBy("start_date", "end_date")
+    # Only the longest stay per start day matters for the union of a
+    # customer's days on a node; the window then holds one row per start day.
+    stays = (placement_stays(nodes).groupBy(*key, "start_date")
+             .agg(F.max("end_date").alias("end_date")))
+    w = Window.partitionBy(*key).orderBy("start_date")
     reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
     spans = (stays.withColumn("new", (reach.isNull() | (F.col("start_date") > reach)).cast("int"))
              .withColumn("span", F.sum("new").over(
@@ -109,42 +112,65 @@ def node_stay_stats(nodes: DataFrame) -> DataFrame:
         .alias("avg_stay_days"))
 
 
-def _ranked_valid_stays(nodes: DataFrame) -> DataFrame:
-    """Distinct stays with end not before start, ranked per customer."""
-    stays = (nodes.select("customer_id", "region_id", "node_id", "start_date",
-                          F.coalesce(F.col("end_date"), F.lit(OPEN_END)).alias("end_date"))
-             .where(F.col("end_date") >= F.col("start_date"))
-             .distinct())
-    w = Window.partitionBy("customer_id").orderBy(
-        "start_date", "end_date", F.col("node_id").asc_nulls_first(), "region_id")
-    return stays.withColumn("rank", F.row_number().over(w))
-
-
-def _reach(ranked: DataFrame) -> DataFrame:
-    """Adds ``reach``: how many of the customer's stays start on or before this one ends."""
-    probes = ranked.select("customer_id", F.col("end_date").alias("d"), F.lit(1).alias("kind"),
-                           F.col("rank").alias("probe"))
-    starts = ranked.select("customer_id", F.col("start_date").alias("d"), F.lit(0).alias("kind"),
-                           F.lit(None).cast("int").alias("probe"))
-    w = (Window.partitionBy("customer_id").orderBy("d", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (starts.unionByName(probes)
-               .withColumn("reach", F.sum(1 - F.col("kind")).over(w))
-               .where(F.col("kind") == 1)
-               .select("customer_id", F.col("probe").alias("rank"), "reach"))
-    return ranked.join(counted, ["customer_id", "rank"])
+def _valid_stays(nodes: DataFrame) -> DataFrame:
+    """Distinct stays with end not before start; a NULL end reads as open."""
+    return (nodes.select("customer_id", "region_id", "node_id", "start_date",
+                         F.coalesce(F.col("end_date"), F.lit(OPEN_END)).alias("end_date"))
+            .where(F.col("end_date") >= F.col("start_date"))
+            .distinct())
+
+
+def _ranked_with_reach(stays: DataFrame) -> DataFrame:
+    """Ranks a customer's stays and finds how far each one reaches.
+
+    ``rank`` orders stays by start, end, node (NULL first) and region;
+    ``reach`` counts the stays that start on or before this one ends, so the
+    stays overlapping it later in the order are exactly ranks rank+1..reach.
+    Ranks come from per-start-day counts and reach from an as-of lookup of the
+    distinct end days, so both windows hold one row per customer and day.
+    Also adds ``day_stays`` (stays starting the same day) and ``reached_before``
+    (the largest reach of any stay starting on an earlier day).
+    """
+    key = ["customer_id", "start_date"]
+    within = Window.partitionBy(*key).orderBy(
+        "end_date", F.col("node_id").asc_nulls_first(), "region_id")
+    days = Window.partitionBy("customer_id").orderBy("start_date")
+    per_day = (stays.groupBy(*key).agg(F.count(F.lit(1)).alias("day_stays"))
+               .withColumn("before", F.coalesce(
+                   F.sum("day_stays").over(days.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0).cast("long")))
+               .withColumn("through", F.col("before") + F.col("day_stays")))
+    starts = per_day.select("customer_id", F.col("start_date").alias("d"),
+                            F.lit(0).alias("kind"), "through")
+    ends = (stays.select("customer_id", F.col("end_date").alias("d")).distinct()
+            .select("customer_id", "d", F.lit(1).alias("kind"),
+                    F.lit(None).cast("long").alias("through")))
+    asof = (Window.partitionBy("customer_id").orderBy("d", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reach = (starts.unionByName(ends)
+             .withColumn("reach", F.last("through", ignorenulls=True).over(asof))
+             .where(F.col("kind") == 1)
+             .select("customer_id", F.col("d").alias("end_date"), "reach"))
+    ranked = (stays.withColumn("pos", F.row_number().over(within))
+              .join(per_day, key)
+              .withColumn("rank", (F.col("before") + F.col("pos")).cast("long"))
+              .join(reach, ["customer_id", "end_date"]))
+    day_reach = (ranked.groupBy(*key).agg(F.max("reach").alias("day_reach"))
+                 .withColumn("reached_before", F.max("day_reach").over(
+                     days.rowsBetween(Window.unboundedPreceding, -1))))
+    return ranked.join(day_reach.select(*key, "reached_before"), key)
 
 
 def overlapping_stays(nodes: DataFrame) -> DataFrame:
     """Every pair of a customer's distinct stays that share at least one day."""
-    ranked = _reach(_ranked_valid_stays(nodes))
+    ranked = _ranked_with_reach(_valid_stays(nodes))
     firsts = (ranked.where(F.col("reach") > F.col("rank"))
               .select("customer_id",
                       F.col("start_date").alias("first_start"),
                       F.col("end_date").alias("first_end"),
                       F.col("node_id").alias("first_node_id"),
                       F.col("region_id").alias("first_region_id"),
-                      F.explode(F.sequence(F.col("rank") + 1, F.col("reach").cast("int")))
+                      F.explode(F.sequence(F.col("rank") + 1, F.col("reach")))
                       .alias("rank")))
     seconds = ranked.select("customer_id", "rank",
                             F.col("start_date").alias("second_start"),
@@ -178,18 +204,20 @@ def stay_quality_report(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     distinct = copies.join(known, "region_id", "left")
     end = F.coalesce(F.col("end_date"), F.lit(OPEN_END))
     is_open = F.col("end_date").isNull() | (F.col("end_date") >= F.lit(OPEN_YEAR_START))
-    cw = Window.partitionBy("customer_id")
-    # Overlap is judged among valid stays only: a previous stay reaches this
-    # start, or the next one starts before this one ends.
-    ow = Window.partitionBy("customer_id", "valid").orderBy(
-        "start_date", "e", F.col("node_id").asc_nulls_first(), "region_id")
-    prev_reach = F.max("e").over(ow.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead("start_date").over(ow)
-    flagged = (distinct.withColumn("e", end)
-               .withColumn("valid", F.col("e") >= F.col("start_date"))
-               .withColumn("customer_open", F.max(is_open.cast("int")).over(cw))
-               .withColumn("overlap", F.col("valid") & ((prev_reach >= F.col("start_date"))
-                                                        | (next_start <= F.col("e")))))
+    distinct_e = distinct.withColumn("e", end)
+    # Overlap is judged among valid stays: a stay overlaps when another stay
+    # starts the same day, when a later stay starts before it ends, or when a
+    # stay of an earlier day reaches past its rank.
+    ranked = _ranked_with_reach(_valid_stays(nodes))
+    overlap = ranked.select(
+        "customer_id", "region_id", "node_id", "start_date", F.col("end_date").alias("e"),
+        ((F.col("day_stays") > 1) | (F.col("reach") > F.col("rank"))
+         | (F.col("reached_before") >= F.col("rank"))).alias("overlap"))
+    same = [distinct_e[c].eqNullSafe(overlap[c]) for c in
+            ("customer_id", "region_id", "node_id", "start_date")] + \
+        [distinct_e["e"].eqNullSafe(overlap["e"])]
+    flagged = (distinct_e.join(overlap, same, "left")
+               .select(distinct_e["*"], overlap["overlap"]))
     flags = {
         "repeated_row": F.col("copies") > 1,
         "null_node": F.col("node_id").isNull(),
@@ -197,11 +225,13 @@ def stay_quality_report(nodes: DataFrame, regions: DataFrame) -> DataFrame:
         "end_before_start": F.col("end_date") < F.col("start_date"),
         "unknown_region": F.col("known").isNull(),
         "overlap": F.coalesce(F.col("overlap"), F.lit(False)),
-        "no_open_stay": F.col("customer_open") == 0,
     }
+    # A customer without any open stay has all of its stays flagged.
+    no_open = F.when(F.max(is_open.cast("int")) == 0, F.count(F.lit(1))).otherwise(F.lit(0))
     per_customer = flagged.groupBy("customer_id").agg(*(
         [F.sum(F.col("copies") - 1).alias("repeated_row_n")]
-        + [F.count_if(flags[i]).alias(f"{i}_n") for i in STAY_ISSUES if i != "repeated_row"]))
+        + [F.count_if(cond).alias(f"{i}_n") for i, cond in flags.items() if i != "repeated_row"]
+        + [no_open.alias("no_open_stay_n")]))
     totals = per_customer.agg(*(
         [F.coalesce(F.sum(f"{i}_n"), F.lit(0)).alias(f"{i}_rows") for i in STAY_ISSUES]
         + [F.count_if(F.col(f"{i}_n") > 0).alias(f"{i}_customers") for i in STAY_ISSUES]))
