@@ -119,3 +119,20 @@ def test_node_moves_apply_once(spark, scratch_checkpoint):
     second = _rows(assignment_jobs.merge_node_moves(spark, tables))
     assert first == second
     assert committed_children(spark, f"{root}/stay_history") == versions
+
+
+def test_month_end_refresh_over_two_nights(spark, scratch_checkpoint):
+    tables = os.path.join(data_root(), "odd")
+    root = warehouse_root(spark, tables)
+    history = read_table(spark, tables, "customer_transactions")
+    lines = read_table(spark, tables, "ledger_landing")
+    cut = lines.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_seconds(loaded_at))")
+                    ).first()[0]
+    first_night = lines.where(F.unix_seconds("loaded_at") <= cut)
+    nightly.apply_ledger_increment(spark, history, first_night, root)
+    first = nightly.refresh_month_end(spark, history, root)
+    merged_first = nightly.merged_ledger(spark, history, root)
+    assert _rows(first) == _rows(balances.month_end_balance(merged_first))
+    merged = nightly.apply_ledger_increment(spark, history, lines, root)
+    second = nightly.refresh_month_end(spark, history, root)
+    assert _rows(second) == _rows(balances.month_end_balance(merged))

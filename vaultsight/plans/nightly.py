@@ -8,16 +8,16 @@ State kept under the warehouse folder of the source dataset:
   mid-write leaves nothing half-applied; the rerun recomputes the missing
   lines and appends them under a new batch id.
 * ``month_end/v=<id>/`` - patches of the month-end balance table. Each patch
-  holds only customer-months that changed; the current table keeps, per
-  customer-month, the row of the newest patch (merge on read).
-* ``month_end_applied/v=<id>/`` - the increment batches a patch reflects.
+  holds only customer-months that changed and the last increment batch it
+  reflects; the current table keeps, per customer-month, the row of the newest
+  patch (merge on read).
 
 Every step is idempotent, so a failed night is resumed by running it again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultsight.functions import month_label
@@ -108,74 +108,88 @@ def _month_end_dir(root: str) -> str:
     return f"{root}/month_end"
 
 
-def current_month_end(spark: SparkSession, root: str) -> DataFrame | None:
-    """The month-end table: per customer-month, the row of the newest patch."""
+def _patches(spark: SparkSession, root: str) -> DataFrame | None:
     names = [n for n in committed_children(spark, _month_end_dir(root)) if n.startswith("v=")]
     if not names:
         return None
-    patches = spark.read.parquet(*[f"{_month_end_dir(root)}/{n}" for n in names])
-    return (patches.groupBy("customer_id", "txn_month")
-            .agg(F.max_by("closing_balance", "patch").alias("closing_balance")))
+    return spark.read.parquet(*[f"{_month_end_dir(root)}/{n}" for n in names])
 
 
-def _applied_batches(spark: SparkSession, root: str) -> set[str]:
-    names = [n for n in committed_children(spark, f"{root}/month_end_applied")
-             if n.startswith("v=")]
-    if not names:
-        return set()
-    df = spark.read.parquet(*[f"{root}/month_end_applied/{n}" for n in names])
-    return {r[0] for r in df.collect()}
+def current_month_end(spark: SparkSession, root: str) -> DataFrame | None:
+    """The month-end table: per customer-month, the row of the newest patch."""
+    patches = _patches(spark, root)
+    if patches is None:
+        return None
+    return (patches.groupBy("customer_id", "txn_month")
+            .agg(F.max_by("closing_balance", "patch").alias("closing_balance")))
 
 
 def refresh_month_end(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
     """Bring the month-end table up to date with the committed increment batches.
 
-    Only customer-months that the new lines change are written: for customers
-    with new lines, their months from the earliest new line on; for everyone
-    else, only months added when the ledger's horizon moves forward.
+    The first run builds the table from the merged ledger. Later runs never
+    read the ledger: the new lines' signed amounts are accumulated per customer
+    and month and added to the stored balances, and only customer-months that
+    change are written - for customers with new lines, their months from the
+    earliest new line on; for everyone else, the months added when the
+    horizon moves forward. Each patch records, in the same committed folder,
+    the last increment batch it reflects, so a rerun after a stop neither
+    skips nor repeats a batch.
     """
-    merged = merged_ledger(spark, history, root)
     batches = committed_batches(spark, root)
-    applied = _applied_batches(spark, root)
-    pending = [b for b in batches if b not in applied]
-    current = current_month_end(spark, root)
+    through = batches[-1] if batches else ""
+    patches = _patches(spark, root)
     patch_id = new_version_name()
-    if current is None:
-        patch = balances.month_end_balance(merged)
-    elif not pending:
-        return current
+    if patches is None:
+        patch = balances.month_end_balance(merged_ledger(spark, history, root))
     else:
-        new_lines = read_increment(spark, root, pending).where(F.col("txn_date").isNotNull())
-        touched = (new_lines.groupBy("customer_id")
-                   .agg(month_label(F.min("txn_date")).alias("from_month")))
-        new_horizon = F.trunc(merged.where(F.col("txn_date").isNotNull())
-                              .agg(F.max("txn_date")).scalar(), "month")
-        recomputed = (balances.month_end_balance(merged.join(touched.select("customer_id"),
-                                                             "customer_id", "left_semi"),
-                                                 horizon=new_horizon)
-                      .join(touched, "customer_id")
-                      .where(F.col("txn_month") >= F.col("from_month"))
-                      .drop("from_month"))
-        # Untouched customers only gain the months past the old horizon, at the
-        # balance they closed the old horizon with.
-        old_horizon = F.to_date(current.agg(F.max("txn_month")).scalar(), "yyyy-MM")
-        carried = (current.where(F.to_date("txn_month", "yyyy-MM") == old_horizon)
-                   .join(touched, "customer_id", "left_anti")
-                   .where(new_horizon > old_horizon)
-                   .select("customer_id", "closing_balance",
-                           F.explode(F.sequence(F.add_months(old_horizon, 1), new_horizon,
-                                                balances.one_month())).alias("m"))
-                   .select("customer_id", month_label("m").alias("txn_month"),
-                           "closing_balance"))
-        patch = recomputed.unionByName(carried)
-    (patch.withColumn("patch", F.lit(patch_id))
+        applied = patches.agg(F.max("through")).first()[0] or ""
+        pending = [b for b in batches if b > applied]
+        current = current_month_end(spark, root)
+        if not pending:
+            return current
+        patch = _month_end_delta(current, read_increment(spark, root, pending))
+    (patch.withColumn("patch", F.lit(patch_id)).withColumn("through", F.lit(through))
      .write.parquet(f"{_month_end_dir(root)}/{patch_id}"))
-    if batches:
-        spark.createDataFrame([(b,) for b in batches], "batch string").write.parquet(
-            f"{root}/month_end_applied/{new_version_name()}")
     return current_month_end(spark, root)
 
 
+def _month_end_delta(current: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Changed and added month-end rows after appending ``new_lines`` to the ledger."""
+    month = F.to_date("txn_month", "yyyy-MM")
+    flows = (balances.daily_flows(new_lines)
+             .groupBy("customer_id", F.trunc("txn_date", "month").alias("m"))
+             .agg(F.sum("flow").alias("flow")))
+    touched = flows.groupBy("customer_id").agg(F.min("m").alias("from_m"))
+    old_horizon = F.to_date(current.agg(F.max("txn_month")).scalar(), "yyyy-MM")
+    new_horizon = F.greatest(old_horizon, flows.agg(F.max("m")).scalar())
+    # Touched customers: every month from their earliest new line to the
+    # horizon, old balance (carried past the old horizon, 0 before the first
+    # month) plus the new lines accumulated so far.
+    grid = touched.select("customer_id", F.explode(F.sequence(
+        "from_m", new_horizon, balances.one_month())).alias("m"))
+    old = current.select("customer_id", month.alias("old_m"), "closing_balance")
+    w = (Window.partitionBy("customer_id").orderBy("m")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    recomputed = (grid.join(flows, ["customer_id", "m"], "left")
+                  .withColumn("old_m", F.least(F.col("m"), old_horizon))
+                  .join(old, ["customer_id", "old_m"], "left")
+                  .select("customer_id", month_label("m").alias("txn_month"),
+                          (F.coalesce(F.col("closing_balance"), F.lit(0).cast("long"))
+                           + F.sum(F.coalesce(F.col("flow"), F.lit(0).cast("long"))).over(w))
+                          .alias("closing_balance")))
+    # Untouched customers only gain the months past the old horizon, at the
+    # balance they closed the old horizon with.
+    carried = (current.where(month == old_horizon)
+               .join(touched, "customer_id", "left_anti")
+               .where(new_horizon > old_horizon)
+               .select("customer_id", "closing_balance",
+                       F.explode(F.sequence(F.add_months(old_horizon, 1), new_horizon,
+                                            balances.one_month())).alias("m"))
+               .select("customer_id", month_label("m").alias("txn_month"), "closing_balance"))
+    return recomputed.unionByName(carried)
+
+
 def month_end_balance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end balances of the merged ledger, kept current incrementally."""
     root = warehouse_root(spark, tables_dir)
