@@ -97,6 +97,34 @@ def node_transition_counts(nodes: DataFrame) -> DataFrame:
                  F.count_distinct("customer_id").alias("customers")))
 
 
+def stay_gap_days(nodes: DataFrame) -> DataFrame:
+    """Per customer with a usable stay: gaps between its stays and the days in them.
+
+    A gap is a run of days after one covered period and before the next, when
+    the customer's data had no recorded node. Stays are reduced to the longest
+    per start day and unioned into covered spans with a window over start
+    days; touching or overlapping stays form one span.
+    """
+    days = (placement_stays(nodes).groupBy("customer_id", "start_date")
+            .agg(F.max("end_date").alias("end_date")))
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new_span = (reach.isNull() | (F.datediff(F.col("start_date"), reach) > 1)).cast("int")
+    spans = (days.withColumn("new", new_span)
+             .withColumn("span", F.sum("new").over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .groupBy("customer_id", "span")
+             .agg(F.min("start_date").alias("s"), F.max("end_date").alias("e")))
+    following = spans.withColumn("next_s", F.lead("s").over(
+        Window.partitionBy("customer_id").orderBy("s")))
+    has_gap = F.col("next_s").isNotNull()
+    return following.groupBy("customer_id").agg(
+        F.count_if(has_gap).alias("gaps"),
+        F.coalesce(F.sum(F.when(has_gap, F.datediff("next_s", "e") - 1)),
+                   F.lit(0)).cast("long").alias("gap_days"),
+        F.min(F.when(has_gap, F.date_add("e", 1))).alias("first_gap_start"))
+
+
 def node_stay_stats(nodes: DataFrame) -> DataFrame:
     """Per region and node: stays, customers, open and closed stays, mean closed length."""
     stays = nodes.where(F.col("node_id").isNotNull()).distinct()
@@ -387,3 +415,21 @@ SELECT DISTINCT customer_id, region_id, node_id, start_date,
 FROM customer_nodes
 WHERE node_id IS NOT NULL AND coalesce(end_date, DATE '9999-12-31') >= start_date
 """
+
+STAY_GAP_DAYS_SQL = """
+WITH s AS (SELECT DISTINCT customer_id, region_id, node_id, start_date,
+                  coalesce(end_date, DATE '9999-12-31') AS end_date
+           FROM customer_nodes
+           WHERE node_id IS NOT NULL AND coalesce(end_date, DATE '9999-12-31') >= start_date),
+d AS (SELECT customer_id, start_date, max(end_date) AS end_date FROM s GROUP BY 1, 2),
+r AS (SELECT *, max(end_date) OVER (PARTITION BY customer_id ORDER BY start_date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM d),
+f AS (SELECT *, sum(CASE WHEN reach IS NULL OR start_date - reach > 1 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id ORDER BY start_date ROWS UNBOUNDED PRECEDING)
+                AS span FROM r),
+sp AS (SELECT customer_id, span, min(start_date) AS s, max(end_date) AS e FROM f GROUP BY 1, 2),
+g AS (SELECT customer_id, e, lead(s) OVER (PARTITION BY customer_id ORDER BY s) AS nxt FROM sp)
+SELECT customer_id, count(nxt) AS gaps, CAST(coalesce(sum(nxt - e - 1), 0) AS BIGINT) AS gap_days,
+       min(CASE WHEN nxt IS NOT NULL THEN CAST(e + 1 AS DATE) END) AS first_gap_start
+FROM g GROUP BY customer_id
+"""

@@ -131,6 +131,25 @@ def node_month_end_storage(txns: DataFrame, nodes: DataFrame) -> DataFrame:
                  F.sum(floor_at_zero("closing_balance")).alias("required_storage")))
 
 
+def region_balance_mix(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per known region and month end: placed customers in debt, at zero and in credit.
+
+    Customers in debt need no storage although they hold a stay; the total
+    debt shows the exposure behind them. Placement is that of
+    region_month_end_storage.
+    """
+    b = F.col("closing_balance")
+    agg = (placed_month_ends(txns, nodes).groupBy("region_id", "txn_month")
+           .agg(F.count_if(b < 0).alias("negative_customers"),
+                F.count_if(b == 0).alias("zero_customers"),
+                F.count_if(b > 0).alias("positive_customers"),
+                F.coalesce(F.sum(F.when(b < 0, b)), F.lit(0).cast("long"))
+                .alias("negative_balance")))
+    return with_region_names(agg, regions).select(
+        "region_id", "region_name", "txn_month", "negative_customers", "zero_customers",
+        "positive_customers", "negative_balance")
+
+
 def customer_balance_profile(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per ledger customer: activity span, counts, balance, storage and current node."""
     per_customer = txns.groupBy("customer_id").agg(
@@ -252,3 +271,14 @@ FROM customer_transactions
 WHERE customer_id NOT IN (SELECT customer_id FROM customer_nodes)
 GROUP BY customer_id
 """
+
+REGION_BALANCE_MIX_SQL = f"""
+SELECT x.region_id, r.region_name, txn_month,
+       count(*) FILTER (WHERE closing_balance < 0) AS negative_customers,
+       count(*) FILTER (WHERE closing_balance = 0) AS zero_customers,
+       count(*) FILTER (WHERE closing_balance > 0) AS positive_customers,
+       CAST(coalesce(sum(closing_balance) FILTER (WHERE closing_balance < 0), 0) AS BIGINT)
+         AS negative_balance
+FROM ({_PLACED_MONTH_ENDS}) x JOIN regions r ON r.region_id = x.region_id
+GROUP BY x.region_id, r.region_name, txn_month
+"""

@@ -227,3 +227,14 @@ def node_moves_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reassignment messages that are not applied to the validated history, with the reason."""
     stays = history.validated_stays(_nodes(spark, tables_dir))
     return moves_ops.node_moves_rejects(stays, _moves(spark, tables_dir))
+
+
+def region_balance_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and month end: customers in debt, at zero and in credit."""
+    return placement.region_balance_mix(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                        _regions(spark, tables_dir))
+
+
+def stay_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: gaps between stays, when no node held its data."""
+    return history.stay_gap_days(_nodes(spark, tables_dir))

@@ -89,4 +89,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_monthly_net_flow": streams.STREAM_MONTHLY_NET_FLOW_SQL,
     "current_node_stream": streams.CURRENT_NODE_STREAM_SQL,
     "landing_balance_stream": streams.LANDING_BALANCE_STREAM_SQL,
+    "region_balance_mix": placement.REGION_BALANCE_MIX_SQL,
+    "stay_gap_days": history.STAY_GAP_DAYS_SQL,
 }
