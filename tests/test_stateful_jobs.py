@@ -136,3 +136,19 @@ def test_month_end_refresh_over_two_nights(spark, scratch_checkpoint):
     merged = nightly.apply_ledger_increment(spark, history, lines, root)
     second = nightly.refresh_month_end(spark, history, root)
     assert _rows(second) == _rows(balances.month_end_balance(merged))
+
+
+def test_nightly_options_from_summaries_match_the_merged_ledger(spark, scratch_checkpoint):
+    from vaultsight.operators import allocation
+
+    tables = os.path.join(data_root(), "odd")
+    root = warehouse_root(spark, tables)
+    first = {(r[0], r[1]): r[2] for r in nightly.nightly_ledger_run(spark, tables).collect()}
+    merged = nightly.merged_ledger(spark, read_table(spark, tables, "customer_transactions"), root)
+    want = {(r[0], r[1]): r[2] for r in allocation.allocation_comparison(merged).collect()}
+    assert set(first) == set(want)
+    for key, value in want.items():
+        got = first[key]
+        assert (got is None and value is None) or abs(got - value) <= 0.011, key
+    again = {(r[0], r[1]): r[2] for r in nightly.nightly_ledger_run(spark, tables).collect()}
+    assert again == first

@@ -194,7 +194,8 @@ def allocation_comparison(txns: DataFrame, days: DataFrame | None = None) -> Dat
 
     ``days`` may hold the ledger's day totals (``ledger.day_totals``), for
     instance written once as a table, so that the six day-based options read
-    that small table instead of scanning the ledger again each.
+    that small table instead of scanning the ledger again each. ``txns`` may
+    likewise be the ledger's monthly values (``ledger.monthly_values``).
     """
     day_input = txns if days is None else days
     parts = []

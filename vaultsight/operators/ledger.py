@@ -127,25 +127,63 @@ def transaction_interest(txns: DataFrame, annual_rate_pct: int = 6,
                     F.lit(100 * day_count), 6))
 
 
+COPIES = "copies"
+
+
+def monthly_values(txns: DataFrame) -> DataFrame:
+    """Distinct signed (debit rule) values per customer-month, with how often each occurs.
+
+    Columns: customer_id, txn_month, signed, copies. Like the day totals, this
+    small table can stand in for the ledger in the month-based reports.
+    """
+    signed = (txns.where(F.col("txn_date").isNotNull())
+              .select("customer_id", month_label("txn_date").alias("txn_month"),
+                      debit_rule_amount().alias("signed")))
+    return (signed.groupBy("customer_id", "txn_month", "signed")
+            .agg(F.count(F.lit(1)).alias(COPIES)))
+
+
+def as_monthly_values(ledger_or_values: DataFrame) -> DataFrame:
+    """Monthly values of a ledger, or the frame itself when it already holds them."""
+    if COPIES in ledger_or_values.columns:
+        return ledger_or_values
+    return monthly_values(ledger_or_values)
+
+
 def monthly_net_flow(txns: DataFrame) -> DataFrame:
     """Per customer-month, the net flow with equal signed amounts once, and in full.
 
     ``total_balance`` sums the distinct signed (debit rule) values, which is how
     the case study's monthly balance collapses equal transactions;
     ``total_flow`` sums every value. Distinct values are found by a grouped
-    pre-aggregation, not a distinct-aggregate expansion.
+    pre-aggregation, not a distinct-aggregate expansion. Accepts the ledger or
+    its monthly values.
     """
-    signed = (txns.where(F.col("txn_date").isNotNull())
-              .select("customer_id", month_label("txn_date").alias("txn_month"),
-                      debit_rule_amount().alias("signed")))
-    per_value = (signed.groupBy("customer_id", "txn_month", "signed")
-                 .agg(F.count(F.lit(1)).alias("copies")))
+    per_value = as_monthly_values(txns)
     return per_value.groupBy("customer_id", "txn_month").agg(
         F.sum("signed").alias("total_balance"),
-        F.sum(F.col("signed") * F.col("copies")).alias("total_flow"),
+        F.sum(F.col("signed") * F.col(COPIES)).alias("total_flow"),
     )
 
 
+def merge_day_totals(parts: list[DataFrame]) -> DataFrame:
+    """Day totals of a ledger made of several parts, from the parts' day totals."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return (union.groupBy("customer_id", "txn_date")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum(DAY_FLOW).alias(DAY_FLOW)))
+
+
+def merge_monthly_values(parts: list[DataFrame]) -> DataFrame:
+    """Monthly values of a ledger made of several parts, from the parts' monthly values."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return (union.groupBy("customer_id", "txn_month", "signed")
+            .agg(F.sum(COPIES).alias(COPIES)))
+
+
 def monthly_closing_balance(txns: DataFrame) -> DataFrame:
     """Cumulative ``total_balance`` over a customer's active months."""
     flows = monthly_net_flow(txns)

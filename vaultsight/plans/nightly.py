@@ -25,6 +25,7 @@ from vaultsight.operators import allocation, balances, ledger
 from vaultsight.operators.balances import MONTH_END_BALANCE_SQL
 from vaultsight.plans.storage import (
     committed_children,
+    latest_snapshot,
     new_version_name,
     publish,
     warehouse_root,
@@ -202,18 +203,49 @@ def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, merge, refresh, then rebuild the storage options table over the merged ledger.
 
     Each step reads only committed state and is idempotent, so rerunning after
-    a failure resumes where the failed step left off with the same result.
+    a failure resumes where the failed step left off with the same result. The
+    options are computed from the ledger's summaries (day totals and monthly
+    values), which after the first night grow only by each new batch.
     """
     root = warehouse_root(spark, tables_dir)
     history = read_table(spark, tables_dir, "customer_transactions")
     load_ledger_files(spark, tables_dir)
-    merged = apply_ledger_increment(spark, history, _landing(spark, tables_dir), root)
+    apply_ledger_increment(spark, history, _landing(spark, tables_dir), root)
     refresh_month_end(spark, history, root)
-    days = publish(spark, ledger.day_totals(merged), f"{root}/ledger_day_totals_nightly")
-    options = allocation.allocation_comparison(merged, days)
+    days, values = ledger_summaries(spark, history, root)
+    options = allocation.allocation_comparison(values, days)
     return publish(spark, options, f"{root}/allocation_options_nightly")
 
 
+def _summary(spark: SparkSession, table_dir: str, build) -> DataFrame:
+    """A summary table built once; later runs read its committed version."""
+    path = latest_snapshot(spark, table_dir)
+    if path is None:
+        path = write_snapshot(build(), table_dir)
+    return spark.read.parquet(path)
+
+
+def ledger_summaries(spark: SparkSession, history: DataFrame, root: str
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Day totals and monthly values of the merged ledger, without rescanning it.
+
+    The history's summaries are built on the first night; every committed
+    increment batch gets its own summaries once, from its few lines. The
+    merged summaries re-aggregate these small parts.
+    """
+    days = [_summary(spark, f"{root}/summaries/days/history",
+                     lambda: ledger.day_totals(history))]
+    values = [_summary(spark, f"{root}/summaries/values/history",
+                       lambda: ledger.monthly_values(history))]
+    for batch in committed_batches(spark, root):
+        lines = spark.read.parquet(f"{_increment_dir(root)}/{batch}")
+        days.append(_summary(spark, f"{root}/summaries/days/{batch}",
+                             lambda lines=lines: ledger.day_totals(lines)))
+        values.append(_summary(spark, f"{root}/summaries/values/{batch}",
+                               lambda lines=lines: ledger.monthly_values(lines)))
+    return ledger.merge_day_totals(days), ledger.merge_monthly_values(values)
+
+
 
 MERGE_LEDGER_INCREMENT_SQL = f"""
 SELECT customer_id, txn_date, txn_type, txn_amount FROM customer_transactions

@@ -38,7 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the tables derived from one source dataset."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/vaultsight/{tag}"
 
 
