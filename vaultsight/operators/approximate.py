@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles for histories too large to sort.
 
-Large groups use Spark's mergeable sketches (HyperLogLog++ and the
+Large groups use Spark's mergeable sketches (HyperLogLog and the
 Greenwald-Khanna quantile summary), which aggregate map-side and never sort a
 group. A quantile sketch reports the value at position ceil(p*n)-1 while the
 reports define the position as floor(p*(n-1)); the two differ by at most one,
@@ -27,7 +27,7 @@ from vaultsight.operators.balances import month_end_balance
 
 EXACT_BELOW = 200
 SKETCH_ACCURACY = 10000
-DISTINCT_RSD = 0.005
+HLL_LG_BUCKETS = 16
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str,
@@ -57,10 +57,16 @@ def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame) -> Dat
 
 
 def approx_monthly_active_customers(txns: DataFrame) -> DataFrame:
-    """Approximate distinct customers transacting in each month (HyperLogLog++)."""
+    """Approximate distinct customers transacting in each month.
+
+    Uses Spark's HyperLogLog sketch with 2**16 buckets (relative standard
+    error about 0.4%); sketches merge map-side, so only one sketch per month
+    and task is shuffled.
+    """
+    sketch = F.hll_sketch_agg("customer_id", HLL_LG_BUCKETS)
     return (txns.where(F.col("txn_date").isNotNull())
             .groupBy(month_label("txn_date").alias("txn_month"))
-            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("active_customers")))
+            .agg(F.hll_sketch_estimate(sketch).alias("active_customers")))
 
 
 BALANCE_QUANTILES = (("p10", Fraction(1, 10)), ("p50", Fraction(1, 2)), ("p90", Fraction(9, 10)))
