@@ -152,3 +152,23 @@ def test_nightly_options_from_summaries_match_the_merged_ledger(spark, scratch_c
         assert (got is None and value is None) or abs(got - value) <= 0.011, key
     again = {(r[0], r[1]): r[2] for r in nightly.nightly_ledger_run(spark, tables).collect()}
     assert again == first
+
+
+def test_compaction_keeps_the_tables(spark, scratch_checkpoint):
+    tables = os.path.join(data_root(), "odd")
+    root = warehouse_root(spark, tables)
+    history = read_table(spark, tables, "customer_transactions")
+    lines = read_table(spark, tables, "ledger_landing")
+    nightly.refresh_month_end(spark, history, root)
+    early = lines.where(F.col("loaded_at") < F.lit("2024-06-15 00:00:00").cast("timestamp"))
+    nightly.apply_ledger_increment(spark, history, early, root)
+    nightly.refresh_month_end(spark, history, root)
+    before = _rows(nightly.current_month_end(spark, root))
+    nightly.compact_month_end(spark, root)
+    assert _rows(nightly.current_month_end(spark, root)) == before
+    merged = nightly.apply_ledger_increment(spark, history, lines, root)
+    after = nightly.refresh_month_end(spark, history, root)
+    assert _rows(after) == _rows(balances.month_end_balance(merged))
+    stays = _rows(assignment_jobs.merge_node_moves(spark, tables))
+    assignment_jobs.compact_stay_history(spark, tables)
+    assert _rows(assignment_jobs.current_stays(spark, f"{root}/stay_history")) == stays

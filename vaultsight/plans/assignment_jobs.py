@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from vaultsight.operators import approximate, assignments, forecast, history, placement
 from vaultsight.operators import moves as moves_ops
 from vaultsight.plans.storage import (
-    committed_children,
+    live_versions,
+    new_base_name,
     new_version_name,
     publish,
     warehouse_root,
@@ -183,19 +184,27 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_stays(spark: SparkSession, table: str) -> DataFrame | None:
     """The stay history table: each customer's stays from its newest committed version."""
-    names = [n for n in committed_children(spark, table) if n.startswith("v=")]
-    if not names:
+    paths = live_versions(spark, table)
+    if not paths:
         return None
-    rows = spark.read.parquet(*[f"{table}/{n}" for n in names])
+    rows = spark.read.parquet(*paths)
     newest = rows.groupBy("customer_id").agg(F.max("version").alias("version"))
     return rows.join(newest, ["customer_id", "version"], "left_semi").drop("version")
 
 
-def _write_version(stays: DataFrame, table: str) -> None:
-    name = new_version_name()
+def _write_version(stays: DataFrame, table: str, name: str | None = None) -> None:
+    name = name or new_version_name()
     stays.withColumn("version", F.lit(name)).write.parquet(f"{table}/{name}")
 
 
+def compact_stay_history(spark: SparkSession, tables_dir: str) -> None:
+    """Rewrite the stay history table as one base version; later reads skip older ones."""
+    table = f"{warehouse_root(spark, tables_dir)}/stay_history"
+    stays = current_stays(spark, table)
+    if stays is not None:
+        _write_version(stays, table, new_base_name())
+
+
 def merge_node_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the reassignment messages into the stay history table.
 

@@ -26,6 +26,8 @@ from vaultsight.operators.balances import MONTH_END_BALANCE_SQL
 from vaultsight.plans.storage import (
     committed_children,
     latest_snapshot,
+    live_versions,
+    new_base_name,
     new_version_name,
     publish,
     warehouse_root,
@@ -110,10 +112,22 @@ def _month_end_dir(root: str) -> str:
 
 
 def _patches(spark: SparkSession, root: str) -> DataFrame | None:
-    names = [n for n in committed_children(spark, _month_end_dir(root)) if n.startswith("v=")]
-    if not names:
+    paths = live_versions(spark, _month_end_dir(root))
+    if not paths:
         return None
-    return spark.read.parquet(*[f"{_month_end_dir(root)}/{n}" for n in names])
+    return spark.read.parquet(*paths)
+
+
+def compact_month_end(spark: SparkSession, root: str) -> None:
+    """Rewrite the month-end table as one base version; later reads skip older patches."""
+    patches = _patches(spark, root)
+    if patches is None:
+        return
+    through = patches.agg(F.max("through")).first()[0] or ""
+    name = new_base_name()
+    (current_month_end(spark, root)
+     .withColumn("patch", F.lit(name)).withColumn("through", F.lit(through))
+     .write.parquet(f"{_month_end_dir(root)}/{name}"))
 
 
 def current_month_end(spark: SparkSession, root: str) -> DataFrame | None:

@@ -90,3 +90,23 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
 def publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     """Write a table as a new version and return it read back from storage."""
     return spark.read.parquet(write_snapshot(df, table_dir))
+
+
+BASE_SUFFIX = "-base"
+
+
+def live_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of the committed versions a merge-on-read table is made of.
+
+    A compaction writes the whole current table as a base version; versions
+    older than the newest base are no longer read.
+    """
+    names = [n for n in committed_children(spark, table_dir) if n.startswith(SNAPSHOT_PREFIX)]
+    bases = [i for i, n in enumerate(names) if n.endswith(BASE_SUFFIX)]
+    start = bases[-1] if bases else 0
+    return [f"{table_dir}/{n}" for n in names[start:]]
+
+
+def new_base_name() -> str:
+    """Version name of a compacted base."""
+    return new_version_name() + BASE_SUFFIX
