@@ -68,7 +68,16 @@ def stay_on_day(days: DataFrame, stays: DataFrame) -> DataFrame:
                               ["customer_id", "start_date"])
                    .where((F.col("starts") > 1) | (F.col("next_start") <= F.col("end_date")))
                    .select("customer_id", "region_id", "node_id", "start_date", "end_date"))
-    fallback = (open_days.join(overlapping, "customer_id")
+    # Join on customer and month, each overlapping stay listed under the months
+    # it covers up to the last day to place, so a day meets only the stays
+    # active in its month.
+    last_day = days.agg(F.max("day")).scalar()
+    by_month = overlapping.where(F.col("start_date") <= last_day).withColumn(
+        "month", F.explode(F.sequence(F.trunc("start_date", "month"),
+                                      F.trunc(F.least(F.col("end_date"), last_day), "month"),
+                                      F.expr("INTERVAL 1 MONTH"))))
+    fallback = (open_days.withColumn("month", F.trunc("day", "month"))
+                .join(by_month, ["customer_id", "month"])
                 .where((F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date")))
                 .groupBy("customer_id", "day")
                 .agg(F.max_by(F.struct("region_id", "node_id"),
