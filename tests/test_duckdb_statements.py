@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB on the small and the odd tables."""
+"""Every report with a DuckDB statement matches it on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from vaultsight.plans import assignment_jobs, ledger_jobs, nightly
 from vaultsight.streaming import streams
-from vaultsight.plans.oracle import REFERENCE_SQL
+from vaultsight.plans.duckdb_statements import REPORT_SQL
 
 from .conftest import assert_same_rows, data_root, duck_for
 
@@ -23,8 +23,8 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, scratch_checkpoint, folder, name):
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+def test_matches_duckdb_statement(spark, scratch_checkpoint, folder, name):
     tables = os.path.join(data_root(), folder)
     con = duck_for(tables)
-    assert_same_rows(job(name)(spark, tables), con, REFERENCE_SQL[name])
+    assert_same_rows(job(name)(spark, tables), con, REPORT_SQL[name])

@@ -1,4 +1,4 @@
-"""Reports without a single reference statement, checked against brute force."""
+"""Reports without a single DuckDB statement, checked against brute force."""
 
 from __future__ import annotations
 

@@ -105,7 +105,7 @@ def round_ratio(numerator: str | Column, denominator: str | Column, digits: int)
 
 
 def round_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
-    """The same rounding written for DuckDB, for reference queries in tests."""
+    """The same rounding written for DuckDB, for the statements that check the reports."""
     scale = 10 ** digits
     n = f"CAST(({numerator}) AS HUGEINT)"
     d = f"CAST(({denominator}) AS HUGEINT)"

@@ -12,7 +12,7 @@ from vaultsight.functions.expressions import normalized_type_sql, round_ratio_sq
 def txn_type_summary(txns: DataFrame) -> DataFrame:
     """Per normalized type: number of rows (``number_of_customers``) and total amount.
 
-    The column name follows the case study, which counts transactions under it.
+    The column name is the legacy report's, which counts transactions under it.
     """
     return (txns.groupBy(normalized_type().alias("txn_type"))
             .agg(F.count(F.lit(1)).alias("number_of_customers"),

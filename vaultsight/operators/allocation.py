@@ -1,7 +1,7 @@
 """Storage provisioning options: how much storage to provision per month.
 
 Each option turns customer balances into a monthly storage figure. The first
-four follow the case study's published definitions; the others answer the
+four follow the legacy report definitions; the others answer the
 business questions as asked (calendar month ends, a trailing 30-day mean and
 daily simple or compound interest). Day-level options work on balance pieces
 split by month, so their cost grows with change days and months, not with
@@ -50,13 +50,13 @@ def _monthly(df: DataFrame, value, name: str) -> DataFrame:
 
 
 def allocation_previous_month(txns: DataFrame) -> DataFrame:
-    """Option 1 as published: sum of each active customer's floored previous-month flow."""
+    """Option 1, legacy definition: sum of each active customer's floored previous-month flow."""
     req = previous_month_flow(txns).withColumn("required", floor_at_zero("previous_flow"))
     return _monthly(req, F.sum("required"), "data_needed_per_month")
 
 
 def allocation_average(txns: DataFrame) -> DataFrame:
-    """Option 2 as published: the mean of the same floored flows (2 decimals)."""
+    """Option 2, legacy definition: the mean of the same floored flows (2 decimals)."""
     req = previous_month_flow(txns).withColumn("required", floor_at_zero("previous_flow"))
     return _monthly(req, round_ratio(F.sum("required"), F.count("required"), 2),
                     "data_needed_per_month")
@@ -68,13 +68,13 @@ def _realtime_sum(txns: DataFrame) -> DataFrame:
 
 
 def allocation_realtime(txns: DataFrame) -> DataFrame:
-    """Option 3 as published: per month, the floored running balance summed over rows."""
+    """Option 3, legacy definition: per month, the floored running balance summed over rows."""
     return _monthly(_realtime_sum(txns), F.sum("weighted"), "data_needed_per_month")
 
 
 def allocation_interest(txns: DataFrame, annual_rate_pct: int = 6,
                         day_count: int = 365) -> DataFrame:
-    """Published interest option: one day of simple interest per transaction row."""
+    """Legacy interest option: one day of simple interest per transaction row."""
     return _monthly(_realtime_sum(txns),
                     round_ratio(F.sum("weighted") * annual_rate_pct, F.lit(100 * day_count), 2),
                     "data_required_per_month")

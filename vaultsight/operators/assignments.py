@@ -37,7 +37,7 @@ def _per_region(nodes: DataFrame, regions: DataFrame, value: Column, name: str)
 
 
 def region_node_count(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per region, stay rows that name a node (the case study's 'nodes per region')."""
+    """Per region, stay rows that name a node (the legacy 'nodes per region')."""
     return _per_region(nodes, regions, F.count("node_id"), "number_of_nodes")
 
 

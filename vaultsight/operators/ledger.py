@@ -154,7 +154,7 @@ def monthly_net_flow(txns: DataFrame) -> DataFrame:
     """Per customer-month, the net flow with equal signed amounts once, and in full.
 
     ``total_balance`` sums the distinct signed (debit rule) values, which is how
-    the case study's monthly balance collapses equal transactions;
+    the legacy monthly balance collapses equal transactions;
     ``total_flow`` sums every value. Distinct values are found by a grouped
     pre-aggregation, not a distinct-aggregate expansion. Accepts the ledger or
     its monthly values.

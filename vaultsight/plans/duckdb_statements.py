@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking the Spark jobs against DuckDB.
+"""DuckDB statements of the reports, for checking the Spark jobs.
 
 Each statement reads the bank's tables as views named after them and states
 a report by its definition, in the plain form (ordered windows over raw rows,
@@ -23,7 +23,7 @@ from vaultsight.operators import (
     quality,
 )
 
-REFERENCE_SQL: dict[str, str] = {
+REPORT_SQL: dict[str, str] = {
     "signed_transactions": ledger.SIGNED_TRANSACTIONS_SQL,
     "running_balance": ledger.RUNNING_BALANCE_SQL,
     "running_balance_stats": ledger.RUNNING_BALANCE_STATS_SQL,

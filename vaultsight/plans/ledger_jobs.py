@@ -1,7 +1,7 @@
 """Batch jobs over the ledger, one per report.
 
 Each job takes a Spark session and the folder holding the bank's tables and
-returns the report as a DataFrame; jobs whose report is a published table also
+returns the report as a DataFrame; jobs whose report is a shared table also
 write it under the session's shared checkpoint folder.
 """
 
@@ -57,7 +57,7 @@ def monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closing balance at the end of each active month, as the case study computes it."""
+    """Closing balance at the end of each active month, by the legacy definition."""
     return ledger.monthly_closing_balance(_txns(spark, tables_dir))
 
 
@@ -128,22 +128,22 @@ def top_storage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def allocation_previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Storage option 1 as published."""
+    """Storage option 1, legacy definition."""
     return allocation.allocation_previous_month(_txns(spark, tables_dir))
 
 
 def allocation_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Storage option 2 as published."""
+    """Storage option 2, legacy definition."""
     return allocation.allocation_average(_txns(spark, tables_dir))
 
 
 def allocation_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Storage option 3 as published."""
+    """Storage option 3, legacy definition."""
     return allocation.allocation_realtime(_txns(spark, tables_dir))
 
 
 def allocation_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published interest option: one day of interest per transaction."""
+    """Legacy interest option: one day of interest per transaction."""
     return allocation.allocation_interest(_txns(spark, tables_dir))
 
 
