@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_PREFIX = "v="
 
+# Version of the folder layout; a layout change starts from fresh tables
+# instead of misreading old ones.
+LAYOUT = "layout-1"
+
 
 WAREHOUSE_CONF = "vaultsight.warehouse.dir"
 
@@ -40,7 +44,7 @@ def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the tables derived from one source dataset."""
     location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/vaultsight/{tag}"
+    return f"{checkpoint_root(spark)}/vaultsight/{LAYOUT}/{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
