@@ -38,7 +38,9 @@ def region_storage_forecast(txns: DataFrame, nodes: DataFrame, regions: DataFram
     (Q * sum(y) + m(m + 1) * S) / (m * Q); both are exact integer ratios until
     the final division. Regions missing any of the m months are left out.
     """
-    latest = month_end_balance(txns).agg(F.max("txn_month")).scalar()
+    # The latest month-end month is the ledger's latest booking month.
+    latest = month_label(txns.where(F.col("txn_date").isNotNull())
+                         .agg(F.max("txn_date")).scalar())
     storage = region_month_end_storage(txns, nodes, regions)
     x = F.months_between(_month("txn_month"), F.to_date(latest, "yyyy-MM")).cast("int") + months
     pts = storage.withColumn("x", x).where((F.col("x") >= 1) & (F.col("x") <= months))
