@@ -93,3 +93,19 @@ def test_stream_with_no_files_yet(spark):
     assert out.count() == 0
     assert ledger.day_totals(spark.createDataFrame(
         [], "customer_id bigint, txn_date date, txn_type string, txn_amount bigint")).count() == 0
+
+
+def test_small_groups_use_exact_positions(spark):
+    from vaultsight.operators import approximate
+
+    # Made-up stays: one small region with lengths 10, 20, 30, 40, where the
+    # position floor(0.8 * 3) = 2 gives 30 (a nearest-rank rule would give 40).
+    rows = [(i, 1, 1, D("2020-01-01"), D("2020-01-01") + dt.timedelta(days=d))
+            for i, d in enumerate((10, 20, 30, 40))]
+    nodes = spark.createDataFrame(rows, "customer_id bigint, region_id int, node_id int, "
+                                        "start_date date, end_date date")
+    regions = spark.createDataFrame([(1, "North")], "region_id int, region_name string")
+    got = approximate.approx_reallocation_percentiles(nodes, regions).collect()
+    assert [tuple(r) for r in got] == [(1, "North", 20, 30, 30)]
+    exact = assignments.reallocation_percentiles(nodes, regions).collect()
+    assert [tuple(r) for r in exact] == [(1, "North", 20, 30, 30)]
