@@ -83,18 +83,14 @@ def running_balance(txns: DataFrame) -> DataFrame:
     """Each dated transaction with its signed amount and that day's closing balance.
 
     All rows of one day carry the same end-of-day balance, whatever their order.
-    Rows are hash-partitioned once on (customer_id, txn_date), which spreads a
-    busy customer over its days; the day totals are aggregated inside those
-    partitions and joined back through the same exchange, so the ledger is
-    shuffled once. Only the small day table moves again for the running sum.
+    The day balances come from map-side partial aggregation and a window over
+    customer-days; the ledger rows are shuffled once, on (customer_id,
+    txn_date), to meet them, which spreads a busy customer over its days (or
+    not at all when adaptive execution broadcasts a small day table).
     """
     rows = (txns.where(F.col("txn_date").isNotNull())
-            .select("customer_id", "txn_date", credit_rule_amount().alias("_transaction"))
-            .repartition("customer_id", "txn_date"))
-    days = (rows.groupBy("customer_id", "txn_date")
-            .agg(F.sum("_transaction").alias("day_flow"))
-            .select("customer_id", "txn_date",
-                    F.sum("day_flow").over(_running("txn_date")).alias("running_total")))
+            .select("customer_id", "txn_date", credit_rule_amount().alias("_transaction")))
+    days = customer_day_balances(txns).select("customer_id", "txn_date", "running_total")
     return rows.join(days, ["customer_id", "txn_date"], "inner").select(
         "customer_id", "txn_date", "_transaction", "running_total")
 
