@@ -109,3 +109,18 @@ def test_small_groups_use_exact_positions(spark):
     assert [tuple(r) for r in got] == [(1, "North", 20, 30, 30)]
     exact = assignments.reallocation_percentiles(nodes, regions).collect()
     assert [tuple(r) for r in exact] == [(1, "North", 20, 30, 30)]
+
+
+def test_stay_gaps(spark):
+    # Made-up stays: touching stays form one span, an overlap too, then a
+    # three-day gap before an open stay; a faulty stay (end before start) is ignored.
+    rows = [(7, 1, 1, D("2020-01-01"), D("2020-01-10")),
+            (7, 1, 2, D("2020-01-11"), D("2020-01-20")),
+            (7, 1, 3, D("2020-01-15"), D("2020-01-25")),
+            (7, 1, 4, D("2020-01-29"), None),
+            (7, 1, 5, D("2020-03-01"), D("2020-02-01")),
+            (8, 2, 1, D("2020-01-01"), OPEN)]
+    nodes = spark.createDataFrame(rows, "customer_id bigint, region_id int, node_id int, "
+                                        "start_date date, end_date date")
+    got = {r[0]: tuple(r[1:]) for r in history.stay_gap_days(nodes).collect()}
+    assert got == {7: (1, 3, D("2020-01-26")), 8: (0, 0, None)}
