@@ -124,3 +124,40 @@ def test_stay_gaps(spark):
                                         "start_date date, end_date date")
     got = {r[0]: tuple(r[1:]) for r in history.stay_gap_days(nodes).collect()}
     assert got == {7: (1, 3, D("2020-01-26")), 8: (0, 0, None)}
+
+
+def test_landing_line_rules(spark):
+    import datetime as _dt
+
+    from vaultsight.sources import landing
+
+    # Made-up landing lines, one per rule; the second copy of line 1 is a re-delivery.
+    t0 = _dt.datetime(2024, 6, 2, 3, 0, 0)
+    t1 = _dt.datetime(2024, 6, 3, 3, 0, 0)
+    rows = [
+        ("f1", 1, t0, " 0042 ", "2024-06-01", "Deposit ", "100"),
+        ("f1", 1, t1, " 0042 ", "2024-06-01", "Deposit ", "100"),
+        ("f1", 2, t0, "N/A", "2024-06-01", "deposit", "1"),
+        ("f1", 3, t0, "9" * 20, "2024-06-01", "deposit", "1"),
+        ("f1", 4, t0, "7", "2024-06-31", "deposit", "1"),
+        ("f1", 5, t0, "7", "01.06.2024", "deposit", "1"),
+        ("f1", 6, t0, "7", "2024-06-01", "x" * 11, "1"),
+        ("f1", 7, t0, "7", "2024-06-01", None, "1"),
+        ("f1", 8, t0, "7", "2024-06-01", "fee", "1,000"),
+        ("f1", 9, t0, "7", "2024-06-01", "fee", "-5"),
+        ("f1", 10, t0, "7", "2024-06-01", "refund", "\t12\t"),
+    ]
+    lines = spark.createDataFrame(
+        rows, "source_file string, line_no bigint, loaded_at timestamp, customer_id string, "
+              "txn_date string, txn_type string, txn_amount string")
+    accepted = {r.line_no: (r.customer_id, r.txn_date, r.txn_type, r.txn_amount)
+                for r in landing.load_ledger_files(lines).collect()}
+    assert accepted == {1: (42, D("2024-06-01"), "deposit", 100),
+                        10: (7, D("2024-06-01"), "refund", 12)}
+    reasons = {r.line_no: r.reason for r in landing.ledger_landing_rejects(lines).collect()}
+    assert reasons == {2: "bad_customer_id", 3: "bad_customer_id", 4: "bad_txn_date",
+                       5: "bad_txn_date", 6: "bad_txn_type", 7: "bad_txn_type",
+                       8: "bad_txn_amount", 9: "bad_txn_amount"}
+    audit = {(r.loaded_at, r.lines, r.accepted, r.redelivery)
+             for r in landing.landing_file_audit(lines).collect()}
+    assert audit == {(t0, 10, 2, False), (t1, 1, 1, True)}
