@@ -161,3 +161,36 @@ def test_landing_line_rules(spark):
     audit = {(r.loaded_at, r.lines, r.accepted, r.redelivery)
              for r in landing.landing_file_audit(lines).collect()}
     assert audit == {(t0, 10, 2, False), (t1, 1, 1, True)}
+
+
+def test_node_move_rules(spark):
+    import datetime as _dt
+
+    from vaultsight.operators import moves
+
+    history_rows = [(1, 1, 1, D("2024-05-01"), OPEN), (1, 1, 2, D("2024-03-01"),
+                                                       D("2024-04-30"))]
+    stays = spark.createDataFrame(history_rows, "customer_id bigint, region_id int, "
+                                                "node_id int, start_date date, end_date date")
+    t = _dt.datetime(2024, 6, 10, 12, 0, 0)
+    # Made-up messages: a re-send, a correction recorded later, a back-dated move,
+    # a message without node and a new customer.
+    msgs = [(1, 1, 3, D("2024-06-05"), t), (1, 1, 3, D("2024-06-05"), t),
+            (1, 1, 4, D("2024-06-05"), t + _dt.timedelta(hours=1)),
+            (1, 1, 5, D("2024-06-20"), t),
+            (1, 1, 6, D("2024-04-15"), t),
+            (1, 1, None, D("2024-06-25"), t),
+            (2, 3, 2, D("2024-06-03"), t)]
+    node_moves = spark.createDataFrame(msgs, "customer_id bigint, region_id int, node_id int, "
+                                             "moved_on date, recorded_at timestamp")
+    after = sorted(tuple(r) for r in moves.apply_node_moves(stays, node_moves).collect())
+    assert after == [(1, 1, 1, D("2024-05-01"), D("2024-06-04")),
+                     (1, 1, 2, D("2024-03-01"), D("2024-04-30")),
+                     (1, 1, 4, D("2024-06-05"), D("2024-06-19")),
+                     (1, 1, 5, D("2024-06-20"), OPEN),
+                     (2, 3, 2, D("2024-06-03"), OPEN)]
+    reasons = {(r.node_id, r.reason)
+               for r in moves.node_moves_rejects(stays, node_moves).collect()}
+    assert reasons == {(3, "superseded"), (6, "not_after_current_start"), (None, "null_node")}
+    again = moves.apply_node_moves(moves.apply_node_moves(stays, node_moves), node_moves)
+    assert sorted(tuple(r) for r in again.collect()) == after
