@@ -45,7 +45,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and type the landing lines; write accepted rows and the quarantine."""
     root = warehouse_root(spark, tables_dir)
-    checked = landing.with_checks(landing.distinct_lines(_landing(spark, tables_dir)))
+    checked = landing.validate_lines(landing.distinct_lines(_landing(spark, tables_dir)))
     write_snapshot(landing.rejected_lines(checked), f"{root}/ledger_landing_rejects")
     return publish(spark, landing.accepted_lines(checked), f"{root}/ledger_landing_accepted")
 

@@ -25,7 +25,7 @@ def _ok(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def with_checks(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Adds typed fields (``t_*``) and ``reason`` (NULL when the line is accepted)."""
     cid = strip_white_space("customer_id")
     day = strip_white_space("txn_date")
@@ -73,12 +73,12 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def load_ledger_files(landing: DataFrame) -> DataFrame:
     """Accepted landing lines as typed ledger rows, each delivered line once."""
-    return accepted_lines(with_checks(distinct_lines(landing)))
+    return accepted_lines(validate_lines(distinct_lines(landing)))
 
 
 def ledger_landing_rejects(landing: DataFrame) -> DataFrame:
     """Quarantine of the distinct landing lines that fail validation."""
-    return rejected_lines(with_checks(distinct_lines(landing)))
+    return rejected_lines(validate_lines(distinct_lines(landing)))
 
 
 def landing_file_audit(landing: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def landing_file_audit(landing: DataFrame) -> DataFrame:
     counts meet the file's first load.
     """
     accepted = F.col("reason").isNull()
-    per_day = (with_checks(landing)
+    per_day = (validate_lines(landing)
                .groupBy("source_file", "loaded_at", "t_txn_date")
                .agg(F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted")))
     first_load = (landing.groupBy("source_file")

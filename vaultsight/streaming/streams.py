@@ -132,7 +132,7 @@ def run_landing_lines(lines: DataFrame, state_dir: str) -> None:
     ``state_dir/rejects``, both tagged with the batch id.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = landing.with_checks(batch).withColumn(BATCH_COL, F.lit(batch_id))
+        tagged = landing.validate_lines(batch).withColumn(BATCH_COL, F.lit(batch_id))
         tagged.write.mode("append").parquet(f"{state_dir}/updates")
         (tagged.where(F.col("reason").isNotNull())
          .select(*landing.LINE_KEY, *landing.TEXT_FIELDS, "reason", BATCH_COL)
@@ -145,7 +145,7 @@ def run_landing_lines(lines: DataFrame, state_dir: str) -> None:
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    _ensure_table(landing.with_checks(kept), f"{state_dir}/updates")
+    _ensure_table(landing.validate_lines(kept), f"{state_dir}/updates")
 
 
 def landing_balances(spark: SparkSession, state_dir: str) -> DataFrame:
