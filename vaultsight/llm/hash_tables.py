@@ -83,7 +83,8 @@ def write_arrays(folder: str, shard: int, **arrays: np.ndarray) -> None:
 
 
 @lru_cache(maxsize=4096)
-def _mapped(path: str) -> np.ndarray | None:
+def mapped_array(path: str) -> np.ndarray | None:
+    """A memory-mapped array, or None if there is no such file."""
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
@@ -106,7 +107,7 @@ class HashTable:
         order = np.lexsort((keys, shard)) if near is not None else np.argsort(keys)
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            table = _mapped(f"{self.folder}/keys-{k}.npy")
+            table = mapped_array(f"{self.folder}/keys-{k}.npy")
             if table is None:
                 continue
             rows = order[cuts[k]:cuts[k + 1]]
@@ -114,7 +115,7 @@ class HashTable:
             hit = table[at] == keys[rows]
             found[rows] = hit
             for out, column in zip(values, columns):
-                out[rows[hit]] = _mapped(f"{self.folder}/{column}-{k}.npy")[at[hit]]
+                out[rows[hit]] = mapped_array(f"{self.folder}/{column}-{k}.npy")[at[hit]]
         return found, *values
 
 

@@ -17,7 +17,8 @@ CHUNK_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Translation of bytes that lower-cases A-Z.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ROOT = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240531).integers(0, 2**64, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
@@ -50,20 +51,24 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each text's number of words.
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each slice of a sequence of 64-bit codes; equal slices have equal hashes.
 
-    A word's hash is a polynomial in its bytes modulo 2**64, taken from
-    running sums over the whole chunk.
+    It is a polynomial in the codes modulo 2**64, taken from running sums.
     """
+    powers, inverses = _powers_up_to(len(codes) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:len(codes)], dtype=np.uint64))
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each text's number of words."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    raw = np.frombuffer(b" " + b" ".join(texts).translate(_LOWER) + b" ", np.uint8)
+    raw = np.frombuffer(b" " + b" ".join(texts).translate(LOWER) + b" ", np.uint8)
     space = _SPACE[raw]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers_up_to(len(raw) + 1)
-    sums = np.cumsum(_BYTE_CODES[raw] * powers[:len(raw)], dtype=np.uint64)
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
+    hashes = span_hashes(_BYTE_CODES[raw], starts, ends)
     text_ends = np.cumsum(lengths + 1) + 1
     before = np.searchsorted(starts, text_ends)
     return hashes, np.diff(before, prepend=0)
