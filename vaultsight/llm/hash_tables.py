@@ -23,9 +23,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultsight.plans.storage import checkpoint_root
 
+#: Tables of numbers with up to so many rows are broadcast.
+BROADCAST_ROWS = 1_000_000
+
 
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """Location of a new folder for one run's tables, shared by all workers."""
@@ -51,6 +55,11 @@ def stored(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table of numbers for broadcasting; beyond ``BROADCAST_ROWS`` it is left to a shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each key; shards follow the order of the keys."""
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)

@@ -223,7 +223,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
         kept = [t if not n else b"\n".join(x for x, gone in zip(of_text, drop[e - len(of_text):e]) if not gone)
                 for t, n, of_text, e in zip(texts, dropped, lines, ends)]
         return kept, sizes, dropped
-    return rewrite_texts(docs, key, text, ["n_lines", "n_dropped"], change)
+    return rewrite_texts(docs, key, text, "n_lines long, n_dropped long", change)
 
 
 def drop_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         kept = [t if not n else b"".join(s for s, g in zip(sentences[e - c:e], gone[e - c:e]) if not g)
                 for t, n, e, c in zip(texts, removed, ends, counts)]
         return kept, counts, removed
-    return rewrite_texts(docs, key, text, ["n_sentences", "n_removed"], change)
+    return rewrite_texts(docs, key, text, "n_sentences long, n_removed long", change)
 
 
 def remove_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultsight.llm.words import text_chunks
 
@@ -22,13 +22,13 @@ def keyed_texts(docs: DataFrame, key: str, text: str, *more: Column) -> DataFram
                        F.col(text).cast("string").alias("text"))
 
 
-def rewrite_texts(docs: DataFrame, key: str, text: str, counts: list[str],
+def rewrite_texts(docs: DataFrame, key: str, text: str, columns: str,
                   change: Callable[[np.ndarray, list[bytes]], tuple]) -> DataFrame:
     """Apply ``change`` to ids and UTF-8 texts (null: empty), some texts at a time.
 
-    ``change`` returns the new texts and an array for each of ``counts``. The
-    result has ``row`` (a struct of the other columns), ``text`` and the counts,
-    so columns of the input cannot clash with them.
+    ``change`` returns the new texts and an array for each of ``columns`` (names
+    and types). The result has ``row`` (a struct of the other columns), ``text``
+    and these columns, so columns of the input cannot clash with them.
     """
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,10 +38,10 @@ def rewrite_texts(docs: DataFrame, key: str, text: str, counts: list[str],
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)),
                      pa.array(changed, pa.binary()).cast(pa.string()),
-                     *(pa.array(n, pa.int64()) for n in numbers)], names=["row", "text", *counts])
+                     *map(pa.array, numbers)], names=["row", "text", *more.names])
 
+    more = StructType.fromDDL(columns)
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")
     rows = keyed_texts(docs, key, text, others)
     return rows.mapInArrow(rewrite, StructType(
-        [rows.schema["row"], StructField("text", StringType()),
-         *(StructField(n, LongType()) for n in counts)]))
+        [rows.schema["row"], StructField("text", StringType()), *more.fields]))

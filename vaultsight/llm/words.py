@@ -8,6 +8,7 @@ of whole batches, so no Python object is made for a single word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -61,17 +62,36 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each text's number of words."""
+@dataclass(frozen=True)
+class Words:
+    """The words of several texts as slices of their lower-cased UTF-8 bytes."""
+
+    raw: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    counts: np.ndarray  # words of each text
+
+    def hashes(self, most_bytes: int | None = None) -> np.ndarray:
+        """Hash of each word, or of its first bytes."""
+        ends = self.ends if most_bytes is None else np.minimum(self.ends, self.starts + most_bytes)
+        return span_hashes(_BYTE_CODES[self.raw], self.starts, ends)
+
+
+def find_words(texts: list[bytes]) -> Words:
+    """All words in order."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     raw = np.frombuffer(b" " + b" ".join(texts).translate(LOWER) + b" ", np.uint8)
     space = _SPACE[raw]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    hashes = span_hashes(_BYTE_CODES[raw], starts, ends)
-    text_ends = np.cumsum(lengths + 1) + 1
-    before = np.searchsorted(starts, text_ends)
-    return hashes, np.diff(before, prepend=0)
+    before = np.searchsorted(starts, np.cumsum(lengths + 1) + 1)
+    return Words(raw, starts, ends, np.diff(before, prepend=0))
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each text's number of words."""
+    words = find_words(texts)
+    return words.hashes(), words.counts
 
 
 def text_chunks(batch: pa.RecordBatch, column: str,
