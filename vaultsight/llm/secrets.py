@@ -107,10 +107,10 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = scan_texts(spark.read.parquet(table_path(tables_dir, "documents")),
                        new_job_folder(spark, "secret-ledger"))
     basic = ("assign", "access", "hex")
+    number_of = lambda kind: F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select(
-        "doc_id", *(F.size(F.filter("findings", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in basic),
+        "doc_id", *(number_of(kind).alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(F.filter("findings", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"))
