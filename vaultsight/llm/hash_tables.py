@@ -84,9 +84,14 @@ def new_file(folder: str, name: str) -> Iterator[IO[bytes]]:
 
 
 def write_arrays(folder: str, shard: int, **arrays: np.ndarray) -> None:
-    """Write one shard's arrays; ``keys`` must be sorted. An empty shard has no file."""
+    """Write one shard's arrays; ``keys`` must be sorted. An empty shard has no file.
+
+    Other columns take no more bytes than their largest value needs.
+    """
     for name, values in arrays.items():
         if len(values):
+            if name != "keys":
+                values = values.astype(np.min_scalar_type(values.max()))
             with new_file(folder, f"{name}-{shard}.npy") as out:
                 np.save(out, values)
 
