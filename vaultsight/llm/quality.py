@@ -41,6 +41,9 @@ TRAINING_DOCS = 20_000
 #: How often reviewers call a good and a bad document bad.
 REVIEWED_BAD = (0.001, 0.95)
 
+#: Share of good documents that a labeller calls bad, at most.
+FALSE_ALARMS = 0.01
+
 #: Hashed features; the first are for style and count in full, those of words by the text's length.
 FEATURES, STYLE_FEATURES = 1 << 18, 1 << 10
 GOOD, BAD, NO_VOTE = 0, 1, 2
@@ -88,7 +91,7 @@ def _votes(words: Words, hashes: np.ndarray, style: np.ndarray, review: np.ndarr
 def _features(words: Words, hashes: np.ndarray, style: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features of each text: words, their beginnings and the style in steps."""
     owner = np.repeat(np.arange(len(style)), words.counts)
-    insults = np.minimum(_by_text(words, np.isin(hashes, _INSULT_HASHES)) / 20, 1)
+    insults = np.minimum(_by_text(words, np.isin(hashes, _INSULT_HASHES)), 2) / 20  # none, one or more
     style = np.column_stack([style, insults])
     steps = np.rint(style * 20).astype(np.int64).clip(0, 20) + 21 * np.arange(style.shape[1])
     words_only = np.concatenate([hashes, words.hashes(7) + np.uint64(1)]) % np.uint64(FEATURES - STYLE_FEATURES)
@@ -101,13 +104,13 @@ def _features(words: Words, hashes: np.ndarray, style: np.ndarray) -> tuple[np.n
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that a document with each vote pattern is bad.
 
-    Labellers are taken as independent given the true class. Each starts as
-    fairly reliable, and rarely wrong about good texts; the data adjust that.
+    Labellers are taken as independent given the true class, and as rarely
+    wrong about good texts; how much of the bad they find is estimated.
     Reviewers anchor the classes: how often they are wrong is given.
     """
     votes = patterns[:, None] // _PLACES % 3
     one_hot = np.eye(3)[votes]
-    prior = np.array([[[90.0, 1.0, 9.0]], [[6.0, 3.0, 1.0]]]) * np.ones((2, _LABELLERS, 1))
+    prior = np.array([[[97.0, 0.3, 2.7]], [[8.0, 1.5, 0.5]]]) * np.ones((2, _LABELLERS, 1))
     reviewed = (counts * (votes[:, -1] != NO_VOTE)).sum() / max(counts.sum(), 1)
     review = np.array([[reviewed * (1 - e), reviewed * e, 1 - reviewed] for e in REVIEWED_BAD]) + 1e-9
     chances, share = prior / prior.sum(axis=2, keepdims=True), 0.1
@@ -119,6 +122,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
         weights = np.stack([counts * (1 - bad), counts * bad])
         seen = np.einsum("cp,plv->clv", weights, one_hot) + prior
         chances = seen / seen.sum(axis=2, keepdims=True)
+        chances[GOOD, :, BAD] = np.minimum(chances[GOOD, :, BAD], FALSE_ALARMS)
         chances[:, -1] = review
         share = (weights[1].sum() + 1) / (counts.sum() + 10)
     return bad
