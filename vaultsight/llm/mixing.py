@@ -26,7 +26,7 @@ from vaultsight.sources import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Documents whose places in their source are found together.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 #: numpy draws from at most so many slots; larger numbers are split in proportion.
 _MOST_DRAWN = 999_999_999
