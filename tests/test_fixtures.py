@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from vaultsight.operators import assignments, history, ledger, placement
 from vaultsight.sources import load_table
 from vaultsight.streaming import streams
@@ -73,7 +75,7 @@ def test_placement_and_overlaps(spark):
 
 def test_load_table_round_trip_through_csv(spark):
     # Made-up ledger rows written as CSV text and read back typed.
-    rows = [(1, D("2020-01-02"), "deposit", 312), (1, D("2020-03-05"), "purchase", 612),
+    rows = [(41, D("2021-07-09"), "deposit", 77), (41, D("2021-11-30"), "purchase", 5),
             (2, None, None, None)]
     df = spark.createDataFrame(rows, "customer_id bigint, txn_date date, txn_type string, "
                                      "txn_amount bigint")
@@ -84,6 +86,26 @@ def test_load_table_round_trip_through_csv(spark):
     assert back.schema == df.schema
 
 
+@pytest.mark.parametrize("lines, error", [
+    (["7,2021-01-02,deposit,many"], "txn_amount cannot hold many"),
+    (["7,2021-13-01,deposit,5"], "txn_date cannot hold 2021-13-01"),
+])
+def test_load_table_reports_values_it_cannot_hold(spark, tmp_path, lines, error):
+    # Deliberately broken ledger lines, made up for the test.
+    (tmp_path / "a.csv").write_text("\n".join(["customer_id,txn_date,txn_type,txn_amount", *lines]))
+    with pytest.raises(Exception, match=error):
+        load_table(spark, "customer_transactions", str(tmp_path), "csv").collect()
+
+
+def test_load_table_matches_columns_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("txn_amount,txn_type,customer_id,txn_date\n500,deposit,7,2021-01-02")
+    assert tuple(load_table(spark, "customer_transactions", str(tmp_path), "csv").first()) == (
+        7, D("2021-01-02"), "deposit", 500)
+    spark.createDataFrame([(1, "North")], "region int, region_name string").write.parquet(str(tmp_path / "p"))
+    with pytest.raises(ValueError, match="no column region_id"):
+        load_table(spark, "regions", str(tmp_path / "p"))
+
+
 def test_stream_with_no_files_yet(spark):
     arriving = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from vaultsight.operators import allocation, approximate, balances, forecast
+from vaultsight.operators import allocation, approximate, balances, forecast, ledger
 from vaultsight.plans import assignment_jobs, ledger_jobs
 
 from .conftest import data_root, duck_for
@@ -99,31 +99,40 @@ def test_compound_interest_matches_day_by_day_recurrence(spark):
         assert got[month] >= simple[month] - 0.01
 
 
-def test_customer_forecast_matches_least_squares(spark):
-    tables = os.path.join(data_root(), "sf0.001")
-    series = defaultdict(list)
-    for r in sorted(_rows(ledger_jobs.month_end_balance(spark, tables)),
-                    key=lambda r: r["txn_month"]):
-        series[r["customer_id"]].append(r["closing_balance"])
-    got = {r["customer_id"]: r for r in _rows(ledger_jobs.customer_balance_forecast(spark, tables))}
-    assert set(got) == set(series)
-    for cid, ys in series.items():
-        ys = ys[-6:]
-        if len(ys) == 1:
-            expected = float(ys[0])
-            exact = Fraction(ys[0])
-        else:
-            slope, intercept = np.polyfit(np.arange(1, len(ys) + 1), np.array(ys, float), 1)
-            expected = intercept + slope * (len(ys) + 1)
-            m = len(ys)
-            xbar = Fraction(m + 1, 2)
-            ybar = Fraction(sum(ys), m)
-            b = (sum((x - xbar) * y for x, y in zip(range(1, m + 1), ys))
-                 / sum((x - xbar) ** 2 for x in range(1, m + 1)))
-            exact = ybar + (m + 1 - xbar) * b
-        assert got[cid]["forecast_balance"] == pytest.approx(expected, rel=1e-9, abs=1e-6)
-        half_away = math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact >= 0 else -1)
-        assert got[cid]["forecast_required_data"] == max(half_away, 0)
+def test_customer_forecast_is_no_worse_than_the_last_balance(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    txns = spark.read.parquet(f"{tables}/customer_transactions.parquet")
+    for month in ("2024-02", "2024-05"):
+        before = txns.where(txns.txn_date < dt.date.fromisoformat(f"{month}-01"))
+        forecast_rows = {r["customer_id"]: r for r in _rows(forecast.customer_balance_forecast(before))}
+        last = {r["customer_id"]: r["closing_balance"] for r in
+                sorted(_rows(balances.month_end_balance(before)), key=lambda r: r["txn_month"])}
+        truth = {r["customer_id"]: r["closing_balance"] for r in _rows(balances.month_end_balance(txns))
+                 if r["txn_month"] == month and r["customer_id"] in last}
+        assert {r["next_month"] for r in forecast_rows.values()} == {month}
+        errors = [[abs(f(c) - y) for c, y in truth.items()]
+                  for f in (lambda c: forecast_rows[c]["forecast_balance"], last.get)]
+        assert np.median(errors[0]) <= np.median(errors[1]), (month, [np.median(e) for e in errors])
+
+
+def test_approximate_quantiles_for_groups_of_every_size(spark):
+    halves = (("p10", Fraction(1, 10)), ("p50", Fraction(1, 2)), ("p95", Fraction(19, 20)))
+    sizes = (1, 2, 99, 199, 200, 5000)
+    values = spark.createDataFrame([(n, (7 * k) % n) for n in sizes for k in range(n) if n % 7], "n_rows int, v long")
+    for r in approximate.approx_quantiles(values, "n_rows", "v", halves).collect():
+        assert r["n"] == r["n_rows"]
+        for name, p in halves:  # the values are 0 .. n-1, so each is its own position
+            assert abs(r[name] - math.floor(p * (r["n"] - 1))) <= 0.01 * r["n"], r
+
+
+def test_products_beyond_64_bits(spark):
+    # Made-up day totals of one account: five billion rows at a balance of five billion.
+    many = 5_000_000_000
+    days = spark.createDataFrame([(1, dt.date(2024, 1, 1), many, many)],
+                                 f"customer_id long, txn_date date, n_rows long, {ledger.DAY_FLOW} long")
+    assert ledger.running_balance_stats(days).first()["average_running_balance"] == float(many)
+    interest = allocation.allocation_interest(days).first()["data_required_per_month"]
+    assert interest == pytest.approx(many * many * 6 / 36500)
 
 
 def test_daily_balance_agrees_with_month_ends(spark):
@@ -175,6 +184,4 @@ def test_small_handmade_ledger(spark):
     strict = balances.balance_growth_share_strict(txns).collect()[0][0]
     assert strict == 0.0
     fc = {r["customer_id"]: r for r in _rows(forecast.customer_balance_forecast(txns))}
-    # Month ends 0, 40, 40 trend upwards by 20 a month from a mean of 80/3.
-    assert fc[104]["forecast_balance"] == pytest.approx(200 / 3)
-    assert approximate.EXACT_BELOW > 0
+    assert fc[104]["forecast_balance"] == pytest.approx(40 + fc[104]["slope"])

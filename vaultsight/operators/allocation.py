@@ -64,12 +64,12 @@ def allocation_average(txns: DataFrame) -> DataFrame:
 
 def _realtime_sum(txns: DataFrame) -> DataFrame:
     days = customer_day_balances(txns).withColumn("txn_month", month_label("txn_date"))
-    return days.withColumn("weighted", floor_at_zero("running_total") * F.col("n_rows"))
+    return days.withColumn("weighted", floor_at_zero("running_total").cast("decimal(38,0)") * F.col("n_rows"))
 
 
 def allocation_realtime(txns: DataFrame) -> DataFrame:
     """Option 3, legacy definition: per month, the floored running balance summed over rows."""
-    return _monthly(_realtime_sum(txns), F.sum("weighted"), "data_needed_per_month")
+    return _monthly(_realtime_sum(txns), F.sum("weighted").cast("long"), "data_needed_per_month")
 
 
 def allocation_interest(txns: DataFrame, annual_rate_pct: int = 6,

@@ -1,12 +1,11 @@
 """Approximate distinct counts and quantiles for histories too large to sort.
 
-Large groups use Spark's mergeable sketches (HyperLogLog and the
+They use Spark's mergeable sketches (HyperLogLog and the
 Greenwald-Khanna quantile summary), which aggregate map-side and never sort a
-group. A quantile sketch reports the value at position ceil(p*n)-1 while the
-reports define the position as floor(p*(n-1)); the two differ by at most one,
-which the 1% rank tolerance absorbs for groups of 200 rows or more. Smaller
-groups are answered exactly from a histogram of their values, which for such
-groups is tiny.
+group. The reports define a quantile as the value at position floor(p*(n-1)).
+The sketch is asked for evenly spaced ranks before n is known, and the rank in
+the middle of that position is picked afterwards, so groups of every size are
+answered in the same way.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from vaultsight.functions import month_label
 from vaultsight.operators.assignments import (
     PERCENTILES,
     closed_stays,
-    length_percentiles,
+    percentile_index,
     with_region_names,
 )
 from vaultsight.operators.balances import month_end_balance
 
-EXACT_BELOW = 200
+RANKS = 1000
 SKETCH_ACCURACY = 10000
 HLL_LG_BUCKETS = 16
 
@@ -33,19 +32,14 @@ HLL_LG_BUCKETS = 16
 def approx_quantiles(df: DataFrame, key: str, value: str,
                      percentiles: tuple[tuple[str, Fraction], ...]) -> DataFrame:
     """Per key: n and, for each named p, a value within 1% of rank of position floor(p*(n-1))."""
-    names = [n for n, _ in percentiles]
-    ps = [float(p) for _, p in percentiles]
     sketch = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, ps, SKETCH_ACCURACY).alias("q"))
-    small = sketch.where(F.col("n") < EXACT_BELOW).select(key)
-    exact = length_percentiles(df.join(small, key, "left_semi"), key=key, value=value,
-                               percentiles=percentiles)
-    out = sketch.join(exact, key, "left")
-    dtype = df.schema[value].dataType
-    return out.select(key, "n", *[
-        F.coalesce(F.col(name), F.col("q")[i]).cast(dtype).alias(name)
-        for i, name in enumerate(names)])
+        F.percentile_approx(value, [k / RANKS for k in range(RANKS + 1)], SKETCH_ACCURACY).alias("q"))
+    # ceil(RANKS * (position + 1/2) / n), in whole numbers
+    rank = lambda p: F.ceil((percentile_index(p, F.col("n")) * 2 + 1) * (RANKS // 2) / F.col("n"))
+    return sketch.select(key, "n", *[
+        F.element_at("q", rank(p).cast("int") + 1).cast(df.schema[value].dataType).alias(name)
+        for name, p in percentiles])
 
 
 def approx_reallocation_percentiles(nodes: DataFrame, regions: DataFrame) -> DataFrame:

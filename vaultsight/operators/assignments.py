@@ -94,13 +94,13 @@ def length_percentiles(days: DataFrame, key: str = "region_id",
     return ranked.groupBy(key).agg(*aggs)
 
 
-def reallocation_percentiles(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per region, the median, 80th and 95th percentile of finished stay lengths."""
+def reallocation_percentiles(nodes: DataFrame, regions: DataFrame,
+                             ps: tuple[tuple[str, Fraction], ...] = PERCENTILES) -> DataFrame:
+    """Per region, percentiles of finished stay lengths: the median, 80th and 95th unless others are named."""
     days = closed_stays(nodes).select("region_id",
                                       F.col("reallocation_days").alias("days"))
-    pct = length_percentiles(days)
-    return with_region_names(pct, regions).select(
-        "region_id", "region_name", *[name for name, _ in PERCENTILES])
+    pct = length_percentiles(days, percentiles=ps)
+    return with_region_names(pct, regions).select("region_id", "region_name", *[name for name, _ in ps])
 
 
 def clean_stays(nodes: DataFrame) -> DataFrame:

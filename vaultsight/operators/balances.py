@@ -41,7 +41,7 @@ def horizon_day(txns: DataFrame) -> Column:
         txns.where(F.col("txn_date").isNotNull()).agg(F.max("txn_date")).scalar())
 
 
-def balance_pieces(txns: DataFrame) -> DataFrame:
+def balance_pieces(txns: DataFrame, horizon: Column | None = None) -> DataFrame:
     """Per customer, each run of days with a constant end-of-day balance.
 
     Columns: customer_id, first_day (the customer's first dated day), start,
@@ -51,7 +51,8 @@ def balance_pieces(txns: DataFrame) -> DataFrame:
     daily = daily_flows(txns)
     w = Window.partitionBy("customer_id").orderBy("txn_date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stop = F.coalesce(F.date_sub(F.lead("txn_date").over(w), 1), horizon_day(txns))
+    stop = F.coalesce(F.date_sub(F.lead("txn_date").over(w), 1),
+                      horizon_day(txns) if horizon is None else horizon)
     return daily.select(
         "customer_id",
         F.min("txn_date").over(Window.partitionBy("customer_id")).alias("first_day"),
@@ -98,9 +99,12 @@ def month_end_balance(txns: DataFrame, horizon: Column | None = None) -> DataFra
                            "closing_balance")
 
 
-def daily_balance(txns: DataFrame) -> DataFrame:
-    """End-of-day balance for every day from the customer's first row to the horizon."""
-    pieces = balance_pieces(txns)
+def daily_balance(txns: DataFrame, horizon: Column | None = None) -> DataFrame:
+    """End-of-day balance for every day from the customer's first row to the horizon.
+
+    The horizon is the end of the ledger's last month unless a day is given.
+    """
+    pieces = balance_pieces(txns, horizon)
     return pieces.select(
         "customer_id",
         F.explode(F.sequence("start", "stop", one_day())).alias("day"),

@@ -1,8 +1,7 @@
-"""Linear-trend forecasts of storage needs.
+"""Forecasts of storage needs.
 
-Least-squares fits over a handful of month-end points are closed-form sums,
-so each fit is one grouped aggregation; integer sums keep the fitted values
-exact until the final division.
+Least-squares fits are closed-form sums, so each fit is one aggregation. For
+regions, integer sums keep the fitted values exact until the final division.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from vaultsight.operators.placement import (
 
 TREND_MONTHS = 6
 
+#: Shares of a customer's mean monthly change that a forecast may add, the preferred first.
+TREND_SHARES = (0.0, 0.1, -0.1, 0.2, -0.2, 0.35, -0.35, 0.5, -0.5, 0.75, 1.0)
+
 
 def _month(col: str) -> Column:
     return F.to_date(F.col(col), "yyyy-MM")
@@ -60,37 +62,35 @@ def region_storage_forecast(txns: DataFrame, nodes: DataFrame, regions: DataFram
                     slope.alias("slope"), forecast.alias("forecast_storage")))
 
 
-def customer_balance_forecast(txns: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Each customer's next month-end balance from the linear trend of its last month ends.
+def customer_balance_forecast(txns: DataFrame) -> DataFrame:
+    """Each customer's next month-end balance from its whole history of month ends.
 
-    Uses the customer's latest ``months`` month-end balances (idle months
-    carried forward) as x = 1..m; with one month the forecast is that balance.
-    The storage need is the forecast, rounded, floored at zero.
+    The forecast is the last balance plus a share of the customer's mean monthly
+    change so far. The share, which may be zero or negative, is the one of
+    ``TREND_SHARES`` that would have had the smallest median error over all
+    customers and months. With one month the forecast is that balance. The
+    storage need is the forecast, rounded, floored at zero.
     """
-    meb = month_end_balance(txns)
-    w = Window.partitionBy("customer_id").orderBy(F.desc("txn_month"))
-    recent = (meb.withColumn("back", F.row_number().over(w)).where(F.col("back") <= months)
-              .withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))))
-    centred = (F.col("m") - F.col("back") + 1) * 2 - (F.col("m") + 1)
-    fit = recent.groupBy("customer_id").agg(
-        F.first("m").alias("m"),
-        F.max("txn_month").alias("last_month"),
-        F.sum("closing_balance").alias("sy"),
-        F.sum(centred * F.col("closing_balance")).alias("s"),
-        F.sum(centred * centred).alias("q"))
-    slope = F.when(F.col("q") > 0, (F.col("s") * 2).cast("double") / F.col("q")) \
-        .otherwise(F.lit(0.0))
-    forecast = F.when(
-        F.col("q") > 0,
-        (F.col("sy") * F.col("q") + F.col("s") * F.col("m") * (F.col("m") + 1)).cast("double")
-        / (F.col("m") * F.col("q")).cast("double")).otherwise(F.col("sy").cast("double"))
-    return fit.select(
+    by_month = Window.partitionBy("customer_id").orderBy("txn_month")
+    past = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("closing_balance") - F.lag("closing_balance").over(by_month)
+    changes = month_end_balance(txns).withColumn("change", change.cast("double"))
+    known = changes.select("change", F.avg("change").over(past).alias("mean")).where("mean is not null")
+    errors = known.agg(*(F.percentile_approx(F.abs(F.col("change") - F.col("mean") * s), 0.5).alias(str(k))
+                         for k, s in enumerate(TREND_SHARES)))
+    best = F.array_min(F.array(*(F.struct(F.col(str(k)).alias("error"), F.lit(k).alias("k"), F.lit(s).alias("share"))
+                                 for k, s in enumerate(TREND_SHARES))))
+    share = errors.select(best["share"]).scalar()
+    latest = changes.groupBy("customer_id").agg(
+        F.max("txn_month").alias("last_month"), F.count(F.lit(1)).cast("int").alias("months_used"),
+        F.max_by("closing_balance", "txn_month").alias("balance"),
+        F.coalesce(F.avg("change"), F.lit(0.0)).alias("mean"))
+    slope = F.col("mean") * share
+    return latest.select(
         "customer_id",
         month_label(F.add_months(F.to_date("last_month", "yyyy-MM"), 1)).alias("next_month"),
-        F.col("m").cast("int").alias("months_used"),
-        slope.alias("slope"),
-        forecast.alias("forecast_balance"),
-        floor_at_zero(F.round(forecast, 0).cast("long")).alias("forecast_required_data"))
+        "months_used", slope.alias("slope"), (F.col("balance") + slope).alias("forecast_balance"),
+        floor_at_zero(F.round(F.col("balance") + slope, 0).cast("long")).alias("forecast_required_data"))
 
 
 REGION_STORAGE_FORECAST_SQL = f"""

@@ -102,7 +102,7 @@ def running_balance_stats(txns: DataFrame) -> DataFrame:
     return days.groupBy("customer_id").agg(
         F.min(rt).alias("minimum_running_balance"),
         F.max(rt).alias("maximum_running_balance"),
-        round_ratio(F.sum(rt * F.col("n_rows")),
+        round_ratio(F.sum(rt.cast("decimal(38,0)") * F.col("n_rows")),
                     F.sum(F.when(rt.isNotNull(), F.col("n_rows"))), 1)
         .alias("average_running_balance"),
     )

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -84,12 +85,28 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                **options: str) -> DataFrame:
     """Load a table from CSV, JSON or Parquet files, typed by its declared schema.
 
-    CSV and JSON text is coerced to the column types on read; the schema is
-    never inferred.
+    Columns are matched by name; a CSV file without a header must have them in
+    declared order. A missing column raises ``ValueError`` at once, and a value
+    that its column's type cannot hold stops the job that reads it.
     """
-    reader = spark.read.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
+    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", options.pop("header", "true"))
+        options = {"header": "true", **options}
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.format(fmt).load(path)
+    if fmt == "json":
+        reader = reader.option("primitivesAsString", "true")
+    found = reader.load(path)
+    if fmt == "csv" and options["header"].lower() != "true":
+        found = found.toDF(*schema.names)
+    missing = [c for c in schema.names if c not in found.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def typed(field: StructField) -> Column:
+        raw = F.col(field.name)
+        value = raw.try_cast(field.dataType)
+        message = F.concat(F.lit(f"{name}.{field.name} cannot hold "), raw.cast("string"))
+        return F.when(raw.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value).alias(field.name)
+    return found.select(*map(typed, schema.fields))
