@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from vaultsight.llm.components import connected_components
 from vaultsight.llm.hash_tables import (
     HashTable,
+    broadcast_if_small,
     mounted_path,
     new_file,
     new_job_folder,
@@ -217,21 +218,23 @@ def similar_text_groups(docs: DataFrame, key: str, text: str = "text", ngram: in
               .select(*group, "members", "one.prefix"))
     prefixes = stored(groups.select(*group, "members", F.explode("prefix").alias("token")),
                       f"{location}/prefixes")
-    lists = (prefixes.groupBy("token")
-             .agg(F.sum("members").alias("members"), F.min("size").alias("least"),
-                  F.sum(F.xxhash64(*group).cast("decimal(38,0)")).alias("fingerprint"))
-             .filter("members > 1")
-             .groupBy("members", "least", "fingerprint").agg(F.min("token").alias("token"))
-             .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+    lists = stored(
+        prefixes.groupBy("token")
+        .agg(F.sum("members").alias("members"), F.min("size").alias("least"),
+             F.bit_xor(F.xxhash64(*group)).alias("fingerprint"))
+        .filter("members > 1")
+        .groupBy("members", "least", "fingerprint").agg(F.min("token").alias("token"))
+        .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), f"{location}/lists")
     block, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    blocks = (prefixes.drop("members").join(lists, "token")
+    blocks = (prefixes.drop("members").join(broadcast_if_small(lists), "token")
               .join(classes.select(*group, "id", "part", "start"), group)
               .select("token", "id", "size", "part", "start", block.alias("block"),
                       F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
               .groupBy("token", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"))
               .agg(F.collect_list(F.struct("id", "size", "part", "start")).alias("sets"))
               .filter("size(sets) > 1"))
-    links = blocks.select("sets").mapInArrow(_compare(sets, percent), "a long, b long")
+    # Blocks are few bytes but much work, so they are dealt out to all workers.
+    links = blocks.select("sets").repartition(shard_count(spark)).mapInArrow(_compare(sets, percent), "a long, b long")
     roots = connected_components(links, f"{location}/components")
 
     found = (classes.select("set_a", "set_b", F.col("id").alias("a")).join(roots, "a", "left")
