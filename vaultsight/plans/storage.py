@@ -31,13 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job tables.
 
     ``vaultsight.warehouse.dir`` when the session sets it, else the cluster's
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``, else a folder in Spark's own warehouse, which the
+    workers share as well.
     """
     base = (spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
             or spark.sparkContext.getCheckpointDir())
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job tables")
-    return base.rstrip("/")
+    return base.rstrip("/") if base else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/jobs"
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
