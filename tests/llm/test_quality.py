@@ -2,7 +2,9 @@
 
 import random
 
-from vaultsight.llm.quality import score_quality, train_quality_model
+import numpy as np
+
+from vaultsight.llm.quality import estimate_accuracies, score_quality, train_quality_model
 
 
 def _texts(rng, n):
@@ -40,3 +42,12 @@ def test_odd_rows_and_no_training_data(spark):
     for train in (docs, docs.limit(0)):
         scores = score_quality(docs, train_quality_model(train, reviews)).collect()
         assert len(scores) == 4 and all(0 <= r.bad_probability <= 1 for r in scores)
+
+
+def test_well_written_insults_are_bad_without_a_review():
+    # Votes in base 3, five on style, then insults, then the review (0 good, 1 bad, 2 none).
+    good, insulting, symbols = 2 * 3 ** 6, 3 ** 5 + 2 * 3 ** 6, 1 + 3 + 2 * 3 ** 6
+    reviewed_good, reviewed_poor = 0, 1 + 3 + 3 ** 6
+    patterns = np.array([good, insulting, symbols, reviewed_good, reviewed_poor])
+    bad = estimate_accuracies(patterns, np.array([6000.0, 300, 800, 3000, 500]))
+    assert (bad > 0.5).tolist() == [False, True, True, False, True]

@@ -47,6 +47,7 @@ FALSE_ALARMS = 0.01
 #: Hashed features; the first are for style and count in full, those of words by the text's length.
 FEATURES, STYLE_FEATURES = 1 << 18, 1 << 10
 GOOD, BAD, NO_VOTE = 0, 1, 2
+BADLY_WRITTEN, INSULTING = 1, 2
 _LABELLERS = len(STYLE_LIMITS) + 2
 _PLACES = 3 ** np.arange(_LABELLERS)
 _INSULT_HASHES = np.sort(hash_words([w.encode() for w in INSULTS])[0])
@@ -104,28 +105,33 @@ def _features(words: Words, hashes: np.ndarray, style: np.ndarray) -> tuple[np.n
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Probability that a document with each vote pattern is bad.
 
-    Labellers are taken as independent given the true class, and as rarely
-    wrong about good texts; how much of the bad they find is estimated.
-    Reviewers anchor the classes: how often they are wrong is given.
+    Bad texts are of two kinds, badly written or insulting, as an insult tells
+    nothing of the style. Labellers are taken as independent given the kind,
+    and as rarely wrong about good texts; how much of each kind they find is
+    estimated. Reviewers anchor the kinds: how often they are wrong is given.
     """
     votes = patterns[:, None] // _PLACES % 3
     one_hot = np.eye(3)[votes]
-    prior = np.array([[[97.0, 0.3, 2.7]], [[8.0, 1.5, 0.5]]]) * np.ones((2, _LABELLERS, 1))
+    prior = np.tile([97.0, 0.3, 2.7], (3, _LABELLERS, 1))
+    prior[BADLY_WRITTEN, :len(STYLE_LIMITS)] = 8.0, 1.5, 0.5
+    prior[INSULTING, len(STYLE_LIMITS)] = 1.0, 8.0, 1.0
     reviewed = (counts * (votes[:, -1] != NO_VOTE)).sum() / max(counts.sum(), 1)
-    review = np.array([[reviewed * (1 - e), reviewed * e, 1 - reviewed] for e in REVIEWED_BAD]) + 1e-9
-    chances, share = prior / prior.sum(axis=2, keepdims=True), 0.1
+    review = np.array([[reviewed * (1 - REVIEWED_BAD[kind > 0]), reviewed * REVIEWED_BAD[kind > 0], 1 - reviewed]
+                       for kind in range(3)]) + 1e-9
+    chances, shares = prior / prior.sum(axis=2, keepdims=True), np.array([0.9, 0.05, 0.05])
     chances[:, -1] = review
-    bad = np.zeros(len(patterns))
+    kinds = np.zeros((3, len(patterns)))
     for _ in range(rounds):
-        log = [(one_hot * np.log(c)).sum(axis=(1, 2)) for c in chances]
-        bad = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)) * (1 - share) / share)
-        weights = np.stack([counts * (1 - bad), counts * bad])
+        log = np.stack([(one_hot * np.log(c)).sum(axis=(1, 2)) for c in chances]) + np.log(shares)[:, None]
+        kinds = np.exp(log - log.max(axis=0))
+        kinds /= kinds.sum(axis=0)
+        weights = counts * kinds
         seen = np.einsum("cp,plv->clv", weights, one_hot) + prior
         chances = seen / seen.sum(axis=2, keepdims=True)
         chances[GOOD, :, BAD] = np.minimum(chances[GOOD, :, BAD], FALSE_ALARMS)
         chances[:, -1] = review
-        share = (weights[1].sum() + 1) / (counts.sum() + 10)
-    return bad
+        shares = (weights.sum(axis=1) + 1) / (counts.sum() + 3)
+    return 1 - kinds[GOOD]
 
 
 def fit_scorer(owner: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds: int = 12,
