@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -171,4 +172,70 @@ def test_compaction_keeps_the_tables(spark, scratch_checkpoint):
     assert _rows(after) == _rows(balances.month_end_balance(merged))
     stays = _rows(assignment_jobs.merge_node_moves(spark, tables))
     assignment_jobs.compact_stay_history(spark, tables)
-    assert _rows(assignment_jobs.current_stays(spark, f"{root}/stay_history")) == stays
+    assert _rows(assignment_jobs.newest_per_customer(spark, f"{root}/stay_history")) == stays
+
+
+def test_node_moves_do_not_depend_on_their_runs(spark, scratch_checkpoint):
+    tables = os.path.join(data_root(), "odd")
+    nodes, moves = (read_table(spark, tables, t) for t in ("customer_nodes", "node_moves"))
+    part = F.pmod(F.xxhash64("moved_on", "recorded_at"), F.lit(2))
+    for run in (0, 1):  # corrections and earlier days arrive in either run
+        got = assignment_jobs.fold_node_moves(spark, nodes, moves.where(part == run), scratch_checkpoint)
+    stays = assignment_jobs.history.validated_stays(nodes)
+    assert _rows(got) == _rows(assignment_jobs.moves_ops.apply_node_moves(stays, moves))
+    rejects = assignment_jobs.newest_per_customer(spark, f"{scratch_checkpoint}/node_moves_rejects")
+    assert _rows(rejects) == _rows(assignment_jobs.moves_ops.node_moves_rejects(stays, moves))
+
+
+def _bank(folder, ledger_rows):
+    """A made-up ledger and one landed line, written as tables."""
+    pq.write_table(pa.table({
+        "customer_id": pa.array([r[0] for r in ledger_rows], pa.int64()),
+        "txn_date": pa.array([dt.date(2024, r[1], 5) for r in ledger_rows]),
+        "txn_type": [r[2] for r in ledger_rows],
+        "txn_amount": pa.array([r[3] for r in ledger_rows], pa.int64())}),
+        os.path.join(folder, "customer_transactions.parquet"))
+    pq.write_table(pa.table({
+        "source_file": ["a"], "line_no": pa.array([1], pa.int64()), "customer_id": ["1"],
+        "txn_date": ["2024-02-03"], "txn_type": ["deposit"], "txn_amount": ["7"],
+        "loaded_at": pa.array([dt.datetime(2024, 2, 4)], pa.timestamp("us", tz="UTC"))}),
+        os.path.join(folder, "ledger_landing.parquet"))
+
+
+def test_nightly_tables_follow_the_ledger_and_late_batches(spark, scratch_checkpoint):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _bank(tables, [(1, 1, "deposit", 100)])
+    root = warehouse_root(spark, tables)
+    nightly.nightly_ledger_run(spark, tables)
+    assert _rows(nightly.current_month_end(spark, root)) == [(1, "2024-01", 100), (1, "2024-02", 107)]
+    _bank(tables, [(1, 1, "deposit", 100), (2, 2, "purchase", 30)])
+    options = _rows(nightly.nightly_ledger_run(spark, tables))
+    assert _rows(nightly.current_month_end(spark, root)) == [
+        (1, "2024-01", 100), (1, "2024-02", 107), (2, "2024-02", -30)]
+    history = read_table(spark, tables, "customer_transactions")
+    merged = nightly.merged_ledger(spark, history, root)
+    assert options == _rows(nightly.allocation.allocation_comparison(merged))
+    # A batch whose name sorts before the one applied already.
+    batch = spark.createDataFrame([("b", 1, 2, dt.date(2024, 2, 9), "deposit", 50)],
+                                  nightly.read_increment(spark, root).schema)
+    batch.write.parquet(f"{root}/ledger_increment/batch=0000000000-late")
+    assert _rows(nightly.refresh_month_end(spark, history, root))[-1] == (2, "2024-02", 20)
+
+
+@pytest.mark.parametrize("step", ["append_accepted_lines", "refresh_month_end", "ledger_summaries"])
+def test_stopped_night_resumes(spark, scratch_checkpoint, monkeypatch, step):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _bank(tables, [(1, 1, "deposit", 100), (2, 2, "purchase", 30)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patched:
+        patched.setattr(nightly, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            nightly.nightly_ledger_run(spark, tables)
+    # The landing lines are loaded already and not parsed again.
+    monkeypatch.setattr(nightly, "_accept_lines", stop)
+    got = _rows(nightly.nightly_ledger_run(spark, tables))
+    merged = nightly.merged_ledger(spark, read_table(spark, tables, "customer_transactions"),
+                                   warehouse_root(spark, tables))
+    assert got == _rows(nightly.allocation.allocation_comparison(merged))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from vaultsight.operators import approximate, assignments, forecast, history, placement
 from vaultsight.operators import moves as moves_ops
 from vaultsight.plans.storage import (
+    committed_children,
+    held_inputs,
     live_versions,
-    new_base_name,
-    new_version_name,
     publish,
+    source_tag,
     warehouse_root,
     write_snapshot,
+    write_version,
 )
 from vaultsight.sources import read_table
 
@@ -182,54 +184,67 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "node_moves")
 
 
-def current_stays(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stay history table: each customer's stays from its newest committed version."""
+def newest_per_customer(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of a table of moves or stays: each customer's from its newest version."""
     paths = live_versions(spark, table)
     if not paths:
         return None
     rows = spark.read.parquet(*paths)
-    newest = rows.groupBy("customer_id").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["customer_id", "version"], "left_semi").drop("version")
-
-
-def _write_version(stays: DataFrame, table: str, name: str | None = None) -> None:
-    name = name or new_version_name()
-    stays.withColumn("version", F.lit(name)).write.parquet(f"{table}/{name}")
+    if len(paths) > 1:
+        newest = rows.groupBy("customer_id").agg(F.max("version").alias("version"))
+        rows = rows.join(newest, ["customer_id", "version"], "left_semi")
+    return rows.drop("version")
 
 
 def compact_stay_history(spark: SparkSession, tables_dir: str) -> None:
     """Rewrite the stay history table as one base version; later reads skip older ones."""
     table = f"{warehouse_root(spark, tables_dir)}/stay_history"
-    stays = current_stays(spark, table)
+    stays = newest_per_customer(spark, table)
     if stays is not None:
-        _write_version(stays, table, new_base_name())
+        write_version(stays, table, held_inputs(spark, table), base=True)
 
 
-def merge_node_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the reassignment messages into the stay history table.
-
-    The table starts as the validated stays. Each run that accepts moves
-    writes one new committed version holding the full stay lists of the
-    customers it changed, and the table reads, per customer, its newest
-    version, so untouched customers are never rewritten. Rejected moves are
-    written with their reason. Re-applying the same messages accepts none, so
-    nothing changes; a run stopped before its commit leaves the table as it was.
+def fold_node_moves(spark: SparkSession, nodes: DataFrame, moves: DataFrame, root: str) -> DataFrame:
+    """Fold new messages into the stay history table; return the table.
+
+    Every distinct message is kept. For a customer with new ones, all its
+    messages are folded again into its validated stays, so stays and rejects do
+    not depend on the order or the runs in which messages arrive. Only such
+    customers are rewritten; when the files of ``nodes`` change, all are. Known
+    messages write nothing, and a stopped run is simply run again.
     """
-    table = f"{warehouse_root(spark, tables_dir)}/stay_history"
-    if current_stays(spark, table) is None:
-        _write_version(history.validated_stays(_nodes(spark, tables_dir)), table)
-    stays = current_stays(spark, table)
-    moves = _moves(spark, tables_dir)
-    accepted = moves_ops.classify_moves(stays, moves).where("accepted")
-    if accepted.isEmpty():
-        return stays
-    root = warehouse_root(spark, tables_dir)
-    write_snapshot(moves_ops.node_moves_rejects(stays, moves), f"{root}/node_moves_rejects")
-    changed = accepted.select("customer_id").distinct()
-    updated = moves_ops.apply_node_moves(stays.join(changed, "customer_id", "left_semi"),
-                                         moves.join(changed, "customer_id", "left_semi"))
-    _write_version(updated, table)
-    return current_stays(spark, table)
+    log = f"{root}/node_moves_seen"
+
+    def messages(names: list[str]) -> DataFrame:
+        return spark.read.parquet(*(f"{log}/{n}" for n in names))
+    seen = committed_children(spark, log)
+    new = moves.select(*moves_ops.MOVE_COLUMNS).distinct()
+    if seen:
+        new = new.subtract(messages(seen))
+    if not seen or not new.isEmpty():
+        write_snapshot(new, log)
+        seen = committed_children(spark, log)
+    source = f"nodes={source_tag(nodes)}"
+    for name, fold in (("node_moves_rejects", moves_ops.node_moves_rejects),
+                       ("stay_history", moves_ops.apply_node_moves)):
+        table = f"{root}/{name}"
+        held = held_inputs(spark, table)
+        pending = [n for n in seen if n not in held]
+        if source not in held:
+            write_version(fold(history.validated_stays(nodes), messages(seen)), table,
+                          [source, *seen], base=True)
+        elif pending:
+            changed = messages(pending).select("customer_id").distinct()
+            stays = history.validated_stays(nodes.join(changed, "customer_id", "left_semi"))
+            write_version(fold(stays, messages(seen).join(changed, "customer_id", "left_semi")),
+                          table, pending)
+    return newest_per_customer(spark, f"{root}/stay_history")
+
+
+def merge_node_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the reassignment messages into the stay history; write the rejects with reasons."""
+    return fold_node_moves(spark, _nodes(spark, tables_dir), _moves(spark, tables_dir),
+                           warehouse_root(spark, tables_dir))
 
 
 def node_moves_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,16 +7,20 @@ State kept under the warehouse folder of the source dataset:
   Spark's committer has written its ``_SUCCESS`` marker, so a run stopped
   mid-write leaves nothing half-applied; the rerun recomputes the missing
   lines and appends them under a new batch id.
-* ``month_end/v=<id>/`` - patches of the month-end balance table. Each patch
-  holds only customer-months that changed and the last increment batch it
-  reflects; the current table keeps, per customer-month, the row of the newest
-  patch (merge on read).
-
-Every step is idempotent, so a failed night is resumed by running it again.
+* ``month_end/v=<id>/`` - versions of the month-end balance table. Each holds
+  only customer-months that changed and notes the increment batches it
+  reflects; the current table keeps, per customer-month, the newest row (merge
+  on read). When the files of the ledger history change, a new base is built.
+
+A finished step leaves a committed table that notes its inputs, so a failed
+night is resumed by running it again: steps whose inputs did not change are
+not repeated.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +28,16 @@ from vaultsight.functions import month_label
 from vaultsight.operators import allocation, balances, ledger
 from vaultsight.operators.balances import MONTH_END_BALANCE_SQL
 from vaultsight.plans.storage import (
+    built_once,
     committed_children,
-    latest_snapshot,
+    held_inputs,
     live_versions,
-    new_base_name,
-    new_version_name,
+    next_version_name,
     publish,
+    source_tag,
     warehouse_root,
     write_snapshot,
+    write_version,
 )
 from vaultsight.sources import landing, read_table
 
@@ -42,12 +48,18 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ledger_landing")
 
 
+def _accept_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Write the quarantine of the landing lines; return the accepted rows."""
+    checked = landing.validate_lines(landing.distinct_lines(lines))
+    write_snapshot(landing.rejected_lines(checked), f"{root}/ledger_landing_rejects")
+    return landing.accepted_lines(checked)
+
+
 def load_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and type the landing lines; write accepted rows and the quarantine."""
     root = warehouse_root(spark, tables_dir)
-    checked = landing.validate_lines(landing.distinct_lines(_landing(spark, tables_dir)))
-    write_snapshot(landing.rejected_lines(checked), f"{root}/ledger_landing_rejects")
-    return publish(spark, landing.accepted_lines(checked), f"{root}/ledger_landing_accepted")
+    return publish(spark, _accept_lines(_landing(spark, tables_dir), root),
+                   f"{root}/ledger_landing_accepted")
 
 
 def ledger_landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,22 +91,27 @@ def read_increment(spark: SparkSession, root: str, batches: list[str] | None = N
     return spark.read.parquet(*paths)
 
 
-def apply_ledger_increment(spark: SparkSession, history: DataFrame, landing_lines: DataFrame,
-                           root: str) -> DataFrame:
-    """Append the accepted landing lines not applied yet; return the merged ledger."""
-    accepted = landing.load_ledger_files(landing_lines)
+def append_accepted_lines(spark: SparkSession, accepted: DataFrame, root: str) -> None:
+    """Append the accepted lines that no committed batch holds yet, as one new batch."""
     applied = read_increment(spark, root)
     new = (accepted if applied is None
            else accepted.join(applied.select(*landing.LINE_KEY), landing.LINE_KEY, "left_anti"))
     if not new.isEmpty():
-        batch = f"batch={new_version_name()[2:]}"
+        batch = next_version_name(spark, _increment_dir(root), "batch=")
         new.write.parquet(f"{_increment_dir(root)}/{batch}")
+
+
+def apply_ledger_increment(spark: SparkSession, history: DataFrame, landing_lines: DataFrame,
+                           root: str) -> DataFrame:
+    """Append the accepted landing lines not applied yet; return the merged ledger."""
+    append_accepted_lines(spark, landing.load_ledger_files(landing_lines), root)
     return merged_ledger(spark, history, root)
 
 
-def merged_ledger(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
-    """The ledger history plus every committed increment line."""
-    inc = read_increment(spark, root)
+def merged_ledger(spark: SparkSession, history: DataFrame, root: str,
+                  batches: list[str] | None = None) -> DataFrame:
+    """The ledger history plus the increment lines of the given (default: all) batches."""
+    inc = read_increment(spark, root, batches)
     if inc is None:
         return history.select(*INCREMENT_COLUMNS)
     return history.select(*INCREMENT_COLUMNS).unionByName(inc.select(*INCREMENT_COLUMNS))
@@ -111,61 +128,48 @@ def _month_end_dir(root: str) -> str:
     return f"{root}/month_end"
 
 
-def _patches(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = live_versions(spark, _month_end_dir(root))
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
-
-
 def compact_month_end(spark: SparkSession, root: str) -> None:
-    """Rewrite the month-end table as one base version; later reads skip older patches."""
-    patches = _patches(spark, root)
-    if patches is None:
-        return
-    through = patches.agg(F.max("through")).first()[0] or ""
-    name = new_base_name()
-    (current_month_end(spark, root)
-     .withColumn("patch", F.lit(name)).withColumn("through", F.lit(through))
-     .write.parquet(f"{_month_end_dir(root)}/{name}"))
+    """Rewrite the month-end table as one base version; later reads skip older ones."""
+    current = current_month_end(spark, root)
+    if current is not None:
+        table = _month_end_dir(root)
+        write_version(current, table, held_inputs(spark, table), base=True)
 
 
 def current_month_end(spark: SparkSession, root: str) -> DataFrame | None:
-    """The month-end table: per customer-month, the row of the newest patch."""
-    patches = _patches(spark, root)
-    if patches is None:
+    """The month-end table: per customer-month, the newest row."""
+    paths = live_versions(spark, _month_end_dir(root))
+    if not paths:
         return None
-    return (patches.groupBy("customer_id", "txn_month")
-            .agg(F.max_by("closing_balance", "patch").alias("closing_balance")))
+    return (spark.read.parquet(*paths).groupBy("customer_id", "txn_month")
+            .agg(F.max_by("closing_balance", "version").alias("closing_balance")))
+
+
+def _history_name(history: DataFrame) -> str:
+    return f"history={source_tag(history)}"
 
 
 def refresh_month_end(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
     """Bring the month-end table up to date with the committed increment batches.
 
-    The first run builds the table from the merged ledger. Later runs never
-    read the ledger: the new lines' signed amounts are accumulated per customer
-    and month and added to the stored balances, and only customer-months that
-    change are written - for customers with new lines, their months from the
-    earliest new line on; for everyone else, the months added when the
-    horizon moves forward. Each patch records, in the same committed folder,
-    the last increment batch it reflects, so a rerun after a stop neither
-    skips nor repeats a batch.
+    The table is built from the merged ledger on the first run and whenever the
+    history's files have changed. Other runs never read the ledger: the new
+    lines' signed amounts are accumulated per customer and month and added to
+    the stored balances, and only customer-months that change are written - for
+    customers with new lines, their months from the earliest new line on; for
+    everyone else, the months added when the horizon moves forward. Each
+    version notes the batches it reflects, whatever order they came in.
     """
-    batches = committed_batches(spark, root)
-    through = batches[-1] if batches else ""
-    patches = _patches(spark, root)
-    patch_id = new_version_name()
-    if patches is None:
-        patch = balances.month_end_balance(merged_ledger(spark, history, root))
-    else:
-        applied = patches.agg(F.max("through")).first()[0] or ""
-        pending = [b for b in batches if b > applied]
-        current = current_month_end(spark, root)
-        if not pending:
-            return current
-        patch = _month_end_delta(current, read_increment(spark, root, pending))
-    (patch.withColumn("patch", F.lit(patch_id)).withColumn("through", F.lit(through))
-     .write.parquet(f"{_month_end_dir(root)}/{patch_id}"))
+    table = _month_end_dir(root)
+    source, batches = _history_name(history), committed_batches(spark, root)
+    held = held_inputs(spark, table)
+    pending = [b for b in batches if b not in held]
+    if source not in held:
+        ledger_rows = merged_ledger(spark, history, root, batches)
+        write_version(balances.month_end_balance(ledger_rows), table, [source, *batches], base=True)
+    elif pending:
+        changed = _month_end_delta(current_month_end(spark, root), read_increment(spark, root, pending))
+        write_version(changed, table, pending)
     return current_month_end(spark, root)
 
 
@@ -216,51 +220,46 @@ def month_end_balance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, merge, refresh, then rebuild the storage options table over the merged ledger.
 
-    Each step reads only committed state and is idempotent, so rerunning after
-    a failure resumes where the failed step left off with the same result. The
-    options are computed from the ledger's summaries (day totals and monthly
-    values), which after the first night grow only by each new batch.
+    Rerunning after a failure resumes with the step that failed: landing lines
+    are parsed again only if their files changed, and the merge reads the table
+    of accepted lines. The options are computed from the ledger's summaries
+    (day totals and monthly values), which after the first night grow only by
+    each new batch.
     """
     root = warehouse_root(spark, tables_dir)
     history = read_table(spark, tables_dir, "customer_transactions")
-    load_ledger_files(spark, tables_dir)
-    apply_ledger_increment(spark, history, _landing(spark, tables_dir), root)
+    lines = _landing(spark, tables_dir)
+    accepted = built_once(spark, f"{root}/ledger_landing_accepted", f"landing={source_tag(lines)}",
+                          lambda: _accept_lines(lines, root))
+    append_accepted_lines(spark, accepted, root)
     refresh_month_end(spark, history, root)
-    days, values = ledger_summaries(spark, history, root)
-    options = allocation.allocation_comparison(values, days)
-    return publish(spark, options, f"{root}/allocation_options_nightly")
-
+    merged = "\n".join([_history_name(history), *committed_batches(spark, root)])
 
-def _summary(spark: SparkSession, table_dir: str, build) -> DataFrame:
-    """A summary table built once; later runs read its committed version."""
-    path = latest_snapshot(spark, table_dir)
-    if path is None:
-        path = write_snapshot(build(), table_dir)
-    return spark.read.parquet(path)
+    def options() -> DataFrame:
+        days, values = ledger_summaries(spark, history, root)
+        return allocation.allocation_comparison(values, days)
+    return built_once(spark, f"{root}/allocation_options_nightly",
+                      f"ledger={hashlib.sha1(merged.encode()).hexdigest()[:16]}", options)
 
 
 def ledger_summaries(spark: SparkSession, history: DataFrame, root: str
                      ) -> tuple[DataFrame, DataFrame]:
     """Day totals and monthly values of the merged ledger, without rescanning it.
 
-    The history's summaries are built on the first night; every committed
-    increment batch gets its own summaries once, from its few lines. The
-    merged summaries re-aggregate these small parts.
+    The history's summaries are built on the first night and again when its
+    files have changed; every committed increment batch gets its own summaries
+    once, from its few lines. The merged summaries re-aggregate these small parts.
     """
-    days = [_summary(spark, f"{root}/summaries/days/history",
-                     lambda: ledger.day_totals(history))]
-    values = [_summary(spark, f"{root}/summaries/values/history",
-                       lambda: ledger.monthly_values(history))]
+    parts = {_history_name(history): history}
     for batch in committed_batches(spark, root):
-        lines = spark.read.parquet(f"{_increment_dir(root)}/{batch}")
-        days.append(_summary(spark, f"{root}/summaries/days/{batch}",
-                             lambda lines=lines: ledger.day_totals(lines)))
-        values.append(_summary(spark, f"{root}/summaries/values/{batch}",
-                               lambda lines=lines: ledger.monthly_values(lines)))
+        parts[batch] = spark.read.parquet(f"{_increment_dir(root)}/{batch}")
+    days = [built_once(spark, f"{root}/summaries/days/{name}", name,
+                       lambda rows=rows: ledger.day_totals(rows)) for name, rows in parts.items()]
+    values = [built_once(spark, f"{root}/summaries/values/{name}", name,
+                         lambda rows=rows: ledger.monthly_values(rows)) for name, rows in parts.items()]
     return ledger.merge_day_totals(days), ledger.merge_monthly_values(values)
 
 
-
 MERGE_LEDGER_INCREMENT_SQL = f"""
 SELECT customer_id, txn_date, txn_type, txn_amount FROM customer_transactions
 UNION ALL
