@@ -149,14 +149,20 @@ def packed_schema(names: list[str]) -> str:
     return "shard int, " + ", ".join(f"`{n}` binary" for n in names)
 
 
-def write_packed(packed: DataFrame, location: str, add_up: bool = False) -> HashTable:
-    """Write packed rows as a hash table; ``add_up`` sums the values of equal keys."""
+def write_packed(packed: DataFrame, location: str, add_up: bool = False, at_least: int = 0) -> HashTable:
+    """Write packed rows as a hash table; ``add_up`` sums the values of equal keys.
+
+    Then keys whose first sum is below ``at_least`` are left out.
+    """
     shards, folder, names = shard_count(packed.sparkSession), mounted_path(location), packed.columns[1:]
 
     def write(key, group: pd.DataFrame) -> pd.DataFrame:
         keys, *values = (np.frombuffer(b"".join(group[n]), np.uint64) for n in names)
         if add_up:
             keys, *values = sum_by_key(keys, *values)
+            if at_least > 1:
+                often = values[0] >= at_least
+                keys, values = keys[often], [v[often] for v in values]
         else:
             order = np.argsort(keys, kind="stable")
             keys, values = keys[order], [v[order] for v in values]

@@ -14,7 +14,7 @@ memory-mapped files in the shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +45,16 @@ _SKETCH = ("id long, size long, set_a long, set_b long, prefix array<long>, pref
            "part int, start long")
 
 
-def count_words(docs: DataFrame, text: str, location: str) -> HashTable:
-    """Occurrences of every word in all texts."""
-    shards = shard_count(docs.sparkSession)
+def _count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], location: str,
+                  at_least: int = 1) -> HashTable:
+    """How often each hash occurs in all rows; rarer ones than ``at_least`` are left out."""
+    shards = shard_count(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for _, texts in text_chunks(batch, batch.schema.names[0]):
-                held.append(hash_words(texts)[0])
+            for found in hashes(batch):
+                held.append(found)
                 if sum(map(len, held)) > 2_000_000:
                     yield packed(held)
                     held.clear()
@@ -61,11 +62,33 @@ def count_words(docs: DataFrame, text: str, location: str) -> HashTable:
             yield packed(held)
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pack_shards({"keys": words, "count": counts.astype(np.uint64)}, shards)
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pack_shards({"keys": keys, "count": counts.astype(np.uint64)}, shards)
+
+    return write_packed(rows.mapInArrow(count, packed_schema(["keys", "count"])), location,
+                        add_up=True, at_least=at_least)
 
-    return write_packed(docs.select(F.col(text).cast("string"))
-                        .mapInArrow(count, packed_schema(["keys", "count"])), location, add_up=True)
+
+def count_words(docs: DataFrame, text: str, location: str) -> HashTable:
+    """Occurrences of every word in all texts."""
+    return _count_hashes(
+        docs.select(F.col(text).cast("string").alias("text")),
+        lambda batch: (hash_words(texts)[0] for _, texts in text_chunks(batch, "text")), location)
+
+
+def _keep_shared(shared: HashTable):
+    """Take n-grams that no other row has out of the prefixes."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("prefix")
+            lists = batch.column(at)
+            tokens = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            found, = shared.look_up(tokens.view(np.uint64))
+            ends = np.cumsum(np.bincount(owner[found], minlength=len(lists)))
+            yield batch.set_column(at, "prefix", pa.ListArray.from_arrays(
+                pa.array(np.append(0, ends), pa.int32()), pa.array(tokens[found])))
+    return keep
 
 
 def _ngrams(words: np.ndarray, counts: np.ndarray, rarity: np.ndarray,
@@ -207,8 +230,11 @@ def similar_text_groups(docs: DataFrame, key: str, text: str = "text", ngram: in
     word_counts = count_words(rows, "text", f"{location}/words")
     sketches = stored(rows.mapInArrow(_sketch(sets, word_counts, ngram, percent), _SKETCH),
                       f"{location}/sketches")
+    # Most n-grams of the prefixes occur in one text only; they are left out before rows are shuffled.
+    shared = _count_hashes(sketches.select("prefix"), lambda batch: iter(
+        [batch.column(0).flatten().to_numpy().view(np.uint64)]), f"{location}/tokens", at_least=2)
     classes = stored(
-        sketches.filter("size > 0 and id is not null").groupBy("set_a", "set_b")
+        sketches.filter("size > 0 and id is not null").mapInArrow(_keep_shared(shared), _SKETCH).groupBy("set_a", "set_b")
         .agg(F.min(F.struct("id", "size", "part", "start", "prefix_key", "prefix")).alias("one"))
         .select("set_a", "set_b", "one.*"), f"{location}/classes")
 
