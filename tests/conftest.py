@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("regions", "customer_nodes", "customer_transactions", "ledger_landing", "node_moves")
+TABLES = ("regions", "customer_nodes", "customer_transactions", "ledger_landing", "node_moves",
+          "node_capacity")
 
 
 def data_root() -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultsight.operators import approximate, assignments, forecast, history, placement
+from vaultsight.operators import approximate, assignments, forecast, history, placement, planning
 from vaultsight.operators import moves as moves_ops
 from vaultsight.plans.storage import (
     committed_children,
@@ -262,3 +262,9 @@ def region_balance_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stay_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: gaps between stays, when no node held its data."""
     return history.stay_gap_days(_nodes(spark, tables_dir))
+
+
+def node_capacity_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage each node must hold at each month end against its installed capacity."""
+    return planning.node_capacity_headroom(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                           read_table(spark, tables_dir, "node_capacity"))

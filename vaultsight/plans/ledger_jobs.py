@@ -16,6 +16,7 @@ from vaultsight.operators import (
     balances,
     forecast,
     ledger,
+    planning,
     quality,
 )
 from vaultsight.plans.storage import publish, warehouse_root
@@ -194,3 +195,13 @@ def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_balance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's next month-end balance and storage need from its recent trend."""
     return forecast.customer_balance_forecast(_txns(spark, tables_dir))
+
+
+def storage_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how many customers' storage rose or fell by more than 5%, and by how much."""
+    return planning.storage_churn(_txns(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per opening month and later month, active customers and the storage they need."""
+    return planning.customer_cohort_retention(_txns(spark, tables_dir))

@@ -60,12 +60,22 @@ NODE_MOVES = StructType([
     StructField("recorded_at", TimestampType()),
 ])
 
+NODE_CAPACITY = StructType([
+    StructField("unit_id", LongType()),
+    StructField("region_id", IntegerType()),
+    StructField("node_id", IntegerType()),
+    StructField("capacity", LongType()),
+    StructField("valid_from", DateType()),
+    StructField("valid_to", DateType()),
+])
+
 SCHEMAS: dict[str, StructType] = {
     "regions": REGIONS,
     "customer_nodes": CUSTOMER_NODES,
     "customer_transactions": CUSTOMER_TRANSACTIONS,
     "ledger_landing": LEDGER_LANDING,
     "node_moves": NODE_MOVES,
+    "node_capacity": NODE_CAPACITY,
 }
 
 __all__ = ["SCHEMAS", "load_table", "read_table", "table_path"]
