@@ -117,7 +117,12 @@ def _stay_order() -> list[str]:
 
 
 def merged_stays(nodes: DataFrame) -> DataFrame:
-    """Consecutive stays on the same region and node merged into one row.
+    """Consecutive stays on the same region and node merged into one row."""
+    return numbered_merged_stays(nodes).drop("run")
+
+
+def numbered_merged_stays(nodes: DataFrame) -> DataFrame:
+    """Merged stays with ``run``, which counts each customer's upwards in time.
 
     Each row is the time a customer spent before moving to a different node.
     A run ending in an open stay stays open. Stays are ordered by start, end,
@@ -157,7 +162,7 @@ def merged_stays(nodes: DataFrame) -> DataFrame:
                  F.first("node_id").alias("node_id"),
                  F.min("start_date").alias("start_date"),
                  F.max_by("end_date", F.struct("start_date", *_stay_order())).alias("end_date"))
-            .select("customer_id", "region_id", "node_id", "start_date", "end_date"))
+            .select("customer_id", "region_id", "node_id", "start_date", "end_date", "run"))
 
 
 def avg_days_to_new_node(nodes: DataFrame) -> DataFrame:
@@ -222,7 +227,7 @@ REALLOCATION_PERCENTILES_SQL = _percentiles_sql(
     "SELECT region_id, CAST(end_date - start_date AS INTEGER) AS days FROM customer_nodes "
     "WHERE end_date < DATE '9999-01-01'")
 
-MERGED_STAYS_SQL = """
+NUMBERED_MERGED_STAYS_SQL = """
 WITH s AS (SELECT DISTINCT customer_id, region_id, node_id, start_date,
                   coalesce(end_date, DATE '9999-12-31') AS end_date
            FROM customer_nodes WHERE node_id IS NOT NULL),
@@ -235,10 +240,12 @@ g AS (SELECT *, sum(nr) OVER (PARTITION BY customer_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM f)
 SELECT customer_id, any_value(region_id) AS region_id, any_value(node_id) AS node_id,
        min(start_date) AS start_date,
-       arg_max(end_date, (start_date, end_date, node_id, region_id)) AS end_date
+       arg_max(end_date, (start_date, end_date, node_id, region_id)) AS end_date, run
 FROM g GROUP BY customer_id, run
 """
 
+MERGED_STAYS_SQL = f"SELECT * EXCLUDE (run) FROM ({NUMBERED_MERGED_STAYS_SQL})"
+
 AVG_DAYS_TO_NEW_NODE_SQL = f"""
 SELECT {round_ratio_sql("sum(end_date - start_date)", "count(*)", 2)}
        AS average_reallocation_days

@@ -1,11 +1,18 @@
-"""Capacity planning: change of storage needs, customer cohorts, and room left on the nodes."""
+"""Planning: change of storage needs, customer cohorts, room left on the nodes, and overdue moves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsight.functions import floor_at_zero, month_label
+from vaultsight.functions import OPEN_END, floor_at_zero, month_label
+from vaultsight.functions.expressions import credit_rule_amount, normalized_type_sql
+from vaultsight.operators.assignments import (
+    NEW_NODE_PERCENTILES_SQL,
+    NUMBERED_MERGED_STAYS_SQL,
+    new_node_percentiles,
+    numbered_merged_stays,
+)
 from vaultsight.operators.balances import MONTH_END_BALANCE_SQL, horizon_day, month_end_balance, one_month
 from vaultsight.operators.placement import NODE_MONTH_END_STORAGE_SQL, node_month_end_storage
 
@@ -74,6 +81,24 @@ def node_capacity_headroom(txns: DataFrame, nodes: DataFrame, units: DataFrame)
         (known("capacity") - known("required_storage")).alias("free_storage"))
 
 
+def overdue_rotations(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Customers who have been on their node longer than 95% of finished stays in the region.
+
+    The time on the node runs to the history's latest start of a stay. Customers
+    without an open stay and regions without finished stays are left out.
+    """
+    stay = F.struct("region_id", "node_id", "start_date", "end_date")
+    days = F.datediff(nodes.agg(F.max("start_date")).scalar(), F.col("start_date"))
+    limits = new_node_percentiles(nodes, regions).select("region_id", F.col("_95thPercentile").alias("limit_days"))
+    overdue = (numbered_merged_stays(nodes).groupBy("customer_id").agg(F.max_by(stay, "run").alias("stay"))
+               .select("customer_id", "stay.*").where(F.col("end_date") == F.lit(OPEN_END))
+               .withColumn("days_on_node", days).join(limits, "region_id").where("days_on_node > limit_days"))
+    balance = txns.groupBy("customer_id").agg(F.sum(credit_rule_amount()).alias("balance"))
+    return overdue.join(balance, "customer_id", "left").select(
+        "customer_id", "region_id", "node_id", "start_date", "days_on_node", "limit_days",
+        F.coalesce("balance", F.lit(0).cast("long")).alias("balance"))
+
+
 STORAGE_CHURN_SQL = f"""
 WITH s AS (
   SELECT customer_id, txn_month, greatest(closing_balance, 0) AS need FROM ({MONTH_END_BALANCE_SQL})),
@@ -125,3 +150,20 @@ x AS (
   FROM ({NODE_MONTH_END_STORAGE_SQL}) FULL JOIN u USING (region_id, node_id, txn_month))
 SELECT *, capacity - required_storage AS free_storage FROM x
 """
+
+OVERDUE_ROTATIONS_SQL = f"""
+WITH m AS ({NUMBERED_MERGED_STAYS_SQL}),
+c AS (
+  SELECT *, CAST((SELECT max(start_date) FROM customer_nodes) - start_date AS INTEGER) AS days_on_node
+  FROM m WHERE run = (SELECT max(run) FROM m x WHERE x.customer_id = m.customer_id)
+   AND end_date = DATE '9999-12-31'),
+b AS (
+  SELECT customer_id, sum(CASE WHEN {normalized_type_sql()} IN ('purchase', 'withdrawal')
+                               THEN -txn_amount ELSE txn_amount END) AS balance
+  FROM customer_transactions GROUP BY customer_id)
+SELECT c.customer_id, c.region_id, node_id, start_date, days_on_node, p._95thPercentile AS limit_days,
+       CAST(coalesce(balance, 0) AS BIGINT) AS balance
+FROM c JOIN ({NEW_NODE_PERCENTILES_SQL}) p ON p.region_id = c.region_id
+LEFT JOIN b ON b.customer_id = c.customer_id
+WHERE days_on_node > p._95thPercentile
+"""

@@ -268,3 +268,9 @@ def node_capacity_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage each node must hold at each month end against its installed capacity."""
     return planning.node_capacity_headroom(_txns(spark, tables_dir), _nodes(spark, tables_dir),
                                            read_table(spark, tables_dir, "node_capacity"))
+
+
+def overdue_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who have stayed on one node unusually long for their region."""
+    return planning.overdue_rotations(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                      _regions(spark, tables_dir))

@@ -92,6 +92,7 @@ REPORT_SQL: dict[str, str] = {
     "landing_balance_stream": streams.LANDING_BALANCE_STREAM_SQL,
     "region_balance_mix": placement.REGION_BALANCE_MIX_SQL,
     "stay_gap_days": history.STAY_GAP_DAYS_SQL,
+    "overdue_rotations": planning.OVERDUE_ROTATIONS_SQL,
     "storage_churn": planning.STORAGE_CHURN_SQL,
     "customer_cohort_retention": planning.CUSTOMER_COHORT_RETENTION_SQL,
     "node_capacity_headroom": planning.NODE_CAPACITY_HEADROOM_SQL,
