@@ -28,6 +28,17 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert sorted(got) == list(range(0, 3000, 50)) and hits >= 0.95 * 600
 
 
+def test_recall_of_many_weakly_clustered_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = 0.3 * rng.normal(size=(12, 64))[rng.integers(0, 12, 20_000)] + rng.normal(size=(20_000, 64))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>").repartition(4)
+    got = {}
+    for r in nearest_vectors(rows, rows.filter("vec_id % 100 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    true = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:11].tolist()) for q in range(0, 20_000, 100)}
+    assert sum(len(got[q] & true[q]) for q in true) >= 0.93 * 10 * len(true)
+
+
 def test_few_vectors(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_vectors(rows, rows).sort("query_id").collect()] == [

@@ -1,7 +1,11 @@
 """Approximate nearest neighbours by Euclidean distance.
 
 Vectors are divided into lists around centres, and a query searches the lists
-whose centres are nearest. Inside a list vectors are rotated at random and
+whose centres are nearest. How many lists that takes depends on how clustered
+the vectors are, so it is measured: some queries are compared with all vectors,
+and enough lists are searched to hold nearly all of their true neighbours.
+
+Inside a list vectors are rotated at random and
 compared a few columns at a time: the partial distance predicts the whole one,
 and a test abandons candidates that are very unlikely to be near enough. The
 survivors' distances are computed in full from the original vectors.
@@ -27,6 +31,9 @@ from vaultsight.sources import table_path
 SAMPLE_PER_LIST = 64
 MOST_LISTS = 4096
 
+#: Queries that are compared with all vectors, and the share of their neighbours that searched lists must hold.
+CHECKED_QUERIES, RECALL = 200, 0.95
+
 #: Vectors of a list, and queries, that one task compares at once.
 BLOCK = 4096
 
@@ -78,6 +85,41 @@ def _assign(centres: np.ndarray, n: int):
     return assign
 
 
+def _lists_to_search(placed: DataFrame, aims: DataFrame, centres: np.ndarray, n: int, least: int) -> int:
+    """How many of the nearest lists hold the share ``RECALL`` of the true neighbours of some queries."""
+    if least >= len(centres):
+        return len(centres)
+    checked = aims.orderBy(F.xxhash64("id"), "id").limit(CHECKED_QUERIES).collect()
+    if not checked:
+        return least
+    own, queries = np.array([r.id for r in checked]), np.array([r.v for r in checked])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(own), n), np.inf)
+        lists = np.full((len(own), n), -1, np.int32)
+        for batch in batches:
+            if len(batch):
+                vectors = np.stack(batch.column(1).to_numpy(zero_copy_only=False))
+                distance = (queries ** 2).sum(1)[:, None] + (vectors ** 2).sum(1) - 2 * queries @ vectors.T
+                distance[own[:, None] == batch.column(0).to_numpy()] = np.inf
+                distance = np.hstack([best, distance])
+                nearest = np.argpartition(distance, n - 1, axis=1)[:, :n]
+                best = np.take_along_axis(distance, nearest, 1)
+                of_batch = np.broadcast_to(batch.column(2).to_numpy(), (len(own), len(batch)))
+                lists = np.take_along_axis(np.hstack([lists, of_batch]), nearest, 1)
+        found = np.isfinite(best)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.nonzero(found)[0]), pa.array(best[found]), pa.array(lists[found])],
+            names=["query", "score", "list"])
+
+    nearest = Window.partitionBy("query").orderBy("score", "list")
+    true = (placed.mapInArrow(compare, "query long, score double, list int")
+            .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= n).collect())
+    places = np.argsort(_nearest_centres(queries, centres, len(centres)), axis=1)
+    needed = np.sort([places[r.query, r.list] + 1 for r in true])
+    return max(least, int(needed[int(np.ceil(RECALL * len(needed))) - 1])) if len(needed) else least
+
+
 def scan_block(vectors: np.ndarray, keys: np.ndarray, queries: np.ndarray, n: int,
                rotation: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Positions and exact distances of the n nearest vectors to each query, ties to smaller keys."""
@@ -106,7 +148,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, key: str = "vec_id", ve
     """The n nearest vectors found for each query, without the query's own key.
 
     Returns query_id, rank (from 1), the key and score (the distance). Rows and
-    queries without a usable vector (see ``usable_vectors``) take no part.
+    queries without a usable vector (see ``usable_vectors``) take no part. A
+    query searches ``probes`` lists, or more if its neighbours lie in more.
     """
     spark = rows.sparkSession
     location = new_job_folder(spark, "nearest-vectors")
@@ -129,6 +172,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, key: str = "vec_id", ve
     aims = asked.groupBy("v").agg(F.min("id").alias("id")).select("id", "v")
     schema = "id long, v array<double>, list int"
     placed = stored(copies.mapInArrow(_assign(centres, 1), schema), f"{location}/placed")
+    probes = _lists_to_search(placed, aims, centres, n, probes)
     probing = stored(aims.mapInArrow(_assign(centres, probes), schema), f"{location}/probing")
     parts = (placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
              .join(probing.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks")), "list"))
