@@ -62,10 +62,11 @@ def _without_passages(rows, min_words):
     runs, split = {}, {}
     for doc, text in sorted(rows):
         split[doc] = s = [x for x in re.split(r"(?<=[.!?] )|(?<=\n)", text or "") if x] or [""]
-        for i in range(len(s)):
-            j = next((j for j in range(i + 2, len(s) + 1)
-                      if sum(len(x.split()) for x in s[i:j]) >= min_words), None)
-            if j and s[i].split():
+        enough = lambda i, j: sum(len(x.split()) for x in s[i:j]) >= min_words
+        ahead = {(i, next((j for j in range(i + 1, len(s) + 1) if enough(i, j)), None)) for i in range(len(s)) if s[i].split()}
+        back = {(next((i for i in range(j - 1, -1, -1) if enough(i, j)), None), j) for j in range(1, len(s) + 1) if s[j - 1].split()}
+        for i, j in ahead | back:
+            if i is not None and j is not None:
                 runs.setdefault(tuple(tuple(x.lower().split()) for x in s[i:j]), []).append((doc, i, j))
     gone = {(doc, k) for copies in runs.values() for doc, i, j in sorted(copies)[1:] for k in range(i, j)}
     return [(doc, len(s), "".join(x for k, x in enumerate(s) if (doc, k) not in gone))
@@ -80,6 +81,15 @@ def test_passages_equal_direct_computation(spark):
     assert sorted(map(tuple, got.collect())) == _without_passages(rows, 10)
 
 
+def test_whole_passages_and_single_sentences_go(spark):
+    sentence = lambda name, n: " ".join(f"{name}{k}" for k in range(n)) + ". "
+    passage = sentence("a", 30) + sentence("b", 12) + sentence("c", 10)
+    rows = [(1, "One. " + passage + "Two."), (2, "Three. " + passage + sentence("d", 40)), (3, sentence("e", 200)), (4, sentence("e", 200))]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.select("row.doc_id", "text").collect()} == {
+        1: rows[0][1], 2: "Three. " + sentence("d", 40), 3: rows[2][1], 4: ""}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_lines(docs, update_line_index(docs)).count() == 0

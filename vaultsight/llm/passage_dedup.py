@@ -1,7 +1,9 @@
-"""Remove passages that were seen before, found as runs of several consecutive sentences.
+"""Remove passages that were seen before, found as runs of consecutive sentences.
 
-From every sentence starts a run: the fewest sentences, two or more, that have
-``min_words`` words. Runs are hashed and counted over all documents. The first
+At every sentence starts a run and ends another: the fewest sentences from there
+on, or up to there, that have ``min_words`` words. One long sentence is a run of
+its own. So the runs inside a repeated passage cover it from its first sentence
+to its last. Runs are hashed and counted over all documents. The first
 document (smallest key) that holds a repeated run keeps its first copy, and
 sentences covered by any other copy are removed. Case (A-Z) and the amount of
 white space do not count.
@@ -47,12 +49,18 @@ def _runs(texts: list[bytes], min_words: int):
     ends = np.cumsum(sizes)
     codes = span_hashes(words, ends - sizes, ends)
     before = np.append(0, ends)
-    starts = np.arange(len(sentences))
-    stops = np.maximum(np.searchsorted(before, before[:-1] + min_words), starts + 2)
     text = np.repeat(np.arange(len(texts)), counts)
-    whole = (stops <= np.repeat(np.cumsum(counts), counts)) & (sizes > 0)
-    starts, stops = starts[whole], stops[whole]
-    return (sentences, counts, starts, stops, text[whole], span_hashes(codes, starts, stops),
+    text_stops = np.cumsum(counts)
+    here = np.flatnonzero(sizes > 0)
+    ahead = np.searchsorted(before, before[here] + min_words)
+    back = np.searchsorted(before, before[here + 1] - min_words, "right") - 1
+    from_here = ahead <= text_stops[text[here]]
+    to_here = back >= (text_stops - counts)[text[here]]
+    # Many runs are the shortest in both directions; each counts once.
+    to_here[to_here] = ahead[np.searchsorted(here, back[to_here])] != here[to_here] + 1
+    starts = np.concatenate([here[from_here], back[to_here]])
+    stops = np.concatenate([ahead[from_here], here[to_here] + 1])
+    return (sentences, counts, starts, stops, text[starts], span_hashes(codes, starts, stops),
             span_hashes(join_hashes(codes, np.full(len(codes), _SECOND)), starts, stops))
 
 
