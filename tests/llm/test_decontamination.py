@@ -9,17 +9,20 @@ def test_copies_and_changed_questions(spark):
     texts = {
         1: "Before it. " + ITEM + " After it.",
         2: ITEM.replace("12", "7").replace("Maria", "Ada").replace("30", "99"),
-        3: ITEM.replace("12 apples of", "13 apples of").replace("Maria travel", "Eve travel"),  # inconsistent values
+        3: ITEM.replace("12 apples of", "13 apples of").replace("Maria travel", "Eve travel"),  # first half as it was
         4: "A farmer sells nothing of that kind to anybody in this whole long sentence.",
         5: None, 6: "", 7: "12 12 12 12 12 12 12 12 12 12 12", 8: "x " * 60_000 + ITEM.upper(),
         9: ITEM.replace(" ", "\n  "),
+        10: ITEM.replace("12", "5").replace("30", "5").replace("Maria", "Ada").replace("Tom", "Ada"),
+        11: ITEM.replace("12 apples to Maria", "7 apples to Ada").replace("30", "9").replace("Tom", "Bob")
+        .replace("12 apples of", "8 apples of"),  # 12 stands for 7 and 8
     }
     docs = spark.createDataFrame([(k, t, 0, 0) for k, t in texts.items()] + [(1, texts[1], 0, 0)],
                                  "doc_id long, text string, item long, slots int").repartition(3)
     benchmark = spark.createDataFrame([(10, ITEM), (10, ITEM), (11, "too short"), (12, None), (None, "1 2 3 4 5 6 7 8 9")],
                                       "item_id long, text string")
     got = {r.doc_id: r for r in find_benchmark_items(docs, benchmark).collect()}
-    assert sorted(got) == [1, 2, 8, 9]
+    assert sorted(got) == [1, 2, 3, 8, 9, 10]
     assert (got[1].item_id, got[1].first_word, got[1].changed_slots) == (10, 2, 0)
     assert got[2].changed_slots > 0
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0

@@ -3,9 +3,9 @@
 Texts are reduced to templates: numbers, units after numbers and names (words
 with a capital inside a sentence) become typed placeholders. Windows of
 consecutive template words are hashed and joined with those of the benchmark.
-Windows at the same distance belong to one copy of an item. It counts only if
-its slots are consistent: each value of the item stands for one value in the
-document, and the other way round.
+Windows at the same distance belong to one copy of an item. It counts if a
+window has its original words, or if its slots are consistent: each value of the
+item stands for one value in the document.
 """
 
 from __future__ import annotations
@@ -30,12 +30,17 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[\x00-\x20]+", " "))
 
 
+def _plain(words: Column) -> Column:
+    """Words without case and punctuation."""
+    return F.lower(F.translate(words, _PUNCTUATION, ""))
+
+
 def _template(words: Column) -> Column:
     """Template with as many words as the text."""
     slots = F.regexp_replace(words, r"\d+(?:[.,:/]\d+)*", NUMBER)
     slots = F.regexp_replace(slots, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?![\p{{L}}\d])", UNIT)
     slots = F.regexp_replace(slots, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*", NAME)
-    return F.lower(F.translate(slots, _PUNCTUATION, ""))
+    return _plain(slots)
 
 
 def _window_hashes(template: Column, window: int) -> Column:
@@ -79,13 +84,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     pairs = F.arrays_zip(part("template", F.col("first")).alias("kind"), part("item_words", F.col("first")).alias("old"),
                          part("words", F.col("first") + F.col("shift")).alias("new"))
     slots = F.array_distinct(F.filter(pairs, lambda x: x["kind"].rlike(f"[{NUMBER}{UNIT}{NAME}]")))
-    different = lambda name: F.size(F.array_distinct(F.transform("slots", lambda x: F.translate(x[name], _PUNCTUATION, ""))))
-    both = F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(
-        F.translate(x["old"], _PUNCTUATION, ""), F.translate(x["new"], _PUNCTUATION, "")))))
+    values = F.size(F.array_distinct(F.transform("slots", lambda x: _plain(x["old"]))))
+    both = F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(_plain(x["old"]), _plain(x["new"])))))
+    same = F.transform(pairs, lambda x: F.when(_plain(x["old"]).eqNullSafe(_plain(x["new"])), "=").otherwise("x"))
     return (rows.join(broadcast_if_small(copies), "doc")
             .join(broadcast_if_small(items.select("item", F.col("words").alias("item_words"), "template")), "item")
             .withColumn("slots", slots)
-            .filter((both == different("old")) & (both == different("new")))
+            .filter((both == values) | F.array_join(same, "").contains("=" * window))
             .select(F.col("doc").alias(key), F.col("item").alias(item),
                     (F.col("first") + F.col("shift")).alias("first_word"), "n_windows",
                     F.size(F.filter("slots", lambda x: x["old"] != x["new"])).alias("changed_slots")).distinct())
