@@ -27,3 +27,13 @@ def test_copies_and_changed_questions(spark):
     assert got[2].changed_slots > 0
     assert find_benchmark_items(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_items_of_values(spark):
+    items = {1: "What is 12 * 7 + 5 - 3 ?", 2: "What is the capital of France?", 3: "3 4 5 6 7 8 9 10 11 12", 4: "?", 5: ""}
+    texts = {1: "Now: What is 12 * 7 + 5 - 3? It is 86.", 2: "he asks, What is the capital of France?", 3: "What is 8 * 9 + 1 - 2 ?",
+             4: "Say: what is the capital of Spain?", 5: "1 2 3 4 5 6 7 8 9 10 11 12 13", 6: "20 21 22 23 24 25 26 27 28 29 30 31",
+             7: "What is 8 * 9 + 1 or 2 ?", 8: "5 - 3", 9: "?", 10: "", 11: "7 + 5 - 3 apples"}
+    frame = lambda rows: spark.createDataFrame(list(rows.items()), "id long, text string")
+    found = find_benchmark_items(frame(texts), frame(items), key="id", item="id").toDF("doc", "item", "first", "n", "changed")
+    assert sorted((r.doc, r.item) for r in found.collect()) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 3)]

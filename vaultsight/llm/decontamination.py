@@ -6,11 +6,15 @@ consecutive template words are hashed and joined with those of the benchmark.
 Windows at the same distance belong to one copy of an item. It counts if a
 window has its original words, or if its slots are consistent: each value of the
 item stands for one value in the document.
+
+Windows that are mostly placeholders would match too much, so they must have
+their original words. An item with no other windows is also found with changed
+values if its whole template matches. The window of a short item is all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultsight.llm.hash_tables import broadcast_if_small, new_job_folder, stored
@@ -43,7 +47,7 @@ def _template(words: Column) -> Column:
     return _plain(slots)
 
 
-def _window_hashes(template: Column, window: int) -> Column:
+def _window_hashes(template: Column, window: Column) -> Column:
     """Hash of the words from each position on; empty if there are too few.
 
     The outer transform binds the split words once, or every window would split the text again.
@@ -54,35 +58,70 @@ def _window_hashes(template: Column, window: int) -> Column:
         F.size(words) >= window, hashes(words)))[0]
 
 
+def _item_windows(items: DataFrame, window: int) -> DataFrame:
+    """Hashes by which items are found, and whether they are of original words or a template.
+
+    ``telling`` windows have enough words of their own to match as templates.
+    """
+    literal = lambda word: ~word.isin("", NUMBER, UNIT, NUMBER + UNIT, NAME)
+    parts = F.split("template", " ")
+    size = F.least(F.size(parts), F.lit(window))
+    most_literal = Window.partitionBy("item", "words").orderBy(F.desc("literals"), "item_at")
+    telling = F.col("literals") >= LITERAL_WORDS
+    form = lambda wanted, original: F.when(wanted, F.struct(
+        F.lit(original).alias("original"), F.col("both")["original" if original else "template"].alias("hash")))
+    return (items.select("item", "words", parts.alias("parts"), size.alias("size"), F.posexplode(F.arrays_zip(
+                _window_hashes(F.col("template"), size).alias("template"),
+                _window_hashes(_plain(F.col("words")), size).alias("original"))).alias("item_at", "both"))
+            .withColumn("part", F.slice("parts", F.col("item_at") + 1, F.col("size")))
+            .filter(F.array_join("part", "") != "")
+            .withColumn("literals", F.size(F.filter("part", literal)))
+            .withColumn("place", F.row_number().over(most_literal))
+            .select("item", "item_at", "size", telling.alias("telling"), F.explode(F.array_compact(F.array(
+                form(telling | ((F.col("place") == 1) & (F.col("literals") > 0)), False),
+                form(~telling | (F.size("parts") <= window), True)))).alias("form"))
+            .select("item", "item_at", "size", "telling", "form.*"))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                          item: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Copies of benchmark items in documents.
 
     Returns the document's key, the item, first_word (position of the copy's
     first matching word in the document), n_windows (matching windows) and
-    changed_slots (slots with another value than in the item). Missing and
-    empty texts match nothing, and neither do texts or items of fewer words
-    than a window. Repeated rows of either table are reported once.
+    changed_slots (slots with another value than in the item). Texts and items
+    without words match nothing. Repeated rows of either table are reported once.
     """
-    items = (benchmark.select(F.col(item).alias("item"), _words(F.col(item_text)).alias("words")).distinct()
+    # Punctuation that stands alone at an item's end may be written otherwise in a document.
+    item_words = F.regexp_replace(_words(F.col(item_text)), r"(?: [.,:;!?\"'()\[\]{}*_`]+)+$", "")
+    items = (benchmark.select(F.col(item).alias("item"), item_words.alias("words")).distinct()
              .withColumn("template", _template(F.col("words"))))
-    literal = lambda word: ~word.isin("", NUMBER, UNIT, NUMBER + UNIT, NAME)
-    known = (items.select("item", F.split("template", " ").alias("parts"),
-                          F.posexplode(_window_hashes(F.col("template"), window)).alias("item_at", "hash"))
-             .filter(F.size(F.filter(F.slice("parts", F.col("item_at") + 1, window), literal)) >= LITERAL_WORDS)
-             .select("item", "item_at", "hash"))
+    location = new_job_folder(docs.sparkSession, "decontamination")
+    known = stored(_item_windows(items, window), f"{location}/windows")
+    forms = sorted(map(tuple, known.select("original", "size").distinct().collect())) or [(False, window)]
     rows = docs.select(F.col(key).alias("doc"), _words(F.col(text)).alias("words"))
-    hits = (rows.select("doc", _template(F.col("words")).alias("template"))
-            .select("doc", F.posexplode(_window_hashes(F.col("template"), window)).alias("at", "hash"))
-            .join(broadcast_if_small(known), "hash").select("doc", "item", "at", "item_at").distinct())
+    hashes = [_window_hashes(F.col("original" if original else "template"), F.lit(size)) for original, size in forms]
+    hits = (rows.select("doc", _template(F.col("words")).alias("template"), _plain(F.col("words")).alias("original"))
+            .select("doc", F.explode(F.array(*hashes)).alias("hashes"))
+            .select("doc", F.posexplode("hashes").alias("at", "hash"))
+            .join(broadcast_if_small(known.drop("original", "size")), "hash")
+            .select("doc", "item", "at", "item_at", "telling").distinct())
     copies = (hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.count("*").alias("n_windows")))
+              .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.count("*").alias("n_windows"),
+                   F.max("telling").alias("telling")))
 
     # Only documents with a copy are read again, to compare the slots' values.
-    copies = stored(copies, f"{new_job_folder(docs.sparkSession, 'decontamination')}/copies")
-    part = lambda column, start: F.slice(F.split(column, " "), start + 1, F.col("last") - F.col("first") + window)
-    pairs = F.arrays_zip(part("template", F.col("first")).alias("kind"), part("item_words", F.col("first")).alias("old"),
-                         part("words", F.col("first") + F.col("shift")).alias("new"))
+    copies = stored(copies, f"{location}/copies")
+    item_size = F.size(F.split("template", " "))
+    size = F.least(item_size, F.lit(window))
+    start = F.when(F.col("telling"), F.col("first")).otherwise(F.greatest(F.lit(0), -F.col("shift")))
+    length = F.when(F.col("telling"), F.col("last") - F.col("first") + size).otherwise(item_size - start)
+    part = lambda column, start: F.slice(F.split(column, " "), start + 1, length)
+    pairs = F.arrays_zip(part("template", start).alias("kind"), part("item_words", start).alias("old"),
+                         part("words", start + F.col("shift")).alias("new"))
+    whole = F.when(~F.col("telling") & (F.col("shift") >= 0), F.slice(
+        F.split(_template(F.col("words")), " "), F.greatest(F.col("shift"), F.lit(0)) + 1, item_size)
+        == F.split("template", " ")).otherwise(F.col("telling"))
     slots = F.array_distinct(F.filter(pairs, lambda x: x["kind"].rlike(f"[{NUMBER}{UNIT}{NAME}]")))
     values = F.size(F.array_distinct(F.transform("slots", lambda x: _plain(x["old"]))))
     both = F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(_plain(x["old"]), _plain(x["new"])))))
@@ -90,7 +129,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     return (rows.join(broadcast_if_small(copies), "doc")
             .join(broadcast_if_small(items.select("item", F.col("words").alias("item_words"), "template")), "item")
             .withColumn("slots", slots)
-            .filter((both == values) | F.array_join(same, "").contains("=" * window))
+            .filter(((both == values) & whole) | F.array_join(same, "").contains(F.repeat(F.lit("="), size)))
             .select(F.col("doc").alias(key), F.col("item").alias(item),
                     (F.col("first") + F.col("shift")).alias("first_word"), "n_windows",
                     F.size(F.filter("slots", lambda x: x["old"] != x["new"])).alias("changed_slots")).distinct())
