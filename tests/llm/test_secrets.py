@@ -48,3 +48,9 @@ def test_only_new_blobs_and_rules_are_scanned(spark):
     assert scan_texts(more, ledger, rules=newer).filter("doc_id = 3").first().findings == [("b", 0, 1), ("b", 1, 2)]
     assert scanned() == 3
     assert scan_texts(docs.limit(0), ledger).select(F.count("*")).first()[0] == 0
+
+
+def test_rows_without_a_key_are_scanned(spark):
+    docs = spark.createDataFrame([(None, "token=abcdefgh"), (None, "none"), (1, "none")], "doc_id long, text string")
+    found = scan_texts(docs, new_job_folder(spark, "test")).filter("size(findings) > 0").collect()
+    assert [(r.doc_id, r.findings) for r in found] == [(None, [("assign", 0, 14)])]

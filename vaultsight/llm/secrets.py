@@ -85,7 +85,11 @@ def scan_texts(rows: DataFrame, ledger: str, key: str = "doc_id", text: str = "t
     # The row with the smallest key brings the text of each unseen blob.
     chosen = (named.select("key", blob).groupBy("blob").agg(F.min("key").alias("key"))
               .join(unseen, "blob"))
-    texts = named.join(chosen.hint("shuffle_hash"), "key").filter(F.col("blob") == blob)
+    # The key is missing if no row with that content has one.
+    chosen = chosen.select(F.col("key").alias("chosen_key"), F.col("blob").alias("chosen_blob"), "kinds")
+    texts = named.withColumn("blob", blob).join(
+        chosen.hint("shuffle_hash"),
+        F.col("key").eqNullSafe(F.col("chosen_key")) & (F.col("blob") == F.col("chosen_blob")))
     scanned = texts.select("blob", F.inline(F.array(*(
         F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"),
                  F.when(F.array_contains("kinds", r.kind), F.coalesce(_spans(F.col("text"), r), F.array()))
