@@ -49,6 +49,13 @@ def test_lines_after_additions_and_deletions(spark):
     assert _lines(frame(rows), again) == _without_lines(rows)
 
 
+def test_rows_of_one_document_count_once(spark):
+    line = "a line that two documents hold"
+    docs = spark.createDataFrame([(k, line) for k in (1, 1, 1, 1, 2, 2)], "id long, text string").repartition(6)
+    index = update_line_index(docs, key="id", min_docs=3, min_chars=12)
+    assert {r[3] for r in _lines(docs, index)} == {0}
+
+
 def test_cuckoo_filter_holds_what_it_was_given():
     keys = np.random.default_rng(3).integers(0, 2**64, 5000, dtype=np.uint64)
     lines = CuckooFilter.with_room_for(4000)

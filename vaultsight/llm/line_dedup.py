@@ -172,11 +172,11 @@ def update_line_index(added: DataFrame, removed: DataFrame | None = None,
     if removed is not None:
         changes = changes.union(_held_lines(removed, key, text, min_chars)
                                 .withColumn("change", F.lit(-1)))
-    changes = stored(changes, f"{location}/holders")
+    stored(changes, f"{location}/holders")
     holders = (*(index.holders if index else ()), f"{location}/holders")
-    log = changes if len(holders) == 1 and removed is None else (
-        spark.read.schema(changes.schema).parquet(*holders)
-        .groupBy("a", "b", "id").agg(F.sum("change").alias("change")).filter("change > 0"))
+    # A document may have several rows, so holders are counted only once they are distinct.
+    log = (spark.read.schema(changes.schema).parquet(*holders)
+           .groupBy("a", "b", "id").agg(F.sum("change").alias("change")).filter("change > 0"))
     repeated = stored(log.groupBy("a", "b").agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
                       .filter(F.col("docs") >= min_docs), f"{location}/repeated")
     exact = write_table(repeated.select("a", "b", "keeper"), f"{location}/exact")
