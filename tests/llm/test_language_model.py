@@ -77,3 +77,10 @@ def test_training_on_nothing(spark):
     model = train_language_model(docs.limit(0))
     assert [tuple(r)[:3] for r in score_texts(docs, model, "id").collect()] == [(1, 3, 0)]
     assert score_texts(docs.limit(0), model, "id").count() == 0
+
+
+def test_two_words_before_count(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d b e")] * 5, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b e")], docs.schema)
+    likely, unlikely = score_texts(asked, train_language_model(docs), "doc_id").sort("doc_id").collect()
+    assert likely.score > unlikely.score + 0.1

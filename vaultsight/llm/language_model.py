@@ -36,14 +36,14 @@ from vaultsight.sources import table_path
 #: Tokens that a worker counts in memory before it hands the counts to Spark.
 TOKENS_AT_ONCE = 2_000_000
 
-#: Word pairs. Each higher order adds about one table row per distinct n-gram of the corpus.
-DEFAULT_ORDER = 2
+#: Three words in a row. Each higher order adds about one table row per distinct n-gram of the corpus.
+DEFAULT_ORDER = 3
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 # Counts of one shard on their way to its table. Contexts are run-length coded:
 # `runs` says how many of `words` follow each of them, `tails` holds the
-# contexts without their first word.
+# contexts without their first word. The words and tails of n-grams are packed by ``_pack_repeated``.
 _COUNTS = ("level int, shard int, contexts binary, tails binary, runs binary, words binary, "
            "counts binary, tokens long, types long, n1 long, n2 long, n3 long, n4 long")
 _EMPTY = {"contexts": b"", "tails": b"", "runs": b"", "words": b"", "counts": b"",
@@ -85,6 +85,21 @@ def _contexts(tokens: np.ndarray, position: np.ndarray, size: int) -> np.ndarray
     return context if context is not None else np.zeros(len(tokens), np.uint64)
 
 
+def _pack_repeated(values: np.ndarray) -> bytes:
+    """Hashes that occur again and again as their distinct values and short indexes into these."""
+    distinct, index = np.unique(values, return_inverse=True)
+    return b"".join((np.uint64(len(distinct)).tobytes(), distinct.tobytes(),
+                     index.astype(np.min_scalar_type(len(distinct))).tobytes()))
+
+
+def _unpack_repeated(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, np.uint64)
+    size = int(np.frombuffer(packed, np.uint64, 1)[0])
+    distinct = np.frombuffer(packed, np.uint64, size, 8)
+    return distinct[np.frombuffer(packed, np.min_scalar_type(size), offset=8 + 8 * size)]
+
+
 def _pack_words(level: int, words: np.ndarray, counts: np.ndarray, shards: int) -> list[dict]:
     cuts = np.searchsorted(shard_of(words, shards), np.arange(shards + 1))
     return [_EMPTY | {"level": level, "shard": k, "words": words[a:b].tobytes(),
@@ -111,8 +126,8 @@ def _pack_ngrams(level: int, contexts, tails, words, counts, shards: int) -> lis
     cuts = np.searchsorted(shard_of(heads, shards), np.arange(shards + 1))
     ends = np.append(starts, len(contexts))
     return [_EMPTY | {"level": level, "shard": k, "contexts": heads[a:b].tobytes(),
-                      "tails": tails[starts[a:b]].tobytes() if len(tails) else b"",
-                      "runs": runs[a:b].tobytes(), "words": words[ends[a]:ends[b]].tobytes(),
+                      "tails": _pack_repeated(tails[starts[a:b]]) if len(tails) else b"",
+                      "runs": runs[a:b].tobytes(), "words": _pack_repeated(words[ends[a]:ends[b]]),
                       "counts": counts[ends[a]:ends[b]].astype(np.uint32).tobytes()}
             for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
@@ -158,10 +173,11 @@ def _merge_counts(folder: str, shards: int):
             write_arrays(f"{folder}/{level}", shard, keys=words, count=counts)
             lower: list[dict] = []
         else:
-            runs, tails = joined("runs", np.uint32), joined("tails", np.uint64)
+            runs = joined("runs", np.uint32)
+            tails, words = (np.concatenate([_unpack_repeated(x) for x in group[name]]) for name in ("tails", "words"))
             contexts, tails, words, counts = _distinct_ngrams(
                 np.repeat(joined("contexts", np.uint64), runs),
-                np.repeat(tails, runs) if level > 2 else tails, joined("words", np.uint64),
+                np.repeat(tails, runs) if level > 2 else tails, words,
                 joined("counts", np.uint32).astype(np.uint64))
             keys = join_hashes(contexts, words)
             order = np.argsort(keys)
