@@ -23,6 +23,24 @@ def test_round_trip(spark):
     assert read_archives(write_archives(pages.limit(0))).count() == 0
 
 
+def test_many_repeated_pages(spark):
+    rows = [(k if k % 9 else None, f"page {k % 40} " * 20) for k in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://a' AS url").repartition(3)
+    page = lambda name: int(name.split(":")[-1]) if name else None
+    got = [(page(r.record_id), r.record_type, page(r.refers_to), r.payload_bytes, r.payload_digest)
+           for r in read_archives(write_archives(pages)).collect()]
+    first = {}
+    for key, html in rows:
+        first[html] = min(first.get(html, 999), -2**63 if key is None else key)
+    expected = []
+    for key, html in rows:
+        key = -2**63 if key is None else key
+        again = key != first[html]
+        expected.append((key, "revisit" if again else "response", first[html] if again else None, len(html),
+                         hashlib.sha256(html.encode()).hexdigest()))
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_damaged_archives_are_reported(spark, tmp_path):
     pages = spark.createDataFrame([(k, "u", f"page {k} " * 50) for k in range(20)], "page_id long, url string, html string")
     path = write_archives(pages.coalesce(1)).first().path

@@ -82,7 +82,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", uri: str = "url", pay
     first = write_table(
         rows.filter(F.octet_length("text") >= min_revisit_bytes).select("id", digest.alias("digest"))
         .groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-        .select((part(1) * 16).alias("a"), part(17).alias("b"), "first"), f"{location}/payloads")
+        .select(F.shiftleft(part(1), 4).alias("a"), part(17).alias("b"), "first"), f"{location}/payloads")
     dictionary = train_dictionary(pages, payload)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
