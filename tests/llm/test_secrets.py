@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,15 @@ def test_findings_equal_direct_search(spark):
         assert [tuple(s) for s in row.findings] == _expected(rows[row.doc_id][1])
 
 
+def test_time_grows_with_the_matches(spark):
+    word = "deadbeef" * 4
+    docs = spark.createDataFrame([(1, f"{word} " * 80_000)], "doc_id long, text string")
+    start = time.monotonic()
+    spans = scan_texts(docs, new_job_folder(spark, "test")).first().findings
+    assert [tuple(s) for s in spans] == [("hex", 33 * k, 33 * k + 32) for k in range(80_000)]
+    assert time.monotonic() - start < 60  # adding up one match after the other takes minutes
+
+
 def test_only_new_blobs_and_rules_are_scanned(spark):
     ledger = new_job_folder(spark, "test")
     docs = spark.createDataFrame([(1, "aa bb"), (2, "aa bb"), (3, "bb")], "doc_id long, text string")

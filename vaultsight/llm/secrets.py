@@ -8,6 +8,7 @@ findings back to all rows with that content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,22 +46,39 @@ _LEDGER = "blob binary, kind string, version int, spans array<struct<start:int,e
 def _spans(text: Column, rule: Rule) -> Column:
     """Start and end of each match in code points, end exclusive.
 
-    The pieces between the matches give their positions.
+    The lengths of the matches, and of the pieces between them, give their
+    positions. They are added up in slices of about the square root of their
+    number, as every step of adding up copies the positions found before.
     """
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+    lengths = lambda texts: F.transform(texts, F.length)
+    parts = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("gap"),
+                         lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("match"),
+                         lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("value"))
     span = "struct<start:int,end:int,size:int>"
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        one = F.struct(start.alias("start"), end.alias("end"), F.length(part["value"]).alias("size"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(one)).alias("spans"))
-
-    found = F.filter(F.aggregate(parts, nothing, add)["spans"], lambda s: s["size"] >= max(1, rule.shortest))
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["size"].alias("size"))
+
+    def add_up(items: Column, kind: str, end_and_new: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+        def add(found: Column, item: Column) -> Column:
+            end, new = end_and_new(found["at"], item)
+            return F.struct(end.alias("at"), F.concat(found["spans"], F.array(new)).alias("spans"))
+        return F.aggregate(items, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans")), add)
+
+    def one(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + part["gap"]
+        end = start + F.coalesce(part["match"], F.lit(0))
+        return end, F.struct(start.alias("start"), end.alias("end"), part["value"].alias("size"))
+
+    def in_slices(parts: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(parts), size),
+                           lambda at: add_up(F.slice(parts, at, size), span, one))
+
+    # The outer transform binds the parts once, or every slice would search the text again.
+    slices = F.flatten(F.transform(F.array(parts), in_slices))
+    whole = add_up(slices, f"array<{span}>", lambda at, part: (
+        at + part["at"], F.transform(part["spans"], lambda s: moved(s, at))))
+    found = F.filter(F.flatten(whole["spans"]), lambda s: s["size"] >= max(1, rule.shortest))
     return F.when(text.rlike(rule.pattern), F.transform(found, lambda s: F.struct(s["start"], s["end"])))
 
 
