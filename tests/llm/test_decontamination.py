@@ -29,6 +29,13 @@ def test_copies_and_changed_questions(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_rows_without_a_key(spark):
+    docs = spark.createDataFrame([(None, ITEM), (None, "Nothing of this kind is in here at all, not a single word."), (1, "no")],
+                                 "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(10, ITEM), (None, "1 hour"), (None, ITEM)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id or 0, r.changed_slots) for r in found.collect()) == [(None, 0, 0), (None, 10, 0)]
+
+
 def test_short_items_and_items_of_values(spark):
     items = {1: "What is 12 * 7 + 5 - 3 ?", 2: "What is the capital of France?", 3: "3 4 5 6 7 8 9 10 11 12", 4: "?", 5: ""}
     texts = {1: "Now: What is 12 * 7 + 5 - 3? It is 86.", 2: "he asks, What is the capital of France?", 3: "What is 8 * 9 + 1 - 2 ?",

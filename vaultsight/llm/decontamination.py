@@ -24,8 +24,10 @@ from vaultsight.sources import table_path
 WINDOW, LITERAL_WORDS = 8, 5
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
-UNITS = ("%", "cm", "days", "dollars", "euros", "feet", "g", "grams", "hours", "inches", "kg", "km", "l", "liters",
-         "m", "meters", "miles", "minutes", "ml", "mm", "months", "pounds", "seconds", "weeks", "years")
+UNITS = ("%", "centimeters", "cm", "day", "days", "dollar", "dollars", "euro", "euros", "feet", "foot", "g", "gram", "grams",
+         "hour", "hours", "inch", "inches", "kg", "kilograms", "kilometers", "km", "l", "liter", "liters", "m", "meter",
+         "meters", "mile", "miles", "minute", "minutes", "ml", "mm", "month", "months", "pound", "pounds", "second",
+         "seconds", "week", "weeks", "year", "years")
 _PUNCTUATION = ".,;:!?\"'()[]{}*_`"
 
 
@@ -91,22 +93,26 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     first matching word in the document), n_windows (matching windows) and
     changed_slots (slots with another value than in the item). Texts and items
     without words match nothing. Repeated rows of either table are reported once.
+    Rows without a key are told apart by their texts; their copies have no key either.
     """
     # Punctuation that stands alone at an item's end may be written otherwise in a document.
     item_words = F.regexp_replace(_words(F.col(item_text)), r"(?: [.,:;!?\"'()\[\]{}*_`]+)+$", "")
-    items = (benchmark.select(F.col(item).alias("item"), item_words.alias("words")).distinct()
+    # An identifier may be missing or belong to several texts.
+    items = (benchmark.select(F.struct(F.col(item).alias("id"), F.xxhash64(item_words)).alias("item"),
+                              item_words.alias("words")).distinct()
              .withColumn("template", _template(F.col("words"))))
     location = new_job_folder(docs.sparkSession, "decontamination")
     known = stored(_item_windows(items, window), f"{location}/windows")
     forms = sorted(map(tuple, known.select("original", "size").distinct().collect())) or [(False, window)]
-    rows = docs.select(F.col(key).alias("doc"), _words(F.col(text)).alias("words"))
+    rows = (docs.select(F.col(key).alias("doc"), _words(F.col(text)).alias("words"))
+            .withColumn("body", F.when(F.col("doc").isNull(), F.xxhash64("words"))))
     hashes = [_window_hashes(F.col("original" if original else "template"), F.lit(size)) for original, size in forms]
-    hits = (rows.select("doc", _template(F.col("words")).alias("template"), _plain(F.col("words")).alias("original"))
-            .select("doc", F.explode(F.array(*hashes)).alias("hashes"))
-            .select("doc", F.posexplode("hashes").alias("at", "hash"))
+    hits = (rows.select("doc", "body", _template(F.col("words")).alias("template"), _plain(F.col("words")).alias("original"))
+            .select("doc", "body", F.explode(F.array(*hashes)).alias("hashes"))
+            .select("doc", "body", F.posexplode("hashes").alias("at", "hash"))
             .join(broadcast_if_small(known.drop("original", "size")), "hash")
-            .select("doc", "item", "at", "item_at", "telling").distinct())
-    copies = (hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+            .select("doc", "body", "item", "at", "item_at", "telling").distinct())
+    copies = (hits.groupBy("doc", "body", "item", (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.count("*").alias("n_windows"),
                    F.max("telling").alias("telling")))
 
@@ -126,11 +132,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     values = F.size(F.array_distinct(F.transform("slots", lambda x: _plain(x["old"]))))
     both = F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(_plain(x["old"]), _plain(x["new"])))))
     same = F.transform(pairs, lambda x: F.when(_plain(x["old"]).eqNullSafe(_plain(x["new"])), "=").otherwise("x"))
-    return (rows.join(broadcast_if_small(copies), "doc")
-            .join(broadcast_if_small(items.select("item", F.col("words").alias("item_words"), "template")), "item")
+    same_row = F.col("doc").eqNullSafe(F.col("of")) & F.col("body").eqNullSafe(F.col("of_body"))
+    return (rows.join(broadcast_if_small(copies.withColumnsRenamed({"doc": "of", "body": "of_body"})), same_row)
+            .join(items.select("item", F.col("words").alias("item_words"), "template"), "item")
             .withColumn("slots", slots)
             .filter(((both == values) & whole) | F.array_join(same, "").contains(F.repeat(F.lit("="), size)))
-            .select(F.col("doc").alias(key), F.col("item").alias(item),
+            .select(F.col("doc").alias(key), F.col("item.id").alias(item),
                     (F.col("first") + F.col("shift")).alias("first_word"), "n_windows",
                     F.size(F.filter("slots", lambda x: x["old"] != x["new"])).alias("changed_slots")).distinct())
 
