@@ -39,11 +39,31 @@ def test_texts_match_the_words_taken(spark):
     for r in taken:
         assert 0 <= r.taken <= 3 * r["size"]
         by_source[r.source, r.target] += r.taken
-    assert all(abs(n - target) <= 12 for (_, target), n in by_source.items())
+    assert all(abs(n - target) <= 2 for (_, target), n in by_source.items())
     words = Counter(w for r in mixed_texts(docs, plan).collect() for w in r.text.split())
     assert all(words[f"d{r.id}"] == r.taken for r in taken if 0 <= r.id < 100)
 
 
+def test_small_sources_and_rows_without_a_key(spark):
+    rows = [(None, f"{s}{k} " * 10, s) for s in ("a", "b", "c") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = words_taken(spark, plan_mix(docs)).collect()
+    assert len(taken) == 18
+    by_source = Counter()
+    for r in taken:
+        by_source[r.source, r.target] += r.taken
+    assert sorted(t for _, t in by_source) == [22.5, 45.0, 112.5]
+    assert all(abs(n - target) <= 1 for (_, target), n in by_source.items())
+
+
+def test_draws_are_random_at_every_size():
+    for scale in (1, 10**10):
+        slots = np.array([600, 300, 100]) * scale
+        parts = np.array([shard_slots(slots, 50, k, 3)[1] for k in range(50)])
+        assert (parts.sum(axis=0) == slots).all() and len(set(parts[:, 0].tolist())) > 5
+        assert (abs(parts[:, 0] / parts.sum(axis=1) - 0.6) < 0.4).all()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     plan = plan_mix(docs)

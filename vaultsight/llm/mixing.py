@@ -1,9 +1,9 @@
 """Mix the texts of several sources to target weights.
 
 The words of each source, document after document, are cut into blocks of fixed
-length. The mix is a sequence of slots in output shards. How many slots of a
-shard each source gets is drawn from a multinomial distribution whose totals
-over all shards are fixed, so that every source meets its target. A source's
+length, which is shorter for very small sources. The mix is a sequence of slots
+in output shards. How many slots of a shard each source gets is drawn at random
+with fixed totals over all shards, so that every source meets its target. A source's
 slots take its blocks in a pseudorandom order, a new one for each repetition,
 and blocks are joined to slots by index. The same input gives the same mix.
 """
@@ -28,8 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents whose places in their source are found together.
 BUCKET_ROWS = 2_000
 
-#: numpy draws from at most so many slots; larger numbers are split in proportion.
-_MOST_DRAWN = 999_999_999
+#: A source's target is at least so many blocks, or one word is a block.
+LEAST_BLOCKS = 200
 
 
 def target_sizes(sizes: list[int], weights: list[float], most_repeats: int = 3) -> list[float]:
@@ -53,11 +53,11 @@ def target_sizes(sizes: list[int], weights: list[float], most_repeats: int = 3)
 class MixPlan:
     """Sources in order with their sizes, targets and slots, and where documents lie in them."""
 
-    sources: DataFrame       # source, number, source_size, target
-    places: DataFrame        # number, id, size, start (words before the document in its source)
+    sources: DataFrame       # source, number, source_size, target, block_words
+    places: DataFrame        # number, id, body, size, start (words before the document in its source)
     sizes: np.ndarray
     slots: np.ndarray
-    block_words: int
+    block_words: np.ndarray  # words in a block of each source
     seed: int
 
     @property
@@ -72,42 +72,55 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     """Measure all sources, set their targets and lay their documents out in order.
 
     Sources are ordered by code point, a missing source last, and take the
-    weights in turn. Size is the number of words; a missing text has none. Rows
-    with equal key, source and size count once.
+    weights in turn. Size is the number of words; a missing text has none.
+    Repeated rows (equal key, source and text) count once.
     """
     spark, location = docs.sparkSession, new_job_folder(docs.sparkSession, "mixing")
     sizes = stored(docs.select(
         F.col(source).cast("string").alias("source"),
         F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"),
+        F.xxhash64(F.col(text).cast("string")).alias("body"),
         F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).distinct(), f"{location}/sizes")
     totals = sorted(sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs"))
                     .collect(), key=lambda r: (r.source is None, r.source or ""))
     words = [r["size"] for r in totals]
     targets = target_sizes(words, [weights[k % len(weights)] for k in range(len(totals))], most_repeats)
+    lengths = np.clip(np.array(targets) // LEAST_BLOCKS, 1, block_words).astype(np.int64)
     sources = spark.createDataFrame(
-        [(r.source, k, r["size"], t) for k, (r, t) in enumerate(zip(totals, targets))],
-        "source string, number int, source_size long, target double")
+        [(r.source, k, r["size"], t, n) for k, (r, t, n) in enumerate(zip(totals, targets, lengths.tolist()))],
+        "source string, number int, source_size long, target double, block_words long")
 
     buckets = sum(r.docs for r in totals) // BUCKET_ROWS + 1
     rows = (sizes.join(sources.select(F.col("source").alias("name"), "number"),
                        F.col("source").eqNullSafe(F.col("name")))
-            .select("number", "id", "size", F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")))
+            .select("number", "id", "body", "size", F.pmod(F.xxhash64("id", "body"), F.lit(buckets)).alias("bucket")))
     in_order = lambda by, order: F.coalesce(F.sum("size").over(
         Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     buckets_before = (rows.groupBy("number", "bucket").agg(F.sum("size").alias("size"))
                       .select("number", "bucket", in_order(["number"], ["bucket"]).alias("earlier")))
     places = stored(
-        rows.withColumn("start", in_order(["number", "bucket"], ["id", "size"]))
+        rows.withColumn("start", in_order(["number", "bucket"], ["id", "body"]))
         .join(buckets_before, ["number", "bucket"])
-        .select("number", "id", "size", (F.col("start") + F.col("earlier")).alias("start")),
+        .select("number", "id", "body", "size", (F.col("start") + F.col("earlier")).alias("start")),
         f"{location}/places")
 
     size, target = np.array(words, np.int64), np.array(targets)
     rounds = np.floor_divide(target, np.maximum(size, 1)).astype(np.int64)
-    rest = np.rint((target - rounds * size) / block_words).astype(np.int64)
-    blocks = -(-size // block_words)
-    return MixPlan(sources, places, size, rounds * blocks + np.minimum(rest, blocks), block_words, seed)
+    rest = np.rint((target - rounds * size) / lengths).astype(np.int64)
+    blocks = -(-size // lengths)
+    return MixPlan(sources, places, size, rounds * blocks + np.minimum(rest, blocks), lengths, seed)
+
+
+def _draw(slots: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+    """Draw how many of ``size`` places go to each source, none getting more than its slots."""
+    drawn, rest = np.zeros_like(slots), int(slots.sum())
+    for k, n in enumerate(slots.tolist()):
+        wanted = rng.binomial(n, size / rest) if rest else 0
+        rest -= n
+        drawn[k] = min(max(int(wanted), size - rest), n, size)
+        size -= int(drawn[k])
+    return drawn
 
 
 def shard_slots(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +134,7 @@ def shard_slots(slots: np.ndarray, shards: int, shard: int, seed: int) -> tuple[
     while high - low > 1:
         middle = (low + high) // 2
         size = total * middle // shards - total * low // shards
-        if here.sum() > _MOST_DRAWN:
-            ends = np.cumsum(here)
-            left = np.diff([int(e) * size // int(ends[-1]) for e in ends], prepend=0)
-        else:
-            left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(here, size, method="marginals")
+        left = _draw(here, size, np.random.default_rng([seed, low, high]))
         if shard < middle:
             here, high = left, middle
         else:
@@ -175,16 +184,15 @@ def mix_slots(spark: SparkSession, plan: MixPlan, shard_slots_most: int = 4096)
 
 def words_taken(spark: SparkSession, plan: MixPlan) -> DataFrame:
     """How many words the mix takes of each document, repeats counted."""
-    n = plan.block_words
     times = mix_slots(spark, plan).groupBy("number", "block").agg(F.count("*").alias("times"))
-    pieces = (plan.places.filter("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.expr(f"start div {n}"),
-                                                        F.expr(f"(start + size - 1) div {n}"))))
+    n = F.col("block_words")
+    pieces = (plan.places.filter("size > 0").join(F.broadcast(plan.sources.select("number", "block_words")), "number")
+              .withColumn("block", F.explode(F.expr("sequence(start div block_words, (start + size - 1) div block_words)")))
               .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * n)
                           - F.greatest("start", F.col("block") * n)))
-    taken = (pieces.join(times, ["number", "block"]).groupBy("number", "id", "size")
+    taken = (pieces.join(times, ["number", "block"]).groupBy("number", "id", "body")
              .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
-    return (plan.places.join(taken, ["number", "id", "size"], "left").join(F.broadcast(plan.sources), "number")
+    return (plan.places.join(taken, ["number", "id", "body"], "left").join(F.broadcast(plan.sources), "number")
             .select("id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -195,13 +203,13 @@ def mixed_texts(docs: DataFrame, plan: MixPlan, key: str = "doc_id", text: str =
     Documents find their places in a memory-mapped table; their words are
     shuffled once, by block.
     """
-    spark, n = docs.sparkSession, plan.block_words
-    name = F.xxhash64("number", "id", "size")
+    spark, block_words = docs.sparkSession, plan.block_words.tolist()
+    name = F.xxhash64("number", "id", "body")
     starts = write_table(plan.places.filter("size > 0").select(name, "start"), new_job_folder(spark, "mixing"))
     rows = (docs.select(F.col(source).cast("string").alias("from"),
                         F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"),
                         F.col(text).cast("string").alias("text"))
-            .withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long")).filter("size > 0")
+            .filter(F.col("text").rlike(WORD)).withColumn("body", F.xxhash64("text"))
             .join(F.broadcast(plan.sources), F.col("from").eqNullSafe(F.col("source")))
             .select(name.alias("name"), "number", "text"))
 
@@ -212,7 +220,7 @@ def mixed_texts(docs: DataFrame, plan: MixPlan, key: str = "doc_id", text: str =
             for row, texts in text_chunks(batch, "text"):
                 pieces = []
                 for k, body in enumerate(texts, row):
-                    words, at = body.split(), int(start[k])
+                    words, at, n = body.split(), int(start[k]), block_words[numbers[k]]
                     for block in range(at // n, (at + len(words) - 1) // n + 1):
                         a, b = max(0, block * n - at), (block + 1) * n - at
                         pieces.append((numbers[k], block, at + a, b" ".join(words[a:b])))
