@@ -14,8 +14,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
 from typing import IO
 from urllib.parse import unquote, urlparse
 
@@ -96,18 +95,23 @@ def write_arrays(folder: str, shard: int, **arrays: np.ndarray) -> None:
                 np.save(out, values)
 
 
-@lru_cache(maxsize=4096)
-def mapped_array(path: str) -> np.ndarray | None:
-    """A memory-mapped array, or None if there is no such file."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
-
 @dataclass(frozen=True)
 class HashTable:
-    """A table written by ``write_arrays``, one file per shard and column."""
+    """A table written by ``write_arrays``, one file per shard and column.
+
+    Files stay mapped as long as the table object lives, which is one task's time on a worker.
+    """
 
     folder: str
     shards: int
+    _mapped: dict[str, np.ndarray | None] = field(default_factory=dict, repr=False, compare=False)
+
+    def column(self, name: str, shard: int) -> np.ndarray | None:
+        """One shard of a column as a memory-mapped array, or None if the shard is empty."""
+        path = f"{self.folder}/{name}-{shard}.npy"
+        if path not in self._mapped:
+            self._mapped[path] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+        return self._mapped[path]
 
     def look_up(self, keys: np.ndarray, *columns: str,
                 near: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -121,7 +125,7 @@ class HashTable:
         order = np.lexsort((keys, shard)) if near is not None else np.argsort(keys)
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            table = mapped_array(f"{self.folder}/keys-{k}.npy")
+            table = self.column("keys", k)
             if table is None:
                 continue
             rows = order[cuts[k]:cuts[k + 1]]
@@ -129,7 +133,7 @@ class HashTable:
             hit = table[at] == keys[rows]
             found[rows] = hit
             for out, column in zip(values, columns):
-                out[rows[hit]] = mapped_array(f"{self.folder}/{column}-{k}.npy")[at[hit]]
+                out[rows[hit]] = self.column(column, k)[at[hit]]
         return found, *values
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from vaultsight.llm.hash_tables import (
     HashTable,
-    mapped_array,
     mounted_path,
     new_job_folder,
     shard_of,
@@ -203,6 +202,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
     line. A missing or empty text is one empty line. Returns ``row`` (a struct
     of the other columns), text, n_lines (before) and n_dropped.
     """
+    filters = HashTable(index.filters, FILTER_SHARDS)
+
     def change(ids: np.ndarray, texts: list[bytes]):
         lines, places, keys = _line_keys(texts, index.min_chars)
         sizes = np.fromiter(map(len, lines), np.int64, len(lines))
@@ -211,7 +212,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
         maybe = np.zeros(len(a), bool)
         shard = shard_of(a, FILTER_SHARDS)
         for k in np.unique(shard):
-            table = mapped_array(f"{index.filters}/keys-{k}.npy")
+            table = filters.column("keys", k)
             if table is not None:
                 maybe[shard == k] = CuckooFilter(table).holds(a[shard == k])
         places, a, b = places[maybe], a[maybe], b[maybe]
