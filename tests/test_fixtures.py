@@ -110,8 +110,7 @@ def test_stream_with_no_files_yet(spark):
     arriving = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = streams.read_stream(spark, arriving, "customer_transactions")
-    streams.run_updates(streams.balance_updates(src), state)
-    out = streams.latest_per_key(spark, state, ["customer_id"], ["balance", "required_data"])
+    out = streams.run_updates(streams.balance_updates(src), state, ["customer_id"])
     assert out.count() == 0
     assert ledger.day_totals(spark.createDataFrame(
         [], "customer_id bigint, txn_date date, txn_type string, txn_amount bigint")).count() == 0

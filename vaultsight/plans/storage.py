@@ -29,7 +29,7 @@ SNAPSHOT_PREFIX = "v="
 
 # Version of the folder layout; a layout change starts from fresh tables
 # instead of misreading old ones.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 WAREHOUSE_CONF = "vaultsight.warehouse.dir"
@@ -119,20 +119,21 @@ def _inputs(spark: SparkSession, table_dir: str, version: str) -> set[str]:
     return {s.getPath().getName() for s in fs.listStatus(hpath)} if fs.exists(hpath) else set()
 
 
-def write_snapshot(df: DataFrame, table_dir: str, inputs: Iterable[str] = ()) -> str:
+def write_snapshot(df: DataFrame, table_dir: str, inputs: Iterable[str] = (),
+                   partition_by: Iterable[str] = ()) -> str:
     """Write ``df`` as a new version of the table; returns the version's path."""
     name = next_version_name(df.sparkSession, table_dir)
     _note_inputs(df.sparkSession, table_dir, name, inputs)
-    df.write.parquet(f"{table_dir}/{name}")
+    df.write.partitionBy(*partition_by).parquet(f"{table_dir}/{name}")
     return f"{table_dir}/{name}"
 
 
-def built_once(spark: SparkSession, table_dir: str, source: str, build: Callable[[], DataFrame]
-               ) -> DataFrame:
+def built_once(spark: SparkSession, table_dir: str, source: str, build: Callable[[], DataFrame],
+               partition_by: Iterable[str] = ()) -> DataFrame:
     """The table as built from ``source``; it is built only if its newest version is not."""
     path = latest_snapshot(spark, table_dir)
     if path is None or source not in _inputs(spark, table_dir, path.rsplit("/", 1)[1]):
-        path = write_snapshot(build(), table_dir, [source])
+        path = write_snapshot(build(), table_dir, [source], partition_by)
     return spark.read.parquet(path)
 
 
@@ -142,9 +143,10 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{names[-1]}" if names else None
 
 
-def publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, table_dir: str,
+            partition_by: Iterable[str] = ()) -> DataFrame:
     """Write a table as a new version and return it read back from storage."""
-    return spark.read.parquet(write_snapshot(df, table_dir))
+    return spark.read.parquet(write_snapshot(df, table_dir, partition_by=partition_by))
 
 
 BASE_SUFFIX = "-base"

@@ -2,27 +2,25 @@
 
 Each stream keeps its aggregation state in Spark's state store under a
 checkpoint folder and emits, per micro-batch, the rows whose keys changed
-(``update`` mode). A ``foreachBatch`` sink appends them, tagged with the batch
-id, to an updates table; the report is the newest update per key. A batch
-replayed after a failure writes the same values under the same id, so a
-restart never double counts. No watermark is used: sums are
+(``update`` mode). They are added to the stream's result table (see ``updates``),
+and the report is the newest row per key. No watermark is used: sums are
 order-independent, so arbitrarily late rows simply update their key.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultsight.functions import credit_rule_amount, floor_at_zero, month_label, normalized_type
 from vaultsight.functions.expressions import normalized_type_sql
-from vaultsight.plans.storage import path_exists, warehouse_root
+from vaultsight.plans.storage import path_exists, warehouse_root, write_snapshot
 from vaultsight.sources import landing
 from vaultsight.sources.tables import SCHEMAS, table_path
-
-BATCH_COL = "_batch"
+from vaultsight.streaming.updates import add_batch, compact, newest_rows
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
@@ -47,38 +45,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def run_updates(updates: DataFrame, state_dir: str) -> None:
-    """Run an update-mode aggregation until the source is drained, appending its
-    changed rows to ``state_dir/updates`` with the batch id."""
-    out = f"{state_dir}/updates"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("append").parquet(out)
-
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    _ensure_table(updates, out)
-
-
-def _ensure_table(stream: DataFrame, out: str) -> None:
-    """Create an empty updates table when no micro-batch has run yet."""
-    spark = stream.sparkSession
-    if not path_exists(spark, out):
-        schema = stream.schema.add(BATCH_COL, "long")
-        spark.createDataFrame([], schema).write.parquet(out)
+def drain(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None],
+          mode: str = "append") -> None:
+    """Pass every micro-batch to ``handle`` until all that has arrived is processed."""
+    (stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state_dir}/checkpoint")
+     .foreachBatch(handle).trigger(availableNow=True).start().awaitTermination())
 
 
-def latest_per_key(spark: SparkSession, state_dir: str, keys: list[str],
-                   values: list[str]) -> DataFrame:
-    """The newest emitted row of every key."""
-    updates = spark.read.parquet(f"{state_dir}/updates")
-    newest = (updates.groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def run_updates(updates: DataFrame, state_dir: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode aggregation until its source is drained; return the newest row of every key."""
+    spark, table = updates.sparkSession, f"{state_dir}/updates"
+    drain(updates, state_dir, lambda batch, batch_id: add_batch(batch, table, batch_id), "update")
+    compact(spark, table, keys, updates.schema)
+    return newest_rows(spark, table, keys, updates.schema)
 
 
 def balance_updates(txns: DataFrame) -> DataFrame:
@@ -124,37 +103,23 @@ def earliest_line_updates(lines: DataFrame) -> DataFrame:
             .select(*landing.LINE_KEY, *[F.col(f"line.{f}").alias(f) for f in fields]))
 
 
-def run_landing_lines(lines: DataFrame, state_dir: str) -> None:
-    """Keep the earliest copy of every landing line; quarantine the rejected ones.
+def run_landing_lines(lines: DataFrame, state_dir: str) -> DataFrame:
+    """Keep the earliest copy of every landing line, validated; quarantine the rejected ones.
 
-    Each micro-batch appends the lines whose kept copy changed to
-    ``state_dir/updates`` and the rejected ones among them to
-    ``state_dir/rejects``, both tagged with the batch id.
+    The quarantine is written anew after each run, as an earlier copy that
+    arrives late can make a rejected line valid.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = landing.validate_lines(batch).withColumn(BATCH_COL, F.lit(batch_id))
-        tagged.write.mode("append").parquet(f"{state_dir}/updates")
-        (tagged.where(F.col("reason").isNotNull())
-         .select(*landing.LINE_KEY, *landing.TEXT_FIELDS, "reason", BATCH_COL)
-         .write.mode("append").parquet(f"{state_dir}/rejects"))
-
-    kept = earliest_line_updates(lines)
-    query = (kept.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    _ensure_table(landing.validate_lines(kept), f"{state_dir}/updates")
-
-
-def landing_balances(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Balance change per customer over the kept copies of the accepted lines."""
-    kept = latest_per_key(spark, state_dir, landing.LINE_KEY,
-                          ["reason", "t_customer_id", "t_txn_type", "t_txn_amount"])
+    kept = run_updates(earliest_line_updates(lines), state_dir, landing.LINE_KEY)
+    checked = landing.validate_lines(kept)
+    write_snapshot(landing.rejected_lines(checked), f"{state_dir}/rejects")
+    return checked
+
+
+def landing_balances(checked: DataFrame) -> DataFrame:
+    """Balance change per customer over the accepted ones of the validated lines."""
     amount = F.col("t_txn_amount")
     signed = F.when(F.col("t_txn_type").isin("purchase", "withdrawal"), -amount).otherwise(amount)
-    return (kept.where(F.col("reason").isNull())
+    return (checked.where(F.col("reason").isNull())
             .groupBy(F.col("t_customer_id").alias("customer_id"))
             .agg(F.sum(signed).alias("balance_change"))
             .withColumn("required_data", floor_at_zero("balance_change")))
@@ -164,48 +129,39 @@ def _state(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{warehouse_root(spark, tables_dir)}/streams/{name}"
 
 
+def _arriving(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, table_path(tables_dir, name), name)
+
+
 def allocation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real-time balance and storage per customer, from the ledger read as a stream."""
-    state = _state(spark, tables_dir, "allocation")
-    src = read_stream(spark, table_path(tables_dir, "customer_transactions"),
-                      "customer_transactions")
-    run_updates(balance_updates(src), state)
-    return latest_per_key(spark, state, ["customer_id"], ["balance", "required_data"])
+    return run_updates(balance_updates(_arriving(spark, tables_dir, "customer_transactions")),
+                       _state(spark, tables_dir, "allocation"), ["customer_id"])
 
 
 def stream_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and amount per transaction type over the ledger stream."""
-    state = _state(spark, tables_dir, "type_totals")
-    src = read_stream(spark, table_path(tables_dir, "customer_transactions"),
-                      "customer_transactions")
-    run_updates(type_total_updates(src), state)
-    return latest_per_key(spark, state, ["txn_type"], ["txn_count", "total_amount"])
+    return run_updates(type_total_updates(_arriving(spark, tables_dir, "customer_transactions")),
+                       _state(spark, tables_dir, "type_totals"), ["txn_type"])
 
 
 def stream_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and booking month: rows and net flow, late rows folded in."""
-    state = _state(spark, tables_dir, "monthly_net_flow")
-    src = read_stream(spark, table_path(tables_dir, "customer_transactions"),
-                      "customer_transactions")
-    run_updates(monthly_flow_updates(src), state)
-    return latest_per_key(spark, state, ["customer_id", "txn_month"], ["txn_count", "net_flow"])
+    return run_updates(monthly_flow_updates(_arriving(spark, tables_dir, "customer_transactions")),
+                       _state(spark, tables_dir, "monthly_net_flow"), ["customer_id", "txn_month"])
 
 
 def current_node_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current node of each customer from the reassignment message stream."""
-    state = _state(spark, tables_dir, "current_node")
-    src = read_stream(spark, table_path(tables_dir, "node_moves"), "node_moves")
-    run_updates(current_node_updates(src), state)
-    return latest_per_key(spark, state, ["customer_id"],
-                          ["region_id", "node_id", "moved_on", "recorded_at"])
+    return run_updates(current_node_updates(_arriving(spark, tables_dir, "node_moves")),
+                       _state(spark, tables_dir, "current_node"), ["customer_id"])
 
 
 def landing_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance change per customer from landing files as they arrive; bad lines quarantined."""
-    state = _state(spark, tables_dir, "landing_balance")
-    run_landing_lines(read_stream(spark, table_path(tables_dir, "ledger_landing"),
-                                  "ledger_landing"), state)
-    return landing_balances(spark, state)
+    return landing_balances(run_landing_lines(_arriving(spark, tables_dir, "ledger_landing"),
+                                              _state(spark, tables_dir, "landing_balance")))
+
 
 _CREDIT_SQL = (f"CASE WHEN {normalized_type_sql()} IN ('purchase', 'withdrawal') "
                "THEN -txn_amount ELSE txn_amount END")
