@@ -146,6 +146,31 @@ def as_monthly_values(ledger_or_values: DataFrame) -> DataFrame:
     return monthly_values(ledger_or_values)
 
 
+def summaries(txns: DataFrame) -> DataFrame:
+    """Day totals and monthly values of the ledger from a single pass over it.
+
+    ``summary_days`` and ``summary_values`` pick them from the result, which is
+    best written once, in partitions of ``daily``.
+    """
+    rows = txns.where(F.col("txn_date").isNotNull()).select(
+        "customer_id", "txn_date", month_label("txn_date").alias("txn_month"),
+        debit_rule_amount().alias("signed"), credit_rule_amount().alias("credit"))
+    keys = ["customer_id", "txn_date", "txn_month", "signed"]
+    return rows.groupingSets([["customer_id", "txn_date"], ["customer_id", "txn_month", "signed"]], *keys).agg(
+        F.grouping("txn_month").cast("int").alias("daily"), F.count(F.lit(1)).alias(COPIES),
+        F.sum("credit").alias(DAY_FLOW))
+
+
+def summary_days(summary: DataFrame) -> DataFrame:
+    """The day totals among the ledger's summaries."""
+    return summary.where("daily = 1").select("customer_id", "txn_date", F.col(COPIES).alias("n_rows"), DAY_FLOW)
+
+
+def summary_values(summary: DataFrame) -> DataFrame:
+    """The monthly values among the ledger's summaries."""
+    return summary.where("daily = 0").select("customer_id", "txn_month", "signed", COPIES)
+
+
 def monthly_net_flow(txns: DataFrame) -> DataFrame:
     """Per customer-month, the net flow with equal signed amounts once, and in full.
 

@@ -101,6 +101,14 @@ def append_accepted_lines(spark: SparkSession, accepted: DataFrame, root: str) -
         new.write.parquet(f"{_increment_dir(root)}/{batch}")
 
 
+def take_up_landing_lines(spark: SparkSession, tables_dir: str) -> None:
+    """Validate the landing lines if their files have changed, and append the accepted ones once."""
+    root, lines = warehouse_root(spark, tables_dir), _landing(spark, tables_dir)
+    accepted = built_once(spark, f"{root}/ledger_landing_accepted", f"landing={source_tag(lines)}",
+                          lambda: _accept_lines(lines, root))
+    append_accepted_lines(spark, accepted, root)
+
+
 def apply_ledger_increment(spark: SparkSession, history: DataFrame, landing_lines: DataFrame,
                            root: str) -> DataFrame:
     """Append the accepted landing lines not applied yet; return the merged ledger."""
@@ -228,10 +236,7 @@ def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = warehouse_root(spark, tables_dir)
     history = read_table(spark, tables_dir, "customer_transactions")
-    lines = _landing(spark, tables_dir)
-    accepted = built_once(spark, f"{root}/ledger_landing_accepted", f"landing={source_tag(lines)}",
-                          lambda: _accept_lines(lines, root))
-    append_accepted_lines(spark, accepted, root)
+    take_up_landing_lines(spark, tables_dir)
     refresh_month_end(spark, history, root)
     merged = "\n".join([_history_name(history), *committed_batches(spark, root)])
 
@@ -253,11 +258,10 @@ def ledger_summaries(spark: SparkSession, history: DataFrame, root: str
     parts = {_history_name(history): history}
     for batch in committed_batches(spark, root):
         parts[batch] = spark.read.parquet(f"{_increment_dir(root)}/{batch}")
-    days = [built_once(spark, f"{root}/summaries/days/{name}", name,
-                       lambda rows=rows: ledger.day_totals(rows)) for name, rows in parts.items()]
-    values = [built_once(spark, f"{root}/summaries/values/{name}", name,
-                         lambda rows=rows: ledger.monthly_values(rows)) for name, rows in parts.items()]
-    return ledger.merge_day_totals(days), ledger.merge_monthly_values(values)
+    summaries = [built_once(spark, f"{root}/summaries/{name}", name, lambda rows=rows: ledger.summaries(rows), ["daily"])
+                 for name, rows in parts.items()]
+    return (ledger.merge_day_totals([ledger.summary_days(s) for s in summaries]),
+            ledger.merge_monthly_values([ledger.summary_values(s) for s in summaries]))
 
 
 MERGE_LEDGER_INCREMENT_SQL = f"""
