@@ -12,12 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultsight.operators import balances, placement
-from vaultsight.plans import assignment_jobs, nightly
-from vaultsight.plans.storage import committed_children, warehouse_root
+from vaultsight.plans import assignment_jobs, month_close, nightly
+from vaultsight.plans.storage import committed_children, latest_snapshot, warehouse_root
 from vaultsight.sources import landing, read_table
-from vaultsight.streaming import streams
+from vaultsight.sources.tables import SCHEMAS
+from vaultsight.streaming import streams, updates
+from vaultsight.streaming.outages import STORAGE_OUTAGE_STREAM_SQL, follow_outages
+from vaultsight.streaming.placement import TRANSACTION_PLACEMENT_STREAM_SQL, place_arriving_lines
 
-from .conftest import data_root
+from .conftest import assert_same_rows, data_root, duck_for
 
 
 def _split_files(source: str, folder: str, parts: int, order_col: str | None = None) -> list[str]:
@@ -51,12 +54,11 @@ def test_allocation_stream_survives_restart(spark):
     for path in files[:2]:
         os.link(path, os.path.join(arriving, os.path.basename(path)))
     src = streams.read_stream(spark, arriving, "customer_transactions", files_per_batch=1)
-    streams.run_updates(streams.balance_updates(src), state)
+    streams.run_updates(streams.balance_updates(src), state, ["customer_id"])
     for path in files[2:]:
         os.link(path, os.path.join(arriving, os.path.basename(path)))
     src = streams.read_stream(spark, arriving, "customer_transactions", files_per_batch=1)
-    streams.run_updates(streams.balance_updates(src), state)
-    got = streams.latest_per_key(spark, state, ["customer_id"], ["balance", "required_data"])
+    got = streams.run_updates(streams.balance_updates(src), state, ["customer_id"])
     txns = read_table(spark, tables, "customer_transactions")
     want = placement.customer_balance_profile(txns, read_table(spark, tables, "customer_nodes"))
     assert _rows(got) == _rows(want.select("customer_id", "balance", "required_data"))
@@ -69,8 +71,7 @@ def test_landing_stream_counts_each_line_once(spark):
     # Later deliveries arrive first, in several micro-batches.
     _split_files(os.path.join(tables, "ledger_landing.parquet"), arriving, 5, "loaded_at")
     lines = streams.read_stream(spark, arriving, "ledger_landing", files_per_batch=2)
-    streams.run_landing_lines(lines, state)
-    got = streams.landing_balances(spark, state)
+    got = streams.landing_balances(streams.run_landing_lines(lines, state))
     accepted = landing.load_ledger_files(read_table(spark, tables, "ledger_landing"))
     amount = F.col("txn_amount")
     want = (accepted.groupBy("customer_id")
@@ -82,6 +83,37 @@ def test_landing_stream_counts_each_line_once(spark):
         read_table(spark, tables, "ledger_landing")).count()
 
 
+def test_old_batches_are_compacted(spark, monkeypatch):
+    monkeypatch.setattr(updates, "COMPACT_AFTER", 2)
+    tables = os.path.join(data_root(), "sf0.001")
+    arriving, staging, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    files = _split_files(os.path.join(tables, "customer_transactions.parquet"), staging, 5)
+    read = []
+    for path in files:
+        os.link(path, os.path.join(arriving, os.path.basename(path)))
+        src = streams.read_stream(spark, arriving, "customer_transactions", files_per_batch=1)
+        got = streams.run_updates(streams.balance_updates(src), state, ["customer_id"])
+        read.append(len({os.path.dirname(f) for f in got.inputFiles()}))
+    want = placement.customer_balance_profile(read_table(spark, tables, "customer_transactions"),
+                                              read_table(spark, tables, "customer_nodes"))
+    assert _rows(got) == _rows(want.select("customer_id", "balance", "required_data"))
+    assert max(read) == 2  # a base and the batch after it
+
+
+def test_a_late_earlier_copy_leaves_the_quarantine(spark):
+    # Made-up deliveries: the first copy of a line to arrive is damaged, an earlier one is not.
+    schema = SCHEMAS["ledger_landing"]
+    arriving, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    found = []
+    for day, amount in ((2, "NaN"), (1, "12")):
+        line = ("f", 1, dt.datetime(2024, 6, day), "7", "2024-06-01", "deposit", amount)
+        spark.createDataFrame([line], schema).coalesce(1).write.mode("append").parquet(arriving)
+        checked = streams.run_landing_lines(streams.read_stream(spark, arriving, "ledger_landing"), state)
+        found.append((_rows(streams.landing_balances(checked)),
+                      spark.read.parquet(latest_snapshot(spark, f"{state}/rejects")).count()))
+    assert found == [([], 1), ([(7, 12, 12)], 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_ledger_merge_is_idempotent(spark, scratch_checkpoint, folder):
     tables = os.path.join(data_root(), folder)
@@ -239,3 +271,63 @@ def test_stopped_night_resumes(spark, scratch_checkpoint, monkeypatch, step):
     merged = nightly.merged_ledger(spark, read_table(spark, tables, "customer_transactions"),
                                    warehouse_root(spark, tables))
     assert got == _rows(nightly.allocation.allocation_comparison(merged))
+
+
+def test_placed_lines_follow_moves_in_any_order(spark, scratch_checkpoint):
+    tables = os.path.join(data_root(), "odd")
+    nodes = read_table(spark, tables, "customer_nodes")
+    folders = {name: tempfile.mkdtemp(prefix="run-", dir="/tmp") for name in ("ledger_landing", "node_moves")}
+    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {}
+    for name, order in (("ledger_landing", "loaded_at"), ("node_moves", "recorded_at")):
+        os.makedirs(os.path.join(staging, name))
+        files[name] = _split_files(os.path.join(tables, f"{name}.parquet"), os.path.join(staging, name), 4, order)
+    for arriving in ({"ledger_landing": [0, 1, 2]}, {"node_moves": [0, 1], "ledger_landing": [3]}, {"node_moves": [2, 3]}):
+        for name, parts in arriving.items():
+            for part in parts:
+                os.link(files[name][part], os.path.join(folders[name], os.path.basename(files[name][part])))
+        lines, moves = (streams.read_stream(spark, folders[name], name, files_per_batch=2) for name in folders)
+        got = place_arriving_lines(lines, moves, nodes, f"{scratch_checkpoint}/placed")
+    con = duck_for(tables)
+    assert_same_rows(got, con, TRANSACTION_PLACEMENT_STREAM_SQL)
+
+
+def test_late_rows_correct_reported_outages(spark, monkeypatch):
+    monkeypatch.setattr(updates, "COMPACT_AFTER", 2)
+    tables = os.path.join(data_root(), "odd")
+    arriving, staging, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    for path in _split_files(os.path.join(tables, "customer_transactions.parquet"), staging, 3):
+        os.link(path, os.path.join(arriving, os.path.basename(path)))
+        got = follow_outages(streams.read_stream(spark, arriving, "customer_transactions", files_per_batch=1), state)
+    assert_same_rows(got, duck_for(tables), STORAGE_OUTAGE_STREAM_SQL)
+
+
+def test_month_close_resumes_and_takes_up_what_arrives_later(spark, scratch_checkpoint, monkeypatch):
+    source = os.path.join(data_root(), "sf0.001")
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("customer_transactions", "customer_nodes", "node_capacity"):
+        os.link(os.path.join(source, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    for name, order in (("ledger_landing", "loaded_at"), ("node_moves", "moved_on")):
+        os.makedirs(os.path.join(tables, f"{name}.parquet"))
+        os.makedirs(os.path.join(tables, "later", name))
+        parts = _split_files(os.path.join(source, f"{name}.parquet"), os.path.join(tables, "later", name), 2, order)
+        # Files come in the order of loading, moves in any order.
+        for path in reversed(parts):
+            os.link(path, os.path.join(tables, f"{name}.parquet", os.path.basename(path)))
+            if path == parts[-1]:
+                break
+    # The run stops before its last step, then goes on without repeating the others.
+    with monkeypatch.context() as broken:
+        broken.setattr(month_close.planning, "node_capacity_headroom", lambda *tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            month_close.month_close_run(spark, tables)
+    root = warehouse_root(spark, tables)
+    steps = [f"{root}/{name}" for name in ("ledger_landing_accepted", "ledger_increment", "assignment_history", "stay_history")]
+    before = [committed_children(spark, step) for step in steps]
+    assert all(before)
+    month_close.month_close_run(spark, tables)
+    assert [committed_children(spark, step) for step in steps] == before
+    for name in ("ledger_landing", "node_moves"):
+        os.link(os.path.join(tables, "later", name, "part-000.parquet"), os.path.join(tables, f"{name}.parquet", "part-000.parquet"))
+    spark.catalog.clearCache()
+    assert_same_rows(month_close.month_close_run(spark, tables), duck_for(source), month_close.MONTH_CLOSE_RUN_SQL)

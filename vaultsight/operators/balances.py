@@ -111,6 +111,20 @@ def daily_balance(txns: DataFrame, horizon: Column | None = None) -> DataFrame:
         "balance")
 
 
+def balance_before(txns: DataFrame, days: DataFrame) -> DataFrame:
+    """For distinct (customer_id, day) rows, the balance at the end of the day before; 0 at first.
+
+    Days and flows are interleaved per customer and summed up, so no customer's
+    days are ever paired with its transactions.
+    """
+    flows = daily_flows(txns).select("customer_id", F.col("txn_date").alias("day"), F.lit(1).alias("kind"), "flow")
+    asked = days.select("customer_id", "day", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("flow"))
+    so_far = (Window.partitionBy("customer_id").orderBy("day", "kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (asked.unionByName(flows).withColumn("balance", F.sum("flow").over(so_far))
+            .where("kind = 0").select("customer_id", "day", "balance"))
+
+
 def balance_growth_share_strict(txns: DataFrame, threshold_pct: int = 5) -> DataFrame:
     """Percent of customers whose month-end balance rose by more than the threshold
     of its absolute size in some calendar month (zero bases never qualify)."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,45 @@ def overdue_rotations(txns: DataFrame, nodes: DataFrame, regions: DataFrame) ->
         F.coalesce("balance", F.lit(0).cast("long")).alias("balance"))
 
 
+def rotation_plan(overdue: DataFrame, rooms: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give overdue customers another node of their region, as far as there is room.
+
+    ``overdue`` has distinct customer_id with region_id, node_id and storage;
+    ``rooms`` has the free_storage of each node that can receive customers. No node
+    is overfilled, and a customer stays only if it fits on no other node in the end.
+
+    Nodes are filled one after the other, at the same time in all regions. Each
+    takes the smallest of the waiting customers until the next one is too large;
+    then so are all others that wait, whatever happens to the later nodes. How
+    much is taken up to each customer is a running total over ranges of storage,
+    so no task holds all customers of a region. ``save`` writes a step and reads
+    it back, which keeps the next one from starting over.
+    """
+    filled = Window.partitionBy("region_id").orderBy(F.desc("free_storage"), "node_id")
+    targets = save(rooms.where("free_storage > 0").select(
+        "region_id", F.col("node_id").alias("target"), "free_storage", F.row_number().over(filled).alias("step")))
+    # Sixteen ranges for each doubling of storage. Customers without storage always fit; a hash spreads them.
+    size = F.when(F.col("storage") == 0, -1 - F.pmod(F.xxhash64("customer_id"), F.lit(64))).otherwise(
+        F.floor(F.log2("storage") * 16)).cast("int")
+    plan = save(overdue.select("customer_id", "region_id", "node_id", "storage", size.alias("range"),
+                               F.lit(None).cast("int").alias("new_node_id")))
+    in_range = ["region_id", "range"]
+    for step in range(1, (targets.agg(F.max("step")).first()[0] or 0) + 1):
+        waiting = plan.where("new_node_id IS NULL").join(
+            F.broadcast(targets.where(F.col("step") == step)), "region_id").where("node_id != target AND storage <= free_storage")
+        smaller = (waiting.groupBy(*in_range).agg(F.sum("storage").alias("total"))
+                   .select(*in_range, F.coalesce(F.sum("total").over(
+                       Window.partitionBy("region_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("before")))
+        up_to = F.sum("storage").over(Window.partitionBy(*in_range).orderBy("storage", "customer_id")
+                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        moved = (waiting.withColumn("up_to", up_to).join(smaller, in_range)
+                 .where(F.col("before") + F.col("up_to") <= F.col("free_storage")).select("customer_id", "target"))
+        plan = save(plan.join(moved, "customer_id", "left")
+                    .withColumn("new_node_id", F.coalesce("new_node_id", "target")).drop("target"))
+    return plan.select("customer_id", "region_id", "node_id", "storage", "new_node_id")
+
+
 STORAGE_CHURN_SQL = f"""
 WITH s AS (
   SELECT customer_id, txn_month, greatest(closing_balance, 0) AS need FROM ({MONTH_END_BALANCE_SQL})),

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultsight.operators import approximate, assignments, forecast, history, placement, planning
+from vaultsight.functions import floor_at_zero
+from vaultsight.operators import approximate, assignments, forecast, history, placement, planning, rotation
 from vaultsight.operators import moves as moves_ops
 from vaultsight.plans.storage import (
     committed_children,
@@ -125,12 +126,16 @@ def assignment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.assignment_rejects(_nodes(spark, tables_dir))
 
 
+def accept_stays(nodes: DataFrame, root: str) -> DataFrame:
+    """Write the quarantine of the stay history; return the usable stays."""
+    write_snapshot(history.assignment_rejects(nodes), f"{root}/assignment_rejects")
+    return history.validated_stays(nodes)
+
+
 def load_assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the stay history: write the clean stays and the quarantined ones."""
-    nodes = _nodes(spark, tables_dir)
     root = warehouse_root(spark, tables_dir)
-    write_snapshot(history.assignment_rejects(nodes), f"{root}/assignment_rejects")
-    return publish(spark, history.validated_stays(nodes), f"{root}/assignment_history")
+    return publish(spark, accept_stays(_nodes(spark, tables_dir), root), f"{root}/assignment_history")
 
 
 def transactions_with_node(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,6 +209,11 @@ def compact_stay_history(spark: SparkSession, tables_dir: str) -> None:
         write_version(stays, table, held_inputs(spark, table), base=True)
 
 
+def moves_log(root: str) -> str:
+    """Folder of all distinct messages taken up so far."""
+    return f"{root}/node_moves_seen"
+
+
 def fold_node_moves(spark: SparkSession, nodes: DataFrame, moves: DataFrame, root: str) -> DataFrame:
     """Fold new messages into the stay history table; return the table.
 
@@ -213,7 +223,7 @@ def fold_node_moves(spark: SparkSession, nodes: DataFrame, moves: DataFrame, roo
     customers are rewritten; when the files of ``nodes`` change, all are. Known
     messages write nothing, and a stopped run is simply run again.
     """
-    log = f"{root}/node_moves_seen"
+    log = moves_log(root)
 
     def messages(names: list[str]) -> DataFrame:
         return spark.read.parquet(*(f"{log}/{n}" for n in names))
@@ -274,3 +284,29 @@ def overdue_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers who have stayed on one node unusually long for their region."""
     return planning.overdue_rotations(_txns(spark, tables_dir), _nodes(spark, tables_dir),
                                       _regions(spark, tables_dir))
+
+
+def node_rebalance_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per node and month, the storage that moves bring onto and take off the node."""
+    return rotation.node_rebalance_load(_txns(spark, tables_dir), _nodes(spark, tables_dir))
+
+
+def stay_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, the share of stays that outlast each length, counting stays still running."""
+    return rotation.stay_survival(_nodes(spark, tables_dir), _regions(spark, tables_dir))
+
+
+def rotation_predictability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how well a customer's next node can be guessed from its last ones."""
+    return rotation.rotation_predictability(_nodes(spark, tables_dir))
+
+
+def rotation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to move each overdue customer, or NULL where no other node has room; written as a table."""
+    root = warehouse_root(spark, tables_dir)
+    late = overdue_rotations(spark, tables_dir).select(
+        "customer_id", "region_id", "node_id", floor_at_zero("balance").alias("storage"))
+    headroom = publish(spark, node_capacity_headroom(spark, tables_dir), f"{root}/node_headroom")
+    rooms = headroom.where(F.col("txn_month") == headroom.agg(F.max("txn_month")).scalar())
+    plan = planning.rotation_plan(late, rooms, lambda step: publish(spark, step, f"{root}/rotation_plan_steps"))
+    return publish(spark, plan, f"{root}/rotation_plan")

@@ -14,6 +14,7 @@ from vaultsight.operators import (
     allocation,
     approximate,
     balances,
+    experiment,
     forecast,
     ledger,
     planning,
@@ -171,9 +172,8 @@ def interest_daily_compound(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allocation_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All provisioning options side by side, written as the options table."""
     root = warehouse_root(spark, tables_dir)
-    txns = _txns(spark, tables_dir)
-    days = publish(spark, ledger.day_totals(txns), f"{root}/ledger_day_totals")
-    df = allocation.allocation_comparison(txns, days)
+    summary = publish(spark, ledger.summaries(_txns(spark, tables_dir)), f"{root}/ledger_summaries", ["daily"])
+    df = allocation.allocation_comparison(ledger.summary_values(summary), ledger.summary_days(summary))
     return publish(spark, df, f"{root}/allocation_options")
 
 
@@ -205,3 +205,10 @@ def storage_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per opening month and later month, active customers and the storage they need."""
     return planning.customer_cohort_retention(_txns(spark, tables_dir))
+
+
+def allocation_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage needed by three customer groups, each under its own option; written as a table."""
+    root = warehouse_root(spark, tables_dir)
+    days = publish(spark, ledger.day_totals(_txns(spark, tables_dir)), f"{root}/ledger_day_totals")
+    return publish(spark, experiment.allocation_experiment(days), f"{root}/allocation_experiment")
