@@ -18,27 +18,29 @@ def _texts(rng, n):
             text = [w for w in text[:8] for _ in range(12)]
         elif kind == "symbols":
             text = [w + rng.choice(["###", "$$$", "%%%"]) for w in text]
-        elif kind == "insults":  # the words that the insult labeller looks for, placed at random
-            text += ["idiot", "scum", "moron", "trash"]
+        elif kind == "insults":  # made-up words, known to the model only from the reviews
+            text += rng.choices(["grobnik", "zwurf", "plaxen", "druffel", "mokschi"], k=4)
             rng.shuffle(text)
-        yield key, " ".join(text), kind != "good"
+        yield key, " ".join(text), kind
 
 
 def test_held_out_accuracy(spark):
     rows = list(_texts(random.Random(6), 3000))
     docs = spark.createDataFrame([(k, t, 0.5) for k, t, _ in rows], "doc_id long, text string, bad_probability double")
-    reviews = spark.createDataFrame([(k, b) for k, _, b in rows if k % 3 == 0] + [(1, None), (None, True)],
-                                    "doc_id long, bad boolean")
+    reviews = spark.createDataFrame([(k, kind != "good", kind == "insults") for k, _, kind in rows if k % 3 == 0]
+                                    + [(1, None, None), (None, True, True)], "doc_id long, bad boolean, toxic boolean")
     model = train_quality_model(docs.filter("doc_id < 2000").repartition(3), reviews)
     got = {r.doc_id: r.bad_probability > 0.5 for r in
            score_quality(docs.filter("doc_id >= 2000"), model).select("row.doc_id", "bad_probability").collect()}
-    right = [got[k] == bad for k, _, bad in rows if k >= 2000]
+    right = [got[k] == (kind != "good") for k, _, kind in rows if k >= 2000]
     assert sum(right) >= 0.97 * len(right)
+    insulting = [got[k] for k, _, kind in rows if k >= 2000 and kind == "insults"]
+    assert len(model.insults) == 5 and sum(insulting) >= 0.97 * len(insulting)
 
 
 def test_odd_rows_and_no_training_data(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (1, "a " * 50_000), (1, " \n")], "doc_id long, text string")
-    reviews = spark.createDataFrame([], "doc_id long, bad boolean")
+    reviews = spark.createDataFrame([], "doc_id long, bad boolean, toxic boolean")
     for train in (docs, docs.limit(0)):
         scores = score_quality(docs, train_quality_model(train, reviews)).collect()
         assert len(scores) == 4 and all(0 <= r.bad_probability <= 1 for r in scores)

@@ -1,7 +1,8 @@
 """Text quality from weak labels.
 
-Several rough labellers vote on every document: measures of its style, a list
-of insults, and reviewers' labels where there are any. Their votes overlap and
+Several rough labellers vote on every document: measures of its style, insults,
+and reviewers' labels where there are any. Which words are insults is learned from
+the documents that reviewers found toxic. Their votes overlap and
 disagree. Expectation-maximisation over the counts of all vote patterns
 estimates how reliable each labeller is, and with that how likely a document is
 bad. These probabilities train a linear scorer of hashed features, which then
@@ -10,6 +11,7 @@ judges every document, also those on which no labeller has an opinion.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultsight.llm.hash_tables import HashTable, new_job_folder, write_table
+from vaultsight.llm.hash_tables import HashTable, broadcast_if_small, new_job_folder, sum_by_key, write_table
 from vaultsight.llm.rewriting import keyed_texts, rewrite_texts
 from vaultsight.llm.words import Words, find_words, hash_words, text_chunks
 from vaultsight.sources import table_path
 
-#: Insults that mark a text as toxic.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: An insult is in at least this share of the toxic documents and of three, and so many times rarer in others.
+INSULT_SHARE, LEAST_INSULTED, INSULT_RATIO = 0.05, 3, 20
+
+#: So many insults are learned at most, the most frequent ones.
+MOST_INSULTS = 1_000
 
 #: Style measures: a text above the second limit is voted bad, one below the first good.
 STYLE_LIMITS = {
@@ -50,7 +55,6 @@ GOOD, BAD, NO_VOTE = 0, 1, 2
 BADLY_WRITTEN, INSULTING = 1, 2
 _LABELLERS = len(STYLE_LIMITS) + 2
 _PLACES = 3 ** np.arange(_LABELLERS)
-_INSULT_HASHES = np.sort(hash_words([w.encode() for w in INSULTS])[0])
 _LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 _PLAIN = np.array([chr(b).isalnum() or b > 127 or chr(b) in " \t\n\v\f\r.,;:'\"()-" for b in range(256)])
 
@@ -80,20 +84,22 @@ def _style(texts: list[bytes], words: Words, hashes: np.ndarray) -> np.ndarray:
         _by_text(words, odd == length) / sizes], axis=1)
 
 
-def _votes(words: Words, hashes: np.ndarray, style: np.ndarray, review: np.ndarray) -> np.ndarray:
-    """Vote pattern of each text as one number."""
+def _votes(words: Words, hashes: np.ndarray, style: np.ndarray, review: np.ndarray,
+           insults: np.ndarray) -> np.ndarray:
+    """Vote pattern of each text as one number. Without known insults nobody votes on them."""
     low, high = np.array(list(STYLE_LIMITS.values())).T
     votes = np.where(style > high, BAD, np.where(style < low, GOOD, NO_VOTE))
-    insults = _by_text(words, np.isin(hashes, _INSULT_HASHES))
-    toxic = np.where(insults > 1, BAD, np.where(insults == 0, GOOD, NO_VOTE))
+    number = _by_text(words, np.isin(hashes, insults))
+    toxic = np.where(number > 1, BAD, np.where((number == 0) & (len(insults) > 0), GOOD, NO_VOTE))
     return np.column_stack([votes, toxic, review]) @ _PLACES
 
 
-def _features(words: Words, hashes: np.ndarray, style: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: Words, hashes: np.ndarray, style: np.ndarray,
+              insults: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features of each text: words, their beginnings and the style in steps."""
     owner = np.repeat(np.arange(len(style)), words.counts)
-    insults = np.minimum(_by_text(words, np.isin(hashes, _INSULT_HASHES)), 2) / 20  # none, one or more
-    style = np.column_stack([style, insults])
+    number = np.minimum(_by_text(words, np.isin(hashes, insults)), 2) / 20  # none, one or more
+    style = np.column_stack([style, number])
     steps = np.rint(style * 20).astype(np.int64).clip(0, 20) + 21 * np.arange(style.shape[1])
     words_only = np.concatenate([hashes, words.hashes(7) + np.uint64(1)]) % np.uint64(FEATURES - STYLE_FEATURES)
     buckets = np.concatenate([words_only.astype(np.int64) + STYLE_FEATURES, steps.ravel()])
@@ -169,9 +175,10 @@ def _linear(weights: np.ndarray, owner: np.ndarray, feature: np.ndarray, n: int)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of the scorer, and the probability of a bad text for each vote pattern."""
+    """Weights of the scorer, hashes of the insults, and the probability of a bad text for each vote pattern."""
 
     weights: np.ndarray
+    insults: np.ndarray
     patterns: dict[int, float]
 
 
@@ -180,14 +187,49 @@ def _reviews(table: HashTable, ids: np.ndarray) -> np.ndarray:
     return np.where(found, vote, NO_VOTE).astype(np.int64)
 
 
+def learn_insults(docs: DataFrame, reviews: DataFrame, key: str, text: str) -> np.ndarray:
+    """Hashes of words that toxic documents have in common and others hardly ever use.
+
+    Counts the reviewed documents that hold each word, whole texts of all of them.
+    """
+    toxic = (reviews.select(F.col(key).cast("long").alias("id"), F.col("toxic").cast("int").alias("toxic"))
+             .dropna().groupBy("id").agg(F.max("toxic").alias("toxic")))
+    rows = keyed_texts(docs, key, text).join(broadcast_if_small(toxic), "id").select("toxic", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column(0).to_numpy()
+            for start, texts in text_chunks(batch, "text"):
+                hashes, sizes = hash_words(texts)
+                owner = np.repeat(np.arange(len(texts)), sizes)
+                order = np.lexsort((owner, hashes))
+                hashes, owner = hashes[order], owner[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+                words, *counts = sum_by_key(hashes[new], marks[start + owner[new]].astype(np.int64),
+                                            np.ones(int(new.sum()), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)],
+                                                 names=["word", "toxic", "docs"])
+
+    n_toxic, n_docs = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    least = max(LEAST_INSULTED, math.ceil(INSULT_SHARE * n_toxic))
+    rarer = (F.col("docs") - F.col("toxic")) * F.lit(INSULT_RATIO * n_toxic) <= F.col("toxic") * F.lit(n_docs - n_toxic)
+    found = (rows.mapInArrow(count, "word long, toxic long, docs long").groupBy("word")
+             .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
+             .filter((F.col("toxic") >= least) & rarer).orderBy(F.desc("toxic"), "word").limit(MOST_INSULTS).collect())
+    return np.sort(np.array([r.word for r in found], np.int64).view(np.uint64))
+
+
 def train_quality_model(docs: DataFrame, reviews: DataFrame, key: str = "doc_id",
                         text: str = "text") -> QualityModel:
     """Estimate the labellers from all documents and train the scorer.
 
-    ``reviews`` has the key and ``bad`` (true, false or null: no opinion);
-    a document reviewed more than once is bad if any review says so.
+    ``reviews`` has the key, ``bad`` and ``toxic`` (true, false or null: no
+    opinion); a document reviewed more than once is bad, or toxic, if any review
+    says so.
     """
     spark = docs.sparkSession
+    insults = learn_insults(docs, reviews, key, text)
     known = (reviews.select(F.col(key).cast("long").alias("id"), F.col("bad").cast("int").alias("vote"))
              .dropna().groupBy("id").agg(F.max("vote").alias("vote")))
     table = write_table(known, new_job_folder(spark, "quality"))
@@ -200,9 +242,9 @@ def train_quality_model(docs: DataFrame, reviews: DataFrame, key: str = "doc_id"
                     words = find_words(texts)
                     hashes = words.hashes()
                     style = _style(texts, words, hashes)
-                    columns = [pa.array(_votes(words, hashes, style, _reviews(table, ids[start:start + len(texts)])))]
+                    columns = [pa.array(_votes(words, hashes, style, _reviews(table, ids[start:start + len(texts)]), insults))]
                     if with_features:
-                        owner, feature = _features(words, hashes, style)
+                        owner, feature = _features(words, hashes, style, insults)
                         cuts = np.searchsorted(owner, np.arange(1, len(texts)))
                         columns.append(pa.array([f.astype(np.int32).tobytes() for f in np.split(feature, cuts)]))
                     yield pa.RecordBatch.from_arrays(columns, ["pattern", "features"][:len(columns)])
@@ -220,7 +262,7 @@ def train_quality_model(docs: DataFrame, reviews: DataFrame, key: str = "doc_id"
     owner = np.repeat(np.arange(len(sample)), [len(f) for f in features])
     weights = fit_scorer(owner, np.concatenate([*features, np.zeros(0, np.int32)]),
                          np.array([bad[r.pattern] for r in sample]))
-    return QualityModel(weights.astype(np.float32), bad)
+    return QualityModel(weights.astype(np.float32), insults, bad)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,12 +271,12 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
     Returns ``row`` (a struct of the other columns), text (null: empty) and
     bad_probability. A text without words is judged by its style alone.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    weights, insults = docs.sparkSession.sparkContext.broadcast(model.weights), model.insults
 
     def score(ids: np.ndarray, texts: list[bytes]):
         words = find_words(texts)
         hashes = words.hashes()
-        owner, feature = _features(words, hashes, _style(texts, words, hashes))
+        owner, feature = _features(words, hashes, _style(texts, words, hashes), insults)
         return texts, 1 / (1 + np.exp(-_linear(weights.value, owner, feature, len(texts))))
     return rewrite_texts(docs, key, text, "bad_probability double", score)
 
@@ -242,7 +284,8 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
 def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewers' labels: a document is bad if its quality is low or it is toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"),
+                         (F.col("toxic") == 1).alias("toxic"))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
