@@ -187,28 +187,38 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(folder: str, percent: int):
-    """Links from each set of a block to the smallest document it is connected to there."""
+    """Links from each set of a block to the smallest document it is connected to there.
+
+    A set is only similar to sets of nearly its size, so a larger step between the
+    ordered sizes parts the block before any set is read.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files: dict[int, np.ndarray] = {}
         for batch in batches:
             left, right = [], []
             for members in batch.column(0):
-                ids, sizes, parts, starts = (members.values.field(n).to_numpy() for n in range(4))
-                for part in set(parts.tolist()) - set(files):
-                    files[part] = np.memmap(f"{folder}/{part}", np.uint64, "r")
-                similar = _similar([files[p][s:s + n] for p, s, n in
-                                    zip(parts.tolist(), starts.tolist(), sizes.tolist())], percent)
-                least = ids
-                while True:
-                    around = np.where(similar, least[None, :], np.iinfo(np.int64).max).min(axis=1)
-                    if (around == least).all():
-                        break
-                    least = around
-                linked = least < ids
-                left.append(ids[linked])
-                right.append(least[linked])
+                columns = [members.values.field(n).to_numpy() for n in range(4)]
+                order = np.argsort(columns[1], kind="stable")
+                steps = columns[1][order]
+                for near in np.split(order, np.flatnonzero(100 * steps[:-1] < percent * steps[1:]) + 1):
+                    if len(near) < 2:
+                        continue
+                    ids, sizes, parts, starts = (c[near] for c in columns)
+                    for part in set(parts.tolist()) - set(files):
+                        files[part] = np.memmap(f"{folder}/{part}", np.uint64, "r")
+                    similar = _similar([files[p][s:s + n] for p, s, n in
+                                        zip(parts.tolist(), starts.tolist(), sizes.tolist())], percent)
+                    least = ids
+                    while True:
+                        around = np.where(similar, least[None, :], np.iinfo(np.int64).max).min(axis=1)
+                        if (around == least).all():
+                            break
+                        least = around
+                    linked = least < ids
+                    left.append(ids[linked])
+                    right.append(least[linked])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x), pa.int64()) for x in (left, right)], names=["a", "b"])
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (left, right)], names=["a", "b"])
     return compare
 
 
