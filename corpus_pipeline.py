@@ -1,12 +1,17 @@
 """Turn raw documents into a training mix, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, and any
+others that the table has.
+
+A missing text counts as an empty one, which most stages keep as such; an empty
+table stays empty. Repeated rows share a key and stay or go together. Rows
+without a key are judged like others, but are similar to nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultsight.llm import decontamination, line_dedup, mixing, quality, similar_texts
@@ -19,8 +24,14 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
+def _name() -> Column:
+    """Names a row by its key, or by its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text")))
+
+
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(removed), "doc_id", "left_anti").select(*docs.columns)
+    """Leave out the rows whose names are in the only column of ``removed``."""
+    return docs.join(broadcast_if_small(removed.toDF("removed name")), _name() == F.col("removed name"), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +55,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, not even one with other values."""
-    found = decontamination.find_benchmark_items(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    named = docs.select(_name().alias("doc_id"), "text")
+    found = decontamination.find_benchmark_items(named, spark.read.parquet(table_path(tables_dir, "benchmark")))
     return _without(docs, stored(found.select("doc_id").distinct(), new_job_folder(spark, "pipeline")))
 
 
