@@ -114,10 +114,10 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     Bad texts are of two kinds, badly written or insulting, as an insult tells
     nothing of the style. Labellers are taken as independent given the kind,
     and as rarely wrong about good texts; how much of each kind they find is
-    estimated. Reviewers anchor the kinds: how often they are wrong is given.
+    estimated. One that never votes tells nothing. Reviewers anchor the kinds: how often they are wrong is given.
     """
     votes = patterns[:, None] // _PLACES % 3
-    one_hot = np.eye(3)[votes]
+    one_hot = np.eye(3)[votes] * (votes != NO_VOTE).any(axis=0)[:, None]
     prior = np.tile([97.0, 0.3, 2.7], (3, _LABELLERS, 1))
     prior[BADLY_WRITTEN, :len(STYLE_LIMITS)] = 8.0, 1.5, 0.5
     prior[INSULTING, len(STYLE_LIMITS)] = 1.0, 8.0, 1.0
@@ -148,7 +148,7 @@ def fit_scorer(owner: np.ndarray, feature: np.ndarray, bad: np.ndarray, rounds:
     ``owner`` is sorted.
     """
     weights, past = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-6)
-    cuts = np.searchsorted(owner, np.arange(0, len(bad) + batch, batch))
+    cuts = np.searchsorted(owner, np.arange(0, len(bad) + batch, batch, dtype=owner.dtype))
     order = np.random.default_rng(1)
     for _ in range(rounds):
         for k in order.permutation(len(cuts) - 1):
@@ -257,11 +257,14 @@ def train_quality_model(docs: DataFrame, reviews: DataFrame, key: str = "doc_id"
     bad = dict(zip(patterns.tolist(), estimate_accuracies(patterns, counts).tolist())) if len(counted) else {}
     share = min(1.0, TRAINING_DOCS / max(counts.sum(), 1))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = rows.filter(chosen).mapInArrow(judge(True), "pattern long, features binary").limit(TRAINING_DOCS).collect()
-    features = [np.frombuffer(r.features, np.int32) for r in sample]
-    owner = np.repeat(np.arange(len(sample)), [len(f) for f in features])
-    weights = fit_scorer(owner, np.concatenate([*features, np.zeros(0, np.int32)]),
-                         np.array([bad[r.pattern] for r in sample]))
+    sample = rows.filter(chosen).mapInArrow(judge(True), "pattern long, features binary").limit(TRAINING_DOCS).toArrow()
+    truth = np.array([bad[p] for p in sample["pattern"].to_pylist()])
+    # One buffer holds the features of all documents, one after the other.
+    packed = pa.concat_arrays([*sample["features"].chunks, pa.array([], sample["features"].type)]).cast(pa.large_binary())
+    del sample
+    ends, values = (np.frombuffer(b or b"", t) for b, t in zip(packed.buffers()[1:], (np.int64, np.int32)))
+    owner = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(ends[:len(truth) + 1]) // 4)
+    weights = fit_scorer(owner, values[:len(owner)], truth)
     return QualityModel(weights.astype(np.float32), insults, bad)
 
 
