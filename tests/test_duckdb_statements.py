@@ -21,7 +21,7 @@ from .conftest import assert_same_rows, canonical_rows, data_root, duck_for
 JOB_MODULES = (ledger_jobs, assignment_jobs, nightly, month_close, streams, outages, placement)
 
 #: Reports whose means, shares and products are not rounded; the last bits depend on the order of the sums.
-UNROUNDED = ("allocation_experiment", "rotation_predictability", "stay_survival")
+UNROUNDED = ("allocation_experiment", "rotation_predictability", "stay_survival", "storage_forecast_backtest")
 
 
 def _statements() -> dict[str, tuple]:

@@ -109,3 +109,12 @@ def test_plan_overfills_no_node_and_leaves_nobody_who_fits(spark, scratch_checkp
         if r.new_node_id is None:
             assert all(room < r.storage for (region, node), room in left.items() if region == r.region_id and node != r.node_id)
     assert sum(r.new_node_id is not None for r in got) > 100
+
+
+def test_late_postings_restate_closed_months(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "customer_id bigint, txn_month string, closing_balance bigint")
+    before = frame([(1, "2024-01", 10), (1, "2024-02", -5), (2, "2024-02", 7)])
+    after = frame([(1, "2024-01", 10), (1, "2024-02", 3), (1, "2024-03", 3), (2, "2024-02", 7), (2, "2024-03", 7), (3, "2024-02", -4)])
+    lines = spark.createDataFrame([(1, D("2024-02-03"), "deposit", 8), (3, D("2024-02-04"), "purchase", 4), (3, D("2024-03-01"), "fee", 4)], LEDGER)
+    assert rows(balances.month_restatement(before, after, lines)) == [
+        ("2024-01", 0, 0, 10, 10, 10, 10), ("2024-02", 2, 2, 2, 6, 7, 10)]

@@ -154,6 +154,27 @@ def top_storage_customers(txns: DataFrame, k: int = 10) -> DataFrame:
             .select("txn_month", "rank", "customer_id", "required_storage"))
 
 
+def month_restatement(before: DataFrame, after: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per closed month, balances and storage before and after late postings were taken up.
+
+    ``before`` and ``after`` are month-end balances; months after the latest one
+    of ``before`` are not closed yet. ``lines`` are the postings taken up.
+    """
+    latest = before.agg(F.max("txn_month")).scalar()
+    either = lambda side: F.coalesce(side, F.lit(0).cast("long"))
+    both = (after.where(F.col("txn_month") <= latest).withColumnRenamed("closing_balance", "new")
+            .join(before.withColumnRenamed("closing_balance", "old"), ["customer_id", "txn_month"], "full")
+            .select("txn_month", either("old").alias("old"), either("new").alias("new")))
+    late = lines.groupBy(month_label("txn_date").alias("txn_month")).agg(F.count("*").alias("late"))
+    return (both.groupBy("txn_month").agg(
+        F.count_if(F.col("old") != F.col("new")).alias("changed_customers"),
+        F.sum("old").alias("balance_before"), F.sum("new").alias("balance_after"),
+        F.sum(floor_at_zero("old")).alias("storage_before"), F.sum(floor_at_zero("new")).alias("storage_after"))
+        .join(late, "txn_month", "left")
+        .select("txn_month", either("late").alias("late_postings"), "changed_customers", "balance_before", "balance_after",
+                "storage_before", "storage_after"))
+
+
 _SIGNED_DATED = f"""
 signed AS (
   SELECT customer_id, txn_date,

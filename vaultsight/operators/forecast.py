@@ -93,6 +93,52 @@ def customer_balance_forecast(txns: DataFrame) -> DataFrame:
         floor_at_zero(F.round(F.col("balance") + slope, 0).cast("long")).alias("forecast_required_data"))
 
 
+def storage_forecast_backtest(txns: DataFrame, nodes: DataFrame, regions: DataFrame,
+                              lengths: tuple[int, ...] = (1, 3, 6, 12)) -> DataFrame:
+    """Per region, how far forecasts from its last 1, 3, 6 or 12 months would have missed.
+
+    A month counts if the region has storage in it and in every month of the
+    longest history. The forecast is that of the straight line through the history,
+    which is a weighted sum of its values; with one month it is that month's value.
+    """
+    longest = max(lengths)
+    month = F.year("day") * 12 + F.month("day")
+    before = Window.partitionBy("region_id").orderBy("month").rangeBetween(-longest, -1)
+    tested = (region_month_end_storage(txns, nodes, regions).withColumn("day", F.to_date("txn_month", "yyyy-MM"))
+              .withColumn("month", month).withColumn("past", F.collect_list("required_storage").over(before))
+              .where(F.size("past") == longest))
+
+    def forecast(n: int) -> Column:
+        if n == 1:
+            return F.col("past")[longest - 1].cast("double")
+        weighted = sum(((6 * k - 2 * n - 4) * F.col("past")[longest - n + k - 1] for k in range(2, n + 1)),
+                       (2 - 2 * n) * F.col("past")[longest - n])
+        return weighted / F.lit(n * (n - 1))
+
+    tries = F.array(*(F.struct(F.lit(n).alias("months_used"), (forecast(n) - F.col("required_storage")).alias("error"))
+                      for n in lengths))
+    return (tested.select("region_id", "region_name", F.inline(tries)).groupBy("region_id", "region_name", "months_used")
+            .agg(F.count("*").alias("months_tested"), F.avg(F.abs("error")).alias("mean_error"),
+                 F.max(F.abs("error")).alias("worst_error"), F.avg("error").alias("bias")))
+
+
+STORAGE_FORECAST_BACKTEST_SQL = f"""
+WITH s AS (
+  SELECT *, CAST(left(txn_month, 4) AS INTEGER) * 12 + CAST(right(txn_month, 2) AS INTEGER) AS m
+  FROM ({REGION_MONTH_END_STORAGE_SQL})),
+p AS (
+  SELECT s.region_id, s.region_name, s.m, s.required_storage AS truth, k.n AS months_used,
+         CASE WHEN k.n = 1 THEN max(h.required_storage)
+              ELSE regr_intercept(h.required_storage, h.m - s.m) END AS forecast
+  FROM s, (SELECT unnest([1, 3, 6, 12]) AS n) k, s h
+  WHERE h.region_id = s.region_id AND h.m BETWEEN s.m - k.n AND s.m - 1
+    AND (SELECT count(*) FROM s x WHERE x.region_id = s.region_id AND x.m BETWEEN s.m - 12 AND s.m - 1) = 12
+  GROUP BY s.region_id, s.region_name, s.m, s.required_storage, k.n)
+SELECT region_id, region_name, months_used, count(*) AS months_tested, avg(abs(forecast - truth)) AS mean_error,
+       CAST(max(abs(forecast - truth)) AS DOUBLE) AS worst_error, avg(forecast - truth) AS bias
+FROM p GROUP BY region_id, region_name, months_used
+"""
+
 REGION_STORAGE_FORECAST_SQL = f"""
 WITH meb AS ({MONTH_END_BALANCE_SQL}),
 latest AS (SELECT max(txn_month) AS lm FROM meb),

@@ -310,3 +310,9 @@ def rotation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     rooms = headroom.where(F.col("txn_month") == headroom.agg(F.max("txn_month")).scalar())
     plan = planning.rotation_plan(late, rooms, lambda step: publish(spark, step, f"{root}/rotation_plan_steps"))
     return publish(spark, plan, f"{root}/rotation_plan")
+
+
+def storage_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how far forecasts from histories of several lengths would have missed."""
+    return forecast.storage_forecast_backtest(_txns(spark, tables_dir), _nodes(spark, tables_dir),
+                                              _regions(spark, tables_dir))

@@ -264,6 +264,15 @@ def ledger_summaries(spark: SparkSession, history: DataFrame, root: str
             ledger.merge_monthly_values([ledger.summary_values(s) for s in summaries]))
 
 
+def closed_month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late postings in the landing files change the balances and storage of closed months."""
+    after = month_end_balance_refresh(spark, tables_dir)
+    before = balances.month_end_balance(read_table(spark, tables_dir, "customer_transactions"))
+    lines = read_increment(spark, warehouse_root(spark, tables_dir))
+    return balances.month_restatement(before, after, landing.load_ledger_files(_landing(spark, tables_dir))
+                                      if lines is None else lines)
+
+
 MERGE_LEDGER_INCREMENT_SQL = f"""
 SELECT customer_id, txn_date, txn_type, txn_amount FROM customer_transactions
 UNION ALL
@@ -274,3 +283,16 @@ MONTH_END_BALANCE_REFRESH_SQL = f"""
 WITH customer_transactions AS ({MERGE_LEDGER_INCREMENT_SQL})
 SELECT * FROM ({MONTH_END_BALANCE_SQL})
 """
+
+CLOSED_MONTH_RESTATEMENT_SQL = f"""
+WITH b AS ({MONTH_END_BALANCE_SQL}), a AS ({MONTH_END_BALANCE_REFRESH_SQL}), l AS ({landing.LOAD_LEDGER_FILES_SQL}),
+x AS (
+  SELECT a.txn_month, coalesce(b.closing_balance, 0) AS old, a.closing_balance AS new
+  FROM a LEFT JOIN b ON b.customer_id = a.customer_id AND b.txn_month = a.txn_month
+  WHERE a.txn_month <= (SELECT max(txn_month) FROM b))
+SELECT txn_month, (SELECT count(*) FROM l WHERE strftime(l.txn_date, '%Y-%m') = x.txn_month) AS late_postings,
+       count(*) FILTER (WHERE old <> new) AS changed_customers,
+       CAST(sum(old) AS BIGINT) AS balance_before, CAST(sum(new) AS BIGINT) AS balance_after,
+       CAST(sum(greatest(old, 0)) AS BIGINT) AS storage_before, CAST(sum(greatest(new, 0)) AS BIGINT) AS storage_after
+FROM x GROUP BY txn_month
+"""
