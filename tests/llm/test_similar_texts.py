@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from vaultsight.llm import similar_texts
 from vaultsight.llm.similar_texts import similar_text_groups
 
@@ -56,3 +59,26 @@ def test_missing_keys_and_empty_tables(spark):
     got = similar_text_groups(docs, "doc", ngram=3).collect()
     assert sorted(map(tuple, got), key=str) == [(3, 1, 3), (3, 1, 3), (None, 1, None)]
     assert similar_text_groups(docs.limit(0), "doc").count() == 0
+
+
+def test_groups_that_cannot_match_are_not_compared_in_full(monkeypatch, tmp_path):
+    """Many texts share rare phrases, yet only texts whose prefixes agree are compared as a whole."""
+    rng = np.random.default_rng(3)
+    common, sets = np.arange(3, dtype=np.uint64), []
+    for k in range(300):
+        own = rng.choice(np.arange(100, 1_000_000, dtype=np.uint64), 97, replace=False)
+        sets.append(np.concatenate([common, own]))
+    sets[7] = sets[200].copy()
+    sets[7][-4:] = [11, 12, 13, 14]
+    np.concatenate(sets).tofile(tmp_path / "0")
+    compared = []
+    in_full = similar_texts._similar
+    monkeypatch.setattr(similar_texts, "_similar",
+                        lambda found, *rest: compared.append(len(found)) or in_full(found, *rest))
+    columns = {"id": range(300), "size": [100] * 300, "part": [0] * 300, "start": range(0, 30_000, 100),
+               "prefix_key": range(300)}
+    members = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], names=list(columns))
+    block = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, 300], pa.int32()), members)], ["sets"])
+    links, = similar_texts._compare(str(tmp_path), 90)(iter([block]))
+    assert links.to_pylist() == [{"a": 200, "b": 7}]
+    assert compared == [2]

@@ -7,13 +7,16 @@ create no candidates, and an n-gram with a word that occurs once has no partner.
 
 Documents with equal sets count as one class, classes with equal prefixes and
 sizes as one group. Prefixes are joined between groups; lists of groups that
-several n-grams have in common are looked at once. Then groups are expanded and
-their members' sets compared, in blocks of bounded size, reading the sets from
-memory-mapped files in the shared folder.
+several n-grams have in common are looked at once, and long lists are parted by
+size. In blocks of bounded size, pairs of groups are then filtered by what their
+prefixes have in common, which is little work, and only the members of groups
+that pass are compared in full. Prefixes and sets are read from memory-mapped
+files in the shared folder.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -115,6 +118,11 @@ def _ngrams(words: np.ndarray, counts: np.ndarray, rarity: np.ndarray,
     return doc[new], hashes[new], rare[new]
 
 
+def _prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """So many of its rarest n-grams must a set search to meet every similar one."""
+    return sizes - -(-sizes * percent // 100) + 1
+
+
 def _sketch(folder: str, word_counts: HashTable, n: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -129,11 +137,12 @@ def _sketch(folder: str, word_counts: HashTable, n: int, percent: int):
                     sizes = np.bincount(doc, minlength=len(texts))
                     ends = np.cumsum(sizes)
                     starts = ends - sizes
-                    length = sizes - -(-sizes * percent // 100) + 1
+                    length = _prefix_length(sizes, percent)
                     order = np.lexsort((hashes, rare, doc))
+                    ranked = hashes[order]
                     rank = np.arange(len(doc)) - starts[doc]
                     in_prefix = (rank < length[doc]) & (rare[order] > 1)
-                    prefix, owner = hashes[order][in_prefix], doc[in_prefix]
+                    prefix, owner = ranked[in_prefix], doc[in_prefix]
                     prefix_sizes = np.bincount(owner, minlength=len(texts))
                     set_a, set_b = (_sums(mix(hashes ^ np.uint64(s)), ends) for s in (1, 2))
                     places = np.zeros(len(texts), np.int64)
@@ -143,7 +152,7 @@ def _sketch(folder: str, word_counts: HashTable, n: int, percent: int):
                             if len(known) > 100_000:
                                 known.clear()
                             known[name] = written
-                            out.write(hashes[starts[k]:ends[k]].tobytes())
+                            out.write(ranked[starts[k]:ends[k]].tobytes())
                             written += int(sizes[k])
                         places[k] = known[name]
                     prefix_key = mix(_sums(mix(prefix), np.cumsum(prefix_sizes)) + sizes.astype(np.uint64))
@@ -165,10 +174,9 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
                    prepend=np.uint64(0))
 
 
-def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of the given sets are similar enough, as a square matrix."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the given sets share, as a square matrix."""
+    owner = np.repeat(np.arange(len(sets)), np.fromiter(map(len, sets), np.int64, len(sets)))
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     number = np.cumsum(shared) - 1
@@ -180,42 +188,84 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[order], column[order]
     for first in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, (first, first + width))
-        present = np.zeros((len(sets), width), np.float32)
+        present = np.zeros((len(sets), min(width, int(shared.sum()) - first)), np.float32)
         present[owner[a:b], column[a:b] - first] = 1
         common += present @ present.T
+    return common
+
+
+def _similar(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the given sets are similar enough."""
+    common = _common(sets)
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def _may_be_similar(prefixes: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be similar enough, by their prefixes.
+
+    Of two sets, what the one whose prefix ends first shares beyond its prefix is at
+    most the rest of it; all else that they share is in both prefixes.
+    """
+    needed = -(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))
+    rest = sizes - _prefix_length(sizes, percent)
+    return _common(prefixes) >= needed - np.maximum(rest[:, None], rest[None, :])
+
+
+def _least_connected(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that chains of links reach from each row of a square matrix."""
+    least = ids
+    while True:
+        around = np.minimum(least, np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (around == least).all():
+            return least
+        least = around
+
+
+def _split(values: np.ndarray) -> list[np.ndarray]:
+    """Positions of equal values, for values that occur more than once."""
+    order = np.argsort(values, kind="stable")
+    return [at for at in np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(at) > 1]
+
+
 def _compare(folder: str, percent: int):
     """Links from each set of a block to the smallest document it is connected to there.
 
     A set is only similar to sets of nearly its size, so a larger step between the
-    ordered sizes parts the block before any set is read.
+    ordered sizes parts the block before any set is read. Groups whose prefixes rule
+    similar members out part it further before whole sets are read.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files: dict[int, np.ndarray] = {}
+
+        def read(parts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+            for part in set(parts.tolist()) - set(files):
+                files[part] = np.memmap(f"{folder}/{part}", np.uint64, "r")
+            return [files[p][s:s + n] for p, s, n in zip(parts.tolist(), starts.tolist(), lengths.tolist())]
+
+        def candidates(sizes: np.ndarray, parts: np.ndarray, starts: np.ndarray,
+                       groups: np.ndarray) -> Iterator[np.ndarray]:
+            """Positions of sets that must be compared with each other."""
+            order = np.argsort(sizes, kind="stable")
+            steps = sizes[order]
+            for near in np.split(order, np.flatnonzero(100 * steps[:-1] < percent * steps[1:]) + 1):
+                if len(near) > 1:
+                    _, first, member_of = np.unique(
+                        np.stack([groups[near], sizes[near]]), axis=1, return_index=True, return_inverse=True)
+                    one = near[first]
+                    possible = _may_be_similar(
+                        read(parts[one], starts[one], _prefix_length(sizes[one], percent)), sizes[one], percent)
+                    connected = _least_connected(possible, np.arange(len(one)))
+                    yield from (near[at] for at in _split(connected[member_of.ravel()]))
+
         for batch in batches:
             left, right = [], []
             for members in batch.column(0):
-                columns = [members.values.field(n).to_numpy() for n in range(4)]
-                order = np.argsort(columns[1], kind="stable")
-                steps = columns[1][order]
-                for near in np.split(order, np.flatnonzero(100 * steps[:-1] < percent * steps[1:]) + 1):
-                    if len(near) < 2:
-                        continue
-                    ids, sizes, parts, starts = (c[near] for c in columns)
-                    for part in set(parts.tolist()) - set(files):
-                        files[part] = np.memmap(f"{folder}/{part}", np.uint64, "r")
-                    similar = _similar([files[p][s:s + n] for p, s, n in
-                                        zip(parts.tolist(), starts.tolist(), sizes.tolist())], percent)
-                    least = ids
-                    while True:
-                        around = np.where(similar, least[None, :], np.iinfo(np.int64).max).min(axis=1)
-                        if (around == least).all():
-                            break
-                        least = around
-                    linked = least < ids
-                    left.append(ids[linked])
+                ids, sizes, parts, starts, groups = (members.values.field(n).to_numpy() for n in range(5))
+                for near in candidates(sizes, parts, starts, groups):
+                    similar = _similar(read(parts[near], starts[near], sizes[near]), sizes[near], percent)
+                    least = _least_connected(similar, ids[near])
+                    linked = least < ids[near]
+                    left.append(ids[near][linked])
                     right.append(least[linked])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (left, right)], names=["a", "b"])
@@ -254,20 +304,27 @@ def similar_text_groups(docs: DataFrame, key: str, text: str = "text", ngram: in
               .select(*group, "members", "one.prefix"))
     prefixes = stored(groups.select(*group, "members", F.explode("prefix").alias("token")),
                       f"{location}/prefixes")
+    # Similar sets are at most one band of sizes apart. Long lists are parted into pairs of neighbouring bands.
+    long_lists = stored(prefixes.groupBy("token").agg(F.sum("members").alias("listed")).filter(F.col("listed") > BLOCK)
+                        .select("token", F.lit(True).alias("long_list")), f"{location}/long-lists")
+    band = F.floor(F.log("size") / math.log(101 / percent)).cast("int")
+    prefixes = (prefixes.join(broadcast_if_small(long_lists), "token", "left")
+                .select(*group, "members", "token", F.explode(
+                    F.when(F.col("long_list"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1)))).alias("band")))
     lists = stored(
-        prefixes.groupBy("token")
+        prefixes.groupBy("token", "band")
         .agg(F.sum("members").alias("members"), F.min("size").alias("least"),
              F.bit_xor(F.xxhash64(*group)).alias("fingerprint"))
         .filter("members > 1")
-        .groupBy("members", "least", "fingerprint").agg(F.min("token").alias("token"))
-        .select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), f"{location}/lists")
+        .groupBy("members", "least", "fingerprint").agg(F.min(F.struct("token", "band")).alias("one"))
+        .select("one.*", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")), f"{location}/lists")
     block, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
-    blocks = (prefixes.drop("members").join(broadcast_if_small(lists), "token")
+    blocks = (prefixes.drop("members").join(broadcast_if_small(lists), ["token", "band"])
               .join(classes.select(*group, "id", "part", "start"), group)
-              .select("token", "id", "size", "part", "start", block.alias("block"),
+              .select("token", "band", "id", "size", "part", "start", "prefix_key", block.alias("block"),
                       F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-              .groupBy("token", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"))
-              .agg(F.collect_list(F.struct("id", "size", "part", "start")).alias("sets"))
+              .groupBy("token", "band", F.least("block", other).alias("x"), F.greatest("block", other).alias("y"))
+              .agg(F.collect_list(F.struct("id", "size", "part", "start", "prefix_key")).alias("sets"))
               .filter("size(sets) > 1"))
     # Blocks are few bytes but much work, so they are dealt out to all workers.
     links = blocks.select("sets").repartition(shard_count(spark)).mapInArrow(_compare(sets, percent), "a long, b long")
