@@ -14,6 +14,7 @@ from vaultsight.operators import (
     allocation,
     approximate,
     balances,
+    customers,
     experiment,
     forecast,
     ledger,
@@ -212,3 +213,13 @@ def allocation_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = warehouse_root(spark, tables_dir)
     days = publish(spark, ledger.day_totals(_txns(spark, tables_dir)), f"{root}/ledger_day_totals")
     return publish(spark, experiment.allocation_experiment(days), f"{root}/allocation_experiment")
+
+
+def unusual_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and withdrawals far above what the customer usually spends, to check for theft."""
+    return customers.unusual_debits(_txns(spark, tables_dir))
+
+
+def inactivity_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's risk of making no transaction in the coming month, to win it back in time."""
+    return customers.inactivity_risk(_txns(spark, tables_dir))
