@@ -13,20 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultsight.llm.compact_tables import CompactTable, write_compact
 from vaultsight.llm.hash_tables import (
     HashTable,
     mounted_path,
     new_job_folder,
     shard_count,
     shard_of,
-    stored,
     sum_by_key,
     write_arrays,
 )
@@ -36,19 +38,20 @@ from vaultsight.sources import table_path
 #: Tokens that a worker counts in memory before it hands the counts to Spark.
 TOKENS_AT_ONCE = 2_000_000
 
+#: Bytes of text whose n-grams are merged in one task's memory.
+SHARD_BYTES = 1 << 24
+
 #: Three words in a row. Each higher order adds about one table row per distinct n-gram of the corpus.
 DEFAULT_ORDER = 3
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
-# Counts of one shard on their way to its table. Contexts are run-length coded:
-# `runs` says how many of `words` follow each of them, `tails` holds the
-# contexts without their first word. The words and tails of n-grams are packed by ``_pack_repeated``.
-_COUNTS = ("level int, shard int, contexts binary, tails binary, runs binary, words binary, "
-           "counts binary, tokens long, types long, n1 long, n2 long, n3 long, n4 long")
-_EMPTY = {"contexts": b"", "tails": b"", "runs": b"", "words": b"", "counts": b"",
-          "tokens": 0, "types": 0, "n1": 0, "n2": 0, "n3": 0, "n4": 0}
-_RAW_WORDS = 0
+# Counts of one shard on their way to its table. `parts` is what ``_pack_ngrams`` makes of them.
+# Once the table is written, `sizes` alone goes on, with the level as _DONE less its number.
+_COUNTS = "level int, shard int, parts array<binary>, sizes array<bigint>"
+_SCHEMA = pa.schema([("level", pa.int32()), ("shard", pa.int32()), ("parts", pa.list_(pa.binary())),
+                     ("sizes", pa.list_(pa.int64()))])
+_RAW_WORDS, _DONE = 0, -1
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,9 @@ class LanguageModel:
 
     order: int
     words: HashTable                       # word -> occurrences
-    levels: tuple[HashTable, ...]          # n-gram -> count, for n from 1
-    contexts: tuple[HashTable, ...]        # context -> totals, for n from 2
+    endings: HashTable                     # word -> distinct words before it
+    levels: tuple[CompactTable, ...]       # n-gram -> count, for n from 2
+    contexts: tuple[CompactTable, ...]     # words before -> total, once, twice, more, for n from 2
     discounts: tuple[tuple[float, ...], ...]
     tokens: int
     types: int
@@ -74,127 +78,120 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _contexts(tokens: np.ndarray, position: np.ndarray, size: int) -> np.ndarray:
-    """Hash of the ``size`` tokens before each token, padded with starts."""
-    context = None
-    for back in range(size, 0, -1):
-        shifted = np.full(len(tokens), START)
-        shifted[back:] = tokens[:-back] if len(tokens) > back else tokens[:0]
-        shifted[position < back] = START
-        context = shifted if context is None else join_hashes(context, shifted)
-    return context if context is not None else np.zeros(len(tokens), np.uint64)
-
-
-def _pack_repeated(values: np.ndarray) -> bytes:
-    """Hashes that occur again and again as their distinct values and short indexes into these."""
-    distinct, index = np.unique(values, return_inverse=True)
-    return b"".join((np.uint64(len(distinct)).tobytes(), distinct.tobytes(),
-                     index.astype(np.min_scalar_type(len(distinct))).tobytes()))
-
-
-def _unpack_repeated(packed: bytes) -> np.ndarray:
-    if not packed:
-        return np.zeros(0, np.uint64)
-    size = int(np.frombuffer(packed, np.uint64, 1)[0])
-    distinct = np.frombuffer(packed, np.uint64, size, 8)
-    return distinct[np.frombuffer(packed, np.min_scalar_type(size), offset=8 + 8 * size)]
-
-
-def _pack_words(level: int, words: np.ndarray, counts: np.ndarray, shards: int) -> list[dict]:
-    cuts = np.searchsorted(shard_of(words, shards), np.arange(shards + 1))
-    return [_EMPTY | {"level": level, "shard": k, "words": words[a:b].tobytes(),
-                      "counts": counts[a:b].astype(np.uint64).tobytes()}
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-
-
-def _distinct_ngrams(contexts, tails, words, counts):
-    """Distinct (context, word) pairs ordered by context, then word, with summed counts."""
-    order = np.lexsort((words, contexts))
-    contexts, words = contexts[order], words[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])
-    first = np.flatnonzero(new)
-    sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
-    return contexts[first], tails[order[first]] if len(tails) else tails, words[first], sums
-
-
-def _pack_ngrams(level: int, contexts, tails, words, counts, shards: int) -> list[dict]:
-    contexts, tails, words, counts = _distinct_ngrams(contexts, tails, words, counts)
-    starts = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]) != 0)
-    runs = np.diff(starts, append=len(contexts)).astype(np.uint32)
-    heads = contexts[starts]
-    cuts = np.searchsorted(shard_of(heads, shards), np.arange(shards + 1))
-    ends = np.append(starts, len(contexts))
-    return [_EMPTY | {"level": level, "shard": k, "contexts": heads[a:b].tobytes(),
-                      "tails": _pack_repeated(tails[starts[a:b]]) if len(tails) else b"",
-                      "runs": runs[a:b].tobytes(), "words": _pack_repeated(words[ends[a]:ends[b]]),
-                      "counts": counts[ends[a]:ends[b]].astype(np.uint32).tobytes()}
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+def _before(tokens: np.ndarray, position: np.ndarray, back: int, start: np.integer) -> np.ndarray:
+    """The token ``back`` places before each one in its text, or ``start``."""
+    if not back:
+        return tokens
+    shifted = np.full(len(tokens), start, tokens.dtype)
+    shifted[back:] = tokens[:max(len(tokens) - back, 0)]
+    shifted[position < back] = start
+    return shifted
+
+
+def _joined(words: list[np.ndarray]) -> np.ndarray:
+    """Hash of each sequence of words."""
+    return reduce(join_hashes, words)
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers in as few bytes as the largest needs, compressed byte position by byte position."""
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return bytes([values.itemsize]) + zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def _unsqueezed(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[1:]), np.uint8)
+    return planes.reshape(packed[0], -1).T.copy().view(f"u{packed[0]}").ravel().astype(np.uint64)
+
+
+def _pack_ngrams(vocabulary: np.ndarray, ngram: list[np.ndarray], shards: int) -> list[dict]:
+    """Count n-grams, given by places in a sorted vocabulary, and pack them by shard.
+
+    The words before the last one decide the shard, so that all that follows them meets there.
+    """
+    size = len(ngram)
+    bits = np.uint64(64 // size % 64)
+    keys, counts = np.unique(reduce(lambda key, word: key << bits | word, ngram), return_counts=True)
+    last = ~np.uint64(0) if size == 1 else (np.uint64(1) << bits) - np.uint64(1)
+    ngram = [keys >> np.uint64(int(bits) * n) & last for n in range(size - 1, -1, -1)]
+    shard = shard_of(_joined([vocabulary[w] for w in ngram[:-1] or ngram]), shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    rows, place = [], np.zeros(len(vocabulary), np.uint64)
+    for k in np.flatnonzero(np.diff(cuts)):
+        part = order[cuts[k]:cuts[k + 1]]
+        words = [w[part] for w in ngram]
+        used = np.zeros(len(vocabulary), bool)
+        for w in words:
+            used[w] = True
+        used = np.flatnonzero(used)
+        place[used] = np.arange(len(used), dtype=np.uint64)
+        first, *others = (place[w] for w in words)
+        columns = (np.diff(vocabulary[used], prepend=np.uint64(0)), counts[part],
+                   np.diff(first, prepend=np.uint64(0)), *others)
+        rows.append({"level": size, "shard": int(k), "parts": [_squeezed(c) for c in columns], "sizes": []})
+    return rows
+
+
+def _unpack_ngrams(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Counts, then each word of the n-grams."""
+    vocabulary, counts, first, *others = map(_unsqueezed, parts)
+    vocabulary = np.cumsum(vocabulary, dtype=np.uint64)
+    return counts, *(vocabulary[w] for w in (np.cumsum(first, dtype=np.uint64), *others))
 
 
 def _count_texts(order: int, shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def flush() -> pa.RecordBatch:
-            tokens = np.concatenate([t for t, _ in held])
-            position = np.concatenate([p for _, p in held])
+        def flush() -> Iterator[pa.RecordBatch]:
+            tokens, position = map(np.concatenate, zip(*held))
             held.clear()
-            ones = np.ones(len(tokens), np.uint64)
-            rows = _pack_words(_RAW_WORDS, *sum_by_key(tokens, ones), shards)
-            tails = _contexts(tokens, position, order - 2) if order > 2 else tokens[:0]
-            rows += _pack_ngrams(order, _contexts(tokens, position, order - 1), tails, tokens,
-                                 ones, shards)
-            return pa.RecordBatch.from_pylist(rows, _schema())
+            for at in range(0, len(tokens), TOKENS_AT_ONCE):
+                begin = max(at - order + 1, 0)
+                part = slice(begin, at + TOKENS_AT_ONCE)
+                vocabulary, places = np.unique(np.append(tokens[part], START), return_inverse=True)
+                places = places.astype(np.uint64)
+                ngram = [_before(places[:-1], position[part], back, places[-1])[at - begin:]
+                         for back in range(order - 1, -1, -1)]
+                words = [row | {"level": _RAW_WORDS} for row in _pack_ngrams(vocabulary, ngram[-1:], shards)]
+                yield pa.RecordBatch.from_pylist(words + _pack_ngrams(vocabulary, ngram, shards), _SCHEMA)
 
         for batch in batches:
             for _, texts in text_chunks(batch, batch.schema.names[0]):
                 held.append(_tokens(texts))
                 if sum(len(t) for t, _ in held) >= TOKENS_AT_ONCE:
-                    yield flush()
+                    yield from flush()
         if held:
-            yield flush()
+            yield from flush()
     return count
 
 
-def _schema() -> pa.Schema:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    return pa.schema([(n, kinds[k]) for n, k in (c.split() for c in _COUNTS.split(", "))])
-
-
 def _merge_counts(folder: str, shards: int):
     """Write one shard of one level; hand on what the next lower level counts."""
 
     def merge(key, group: pd.DataFrame) -> pd.DataFrame:
         level, shard = int(key[0]), int(key[1])
-        joined = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
+        if level < 0:
+            return group
+        counts, *words = map(np.concatenate, zip(*map(_unpack_ngrams, group["parts"])))
+        keys = _joined(words)
+        order = np.argsort(keys)
+        first = order[np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)]
+        keys, counts = sum_by_key(keys, counts)
+        words = [w[first] for w in words]
+        rows = []
         if level in (_RAW_WORDS, 1):
-            words, counts = sum_by_key(joined("words", np.uint64), joined("counts", np.uint64))
-            write_arrays(f"{folder}/{level}", shard, keys=words, count=counts)
-            lower: list[dict] = []
+            write_arrays(f"{folder}/{level}", shard, keys=keys, count=counts)
         else:
-            runs = joined("runs", np.uint32)
-            tails, words = (np.concatenate([_unpack_repeated(x) for x in group[name]]) for name in ("tails", "words"))
-            contexts, tails, words, counts = _distinct_ngrams(
-                np.repeat(joined("contexts", np.uint64), runs),
-                np.repeat(tails, runs) if level > 2 else tails, words,
-                joined("counts", np.uint32).astype(np.uint64))
-            keys = join_hashes(contexts, words)
-            order = np.argsort(keys)
-            write_arrays(f"{folder}/{level}", shard, keys=keys[order], count=counts[order])
-            heads, *totals = sum_by_key(contexts, counts, *(
-                (pick(counts)).astype(np.uint64)
-                for pick in (lambda c: c == 1, lambda c: c == 2, lambda c: c > 2)))
-            write_arrays(f"{folder}/{level}-contexts", shard, keys=heads,
-                         **dict(zip(("total", "once", "twice", "more"), totals)))
-            ones = np.ones(len(words), np.uint64)
-            if level == 2:
-                lower = _pack_words(1, *sum_by_key(words, ones), shards)
-            else:
-                lower = _pack_ngrams(level - 1, tails, tails[:0], words, ones, shards)
-        sizes = {f"n{k}": int((counts == k).sum()) for k in range(1, 5)}
-        return pd.DataFrame([_EMPTY | {"level": level, "shard": shard, "types": len(counts),
-                                       "tokens": int(counts.sum())} | sizes, *lower])
+            write_compact(f"{folder}/{level}", shard, keys, counts)
+            write_compact(f"{folder}/{level}-contexts", shard, *sum_by_key(_joined(words[:-1]), counts, *(
+                chosen.astype(np.uint64) for chosen in (counts == 1, counts == 2, counts > 2))))
+            vocabulary, places = np.unique(np.concatenate(words[1:]), return_inverse=True)
+            rows = _pack_ngrams(vocabulary, np.split(places.astype(np.uint64), level - 1), shards)
+        sizes = [int(counts.sum()), len(counts), *(int((counts == k).sum()) for k in range(1, 5))]
+        return pd.DataFrame([{"level": _DONE - level, "shard": shard, "parts": [], "sizes": sizes}, *rows])
     return merge
 
 
@@ -212,19 +209,15 @@ def train_language_model(docs: DataFrame, text: str = "text",
     """Count the n-grams of every text and write the model's tables."""
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
-    spark = docs.sparkSession
-    shards, location = shard_count(spark), new_job_folder(spark, "language-model")
-    folder = mounted_path(location)
-    counts = docs.select(F.col(text).cast("string")).mapInArrow(_count_texts(order, shards), _COUNTS)
-    summary: dict[int, list[int]] = {}
-    for level in range(order, 0, -1):
-        merged = stored(counts.groupBy("level", "shard").applyInPandas(
-            _merge_counts(folder, shards), _COUNTS), f"{location}/merged-{level}")
-        names = ("tokens", "types", "n1", "n2", "n3", "n4")
-        for row in (merged.filter("types > 0").groupBy("level")
-                    .agg(*(F.sum(n).alias(n) for n in names)).collect()):
-            summary[row.level] = [row[n] for n in names]
-        counts = merged.filter("types = 0")
+    spark, text_column = docs.sparkSession, F.col(text).cast("string")
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    shards = max(shard_count(spark), size // SHARD_BYTES)
+    folder = mounted_path(new_job_folder(spark, "language-model"))
+    counts = docs.select(text_column).mapInArrow(_count_texts(order, shards), _COUNTS)
+    for _ in range(order):
+        counts = counts.groupBy("level", "shard").applyInPandas(_merge_counts(folder, shards), _COUNTS)
+    totals = counts.groupBy("level").agg(F.array(*(F.sum(F.col("sizes")[n]) for n in range(6))).alias("sizes"))
+    summary = {_DONE - row.level: row.sizes for row in totals.collect()}
     nothing = [0] * 6
     tokens, types, *_ = summary.get(_RAW_WORDS, nothing)
     discounts = tuple(_discounts(*summary.get(n, nothing)[2:]) for n in range(1, order + 1))
@@ -232,21 +225,28 @@ def train_language_model(docs: DataFrame, text: str = "text",
     freed = sum(d * n for d, n in zip(discounts[0][1:], (once, twice, kinds - once - twice)))
     return LanguageModel(
         order, HashTable(f"{folder}/{_RAW_WORDS}", shards),
-        tuple(HashTable(f"{folder}/{n}", shards) for n in range(1, order + 1)),
-        tuple(HashTable(f"{folder}/{n}-contexts", shards) for n in range(2, order + 1)),
+        HashTable(f"{folder}/1", shards),
+        tuple(CompactTable(HashTable(f"{folder}/{n}", shards)) for n in range(2, order + 1)),
+        tuple(CompactTable(HashTable(f"{folder}/{n}-contexts", shards), 4) for n in range(2, order + 1)),
         discounts, tokens, types, continuations,
         (freed / continuations if continuations else 1.0) / (types + 1))
 
 
 def _token_scores(model: LanguageModel, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
     """Log10 probability of each token after those before it in its text."""
-    _, count = model.levels[0].look_up(tokens, "count")
+    words, place = np.unique(np.append(tokens, START), return_inverse=True)
+    _, count = model.endings.look_up(words, "count")
     less = np.array(model.discounts[0])[np.minimum(count, 3).astype(np.int64)]
-    chance = (count - less) / max(model.continuations, 1) + model.unigram_weight
-    for n in range(2, model.order + 1):
-        context = _contexts(tokens, position, n - 1)
-        seen, total, *sizes = model.contexts[n - 2].look_up(context, "total", "once", "twice", "more")
-        _, count = model.levels[n - 1].look_up(join_hashes(context, tokens), "count", near=context)
+    chance = ((count - less) / max(model.continuations, 1) + model.unigram_weight)[place[:-1]]
+    before = [_before(tokens, position, back, START) for back in range(model.order - 1, 0, -1)]
+    for n, (ngrams, contexts) in enumerate(zip(model.levels, model.contexts), 2):
+        if n == 2:
+            last = _before(place[:-1], position, 1, place[-1])
+            context, (seen, total, *sizes) = before[-1], (v[last] for v in contexts.look_up(words, words))
+        else:
+            context = _joined(before[-(n - 1):])
+            seen, total, *sizes = contexts.look_up(context, context)
+        _, count = ngrams.look_up(join_hashes(context, tokens), context)
         discounts = np.array(model.discounts[n - 1])
         less = discounts[np.minimum(count, 3).astype(np.int64)]
         freed = sum(d * s for d, s in zip(discounts[1:], sizes))
@@ -267,7 +267,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str, text: str = "te
             for start, texts in text_chunks(batch, "text"):
                 tokens, position = _tokens(texts)
                 first = np.flatnonzero(position == 0)
-                known, count = model.words.look_up(tokens, "count")
+                words, place = np.unique(tokens, return_inverse=True)
+                known, count = (v[place] for v in model.words.look_up(words, "count"))
                 base = np.log10((count + 1.0) / (model.tokens + model.types + 1.0))
                 size = np.diff(first, append=len(tokens))
                 total = np.add.reduceat(_token_scores(model, tokens, position), first)
