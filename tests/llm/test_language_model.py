@@ -4,8 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from vaultsight.llm import language_model
 from vaultsight.llm.language_model import score_texts, train_language_model
 
 
@@ -84,3 +87,26 @@ def test_two_words_before_count(spark):
     asked = spark.createDataFrame([(1, "a b c"), (2, "a b e")], docs.schema)
     likely, unlikely = score_texts(asked, train_language_model(docs), "doc_id").sort("doc_id").collect()
     assert likely.score > unlikely.score + 0.1
+
+
+class _Numbers:
+    """Numbers words by the upper half of their hash."""
+
+    def look_up(self, words, column):
+        return np.ones(len(words), bool), (words >> np.uint64(32)) + np.uint64(1)
+
+
+@pytest.mark.parametrize("at_once", [1, 5, 7])
+def test_counts_do_not_depend_on_parts(monkeypatch, at_once):
+    batch = pa.RecordBatch.from_pydict({"text": ["a b a b c " * 9, None, "b", "a b c d e f g", ""]})
+
+    def ngrams():
+        counts = Counter()
+        for rows in language_model._count_texts(3, 4, _Numbers())(iter([batch, batch])):
+            for row in rows.to_pylist():
+                for count, *words in zip(*(c.tolist() for c in language_model._unpack_ngrams(row["parts"]))):
+                    counts[tuple(words)] += count
+        return counts
+    whole = ngrams()
+    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", at_once)
+    assert ngrams() == whole and whole.total() == 2 * (46 + 1 + 2 + 8 + 1)

@@ -32,7 +32,7 @@ from vaultsight.llm.hash_tables import (
     sum_by_key,
     write_arrays,
 )
-from vaultsight.llm.words import hash_words, join_hashes, text_chunks
+from vaultsight.llm.words import hash_words, join_hashes, mix, text_chunks
 from vaultsight.sources import table_path
 
 #: Tokens that a worker counts in memory before it hands the counts to Spark.
@@ -44,7 +44,10 @@ SHARD_BYTES = 1 << 24
 #: Three words in a row. Each higher order adds about one table row per distinct n-gram of the corpus.
 DEFAULT_ORDER = 3
 
-START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
+END = np.uint64(0x454E44)
+
+# Words are numbered from 1, frequent ones first. Nothing stands before a text, and an unknown word is in no n-gram.
+START, UNKNOWN = np.uint64(0), ~np.uint64(0)
 
 # Counts of one shard on their way to its table. `parts` is what ``_pack_ngrams`` makes of them.
 # Once the table is written, `sizes` alone goes on, with the level as _DONE less its number.
@@ -59,7 +62,7 @@ class LanguageModel:
     """Where the tables lie, and the few totals that scoring needs."""
 
     order: int
-    words: HashTable                       # word -> occurrences
+    words: HashTable                       # word -> occurrences, number
     endings: HashTable                     # word -> distinct words before it
     levels: tuple[CompactTable, ...]       # n-gram -> count, for n from 2
     contexts: tuple[CompactTable, ...]     # words before -> total, once, twice, more, for n from 2
@@ -78,7 +81,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _before(tokens: np.ndarray, position: np.ndarray, back: int, start: np.integer) -> np.ndarray:
+def _before(tokens: np.ndarray, position: np.ndarray, back: int, start: np.uint64 = START) -> np.ndarray:
     """The token ``back`` places before each one in its text, or ``start``."""
     if not back:
         return tokens
@@ -90,7 +93,7 @@ def _before(tokens: np.ndarray, position: np.ndarray, back: int, start: np.integ
 
 def _joined(words: list[np.ndarray]) -> np.ndarray:
     """Hash of each sequence of words."""
-    return reduce(join_hashes, words)
+    return reduce(join_hashes, words[1:], mix(words[0]))
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -105,7 +108,7 @@ def _unsqueezed(packed: bytes) -> np.ndarray:
     return planes.reshape(packed[0], -1).T.copy().view(f"u{packed[0]}").ravel().astype(np.uint64)
 
 
-def _pack_ngrams(vocabulary: np.ndarray, ngram: list[np.ndarray], shards: int) -> list[dict]:
+def _pack_ngrams(level: int, vocabulary: np.ndarray, ngram: list[np.ndarray], shards: int) -> list[dict]:
     """Count n-grams, given by places in a sorted vocabulary, and pack them by shard.
 
     The words before the last one decide the shard, so that all that follows them meets there.
@@ -114,49 +117,49 @@ def _pack_ngrams(vocabulary: np.ndarray, ngram: list[np.ndarray], shards: int) -
     bits = np.uint64(64 // size % 64)
     keys, counts = np.unique(reduce(lambda key, word: key << bits | word, ngram), return_counts=True)
     last = ~np.uint64(0) if size == 1 else (np.uint64(1) << bits) - np.uint64(1)
-    ngram = [keys >> np.uint64(int(bits) * n) & last for n in range(size - 1, -1, -1)]
-    shard = shard_of(_joined([vocabulary[w] for w in ngram[:-1] or ngram]), shards)
-    order = np.argsort(shard, kind="stable")
+    words = [vocabulary[keys >> np.uint64(int(bits) * n) & last] for n in range(size - 1, -1, -1)]
+    shard = shard_of(_joined(words[:-1] or words), shards)
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    rows, place = [], np.zeros(len(vocabulary), np.uint64)
+    rows = []
     for k in np.flatnonzero(np.diff(cuts)):
         part = order[cuts[k]:cuts[k + 1]]
-        words = [w[part] for w in ngram]
-        used = np.zeros(len(vocabulary), bool)
-        for w in words:
-            used[w] = True
-        used = np.flatnonzero(used)
-        place[used] = np.arange(len(used), dtype=np.uint64)
-        first, *others = (place[w] for w in words)
-        columns = (np.diff(vocabulary[used], prepend=np.uint64(0)), counts[part],
-                   np.diff(first, prepend=np.uint64(0)), *others)
-        rows.append({"level": size, "shard": int(k), "parts": [_squeezed(c) for c in columns], "sizes": []})
+        first, *others = (w[part] for w in words)
+        columns = counts[part], np.diff(first, prepend=np.uint64(0)), *others
+        rows.append({"level": level, "shard": int(k), "parts": [_squeezed(c) for c in columns], "sizes": []})
     return rows
 
 
 def _unpack_ngrams(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Counts, then each word of the n-grams."""
-    vocabulary, counts, first, *others = map(_unsqueezed, parts)
-    vocabulary = np.cumsum(vocabulary, dtype=np.uint64)
-    return counts, *(vocabulary[w] for w in (np.cumsum(first, dtype=np.uint64), *others))
+    counts, first, *others = map(_unsqueezed, parts)
+    return counts, np.cumsum(first, dtype=np.uint64), *others
+
+
+def _count_texts(level: int, shards: int, numbers: HashTable | None = None):
+    """Count the words of all texts, or their n-grams once words have numbers."""
+    order = max(level, 1)
 
+    def pack(tokens: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
+        words, places = np.unique(tokens, return_inverse=True)
+        if numbers is not None:
+            _, words = numbers.look_up(mix(words), "number")
+        vocabulary, of_word = np.unique(np.append(words, START), return_inverse=True)
+        places = of_word[places].astype(np.uint64)
+        return pa.RecordBatch.from_pylist(_pack_ngrams(level, vocabulary, [
+            _before(places, position, back)[order - 1:] for back in range(order - 1, -1, -1)], shards), _SCHEMA)
 
-def _count_texts(order: int, shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            tokens, position = map(np.concatenate, zip(*held))
+            # The first tokens of a part only stand before others; they were counted with the part before.
+            outside = np.zeros(order - 1, np.int64)
+            tokens, position = map(np.concatenate, zip((outside.astype(np.uint64) + END, outside), *held))
             held.clear()
-            for at in range(0, len(tokens), TOKENS_AT_ONCE):
-                begin = max(at - order + 1, 0)
-                part = slice(begin, at + TOKENS_AT_ONCE)
-                vocabulary, places = np.unique(np.append(tokens[part], START), return_inverse=True)
-                places = places.astype(np.uint64)
-                ngram = [_before(places[:-1], position[part], back, places[-1])[at - begin:]
-                         for back in range(order - 1, -1, -1)]
-                words = [row | {"level": _RAW_WORDS} for row in _pack_ngrams(vocabulary, ngram[-1:], shards)]
-                yield pa.RecordBatch.from_pylist(words + _pack_ngrams(vocabulary, ngram, shards), _SCHEMA)
+            for at in range(0, len(tokens) - order + 1, TOKENS_AT_ONCE):
+                part = slice(at, at + TOKENS_AT_ONCE + order - 1)
+                yield pack(tokens[part], position[part])
 
         for batch in batches:
             for _, texts in text_chunks(batch, batch.schema.names[0]):
@@ -182,14 +185,18 @@ def _merge_counts(folder: str, shards: int):
         keys, counts = sum_by_key(keys, counts)
         words = [w[first] for w in words]
         rows = []
-        if level in (_RAW_WORDS, 1):
+        if level == _RAW_WORDS:
+            rank = np.argsort(np.argsort(~counts, kind="stable"))
+            write_arrays(f"{folder}/{level}", shard, keys=keys, count=counts,
+                         number=(rank * shards + shard + 1).astype(np.uint64))
+        elif level == 1:
             write_arrays(f"{folder}/{level}", shard, keys=keys, count=counts)
         else:
             write_compact(f"{folder}/{level}", shard, keys, counts)
             write_compact(f"{folder}/{level}-contexts", shard, *sum_by_key(_joined(words[:-1]), counts, *(
                 chosen.astype(np.uint64) for chosen in (counts == 1, counts == 2, counts > 2))))
             vocabulary, places = np.unique(np.concatenate(words[1:]), return_inverse=True)
-            rows = _pack_ngrams(vocabulary, np.split(places.astype(np.uint64), level - 1), shards)
+            rows = _pack_ngrams(level - 1, vocabulary, np.split(places.astype(np.uint64), level - 1), shards)
         sizes = [int(counts.sum()), len(counts), *(int((counts == k).sum()) for k in range(1, 5))]
         return pd.DataFrame([{"level": _DONE - level, "shard": shard, "parts": [], "sizes": sizes}, *rows])
     return merge
@@ -213,18 +220,21 @@ def train_language_model(docs: DataFrame, text: str = "text",
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     shards = max(shard_count(spark), size // SHARD_BYTES)
     folder = mounted_path(new_job_folder(spark, "language-model"))
-    counts = docs.select(text_column).mapInArrow(_count_texts(order, shards), _COUNTS)
-    for _ in range(order):
-        counts = counts.groupBy("level", "shard").applyInPandas(_merge_counts(folder, shards), _COUNTS)
-    totals = counts.groupBy("level").agg(F.array(*(F.sum(F.col("sizes")[n]) for n in range(6))).alias("sizes"))
-    summary = {_DONE - row.level: row.sizes for row in totals.collect()}
+    texts, summary = docs.select(text_column), {}
+    words = HashTable(f"{folder}/{_RAW_WORDS}", shards)
+    for level, numbers in ((_RAW_WORDS, None), (order, words)):
+        counts = texts.mapInArrow(_count_texts(level, shards, numbers), _COUNTS)
+        for _ in range(max(level, 1)):
+            counts = counts.groupBy("level", "shard").applyInPandas(_merge_counts(folder, shards), _COUNTS)
+        totals = counts.groupBy("level").agg(F.array(*(F.sum(F.col("sizes")[n]) for n in range(6))).alias("sizes"))
+        summary |= {_DONE - row.level: row.sizes for row in totals.collect()}
     nothing = [0] * 6
     tokens, types, *_ = summary.get(_RAW_WORDS, nothing)
     discounts = tuple(_discounts(*summary.get(n, nothing)[2:]) for n in range(1, order + 1))
     continuations, kinds, once, twice, *_ = summary.get(1, nothing)
     freed = sum(d * n for d, n in zip(discounts[0][1:], (once, twice, kinds - once - twice)))
     return LanguageModel(
-        order, HashTable(f"{folder}/{_RAW_WORDS}", shards),
+        order, words,
         HashTable(f"{folder}/1", shards),
         tuple(CompactTable(HashTable(f"{folder}/{n}", shards)) for n in range(2, order + 1)),
         tuple(CompactTable(HashTable(f"{folder}/{n}-contexts", shards), 4) for n in range(2, order + 1)),
@@ -232,19 +242,21 @@ def train_language_model(docs: DataFrame, text: str = "text",
         (freed / continuations if continuations else 1.0) / (types + 1))
 
 
-def _token_scores(model: LanguageModel, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token after those before it in its text."""
-    words, place = np.unique(np.append(tokens, START), return_inverse=True)
-    _, count = model.endings.look_up(words, "count")
+def _token_scores(model: LanguageModel, words: np.ndarray, place: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token after those before it in its text.
+
+    Tokens are places in a list of distinct word numbers, the last of which is ``START``.
+    """
+    _, count = model.endings.look_up(mix(words), "count")
     less = np.array(model.discounts[0])[np.minimum(count, 3).astype(np.int64)]
-    chance = ((count - less) / max(model.continuations, 1) + model.unigram_weight)[place[:-1]]
-    before = [_before(tokens, position, back, START) for back in range(model.order - 1, 0, -1)]
+    chance = ((count - less) / max(model.continuations, 1) + model.unigram_weight)[place]
+    tokens = words[place]
     for n, (ngrams, contexts) in enumerate(zip(model.levels, model.contexts), 2):
+        context = _joined([_before(tokens, position, back) for back in range(n - 1, 0, -1)])
         if n == 2:
-            last = _before(place[:-1], position, 1, place[-1])
-            context, (seen, total, *sizes) = before[-1], (v[last] for v in contexts.look_up(words, words))
+            last = _before(place, position, 1, len(words) - 1)
+            seen, total, *sizes = (v[last] for v in contexts.look_up(mix(words), mix(words)))
         else:
-            context = _joined(before[-(n - 1):])
             seen, total, *sizes = contexts.look_up(context, context)
         _, count = ngrams.look_up(join_hashes(context, tokens), context)
         discounts = np.array(model.discounts[n - 1])
@@ -268,10 +280,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str, text: str = "te
                 tokens, position = _tokens(texts)
                 first = np.flatnonzero(position == 0)
                 words, place = np.unique(tokens, return_inverse=True)
-                known, count = (v[place] for v in model.words.look_up(words, "count"))
+                known, count, number = model.words.look_up(mix(words), "count", "number")
+                numbers = np.append(np.where(known, number, UNKNOWN), START)
+                known, count = known[place], count[place]
                 base = np.log10((count + 1.0) / (model.tokens + model.types + 1.0))
                 size = np.diff(first, append=len(tokens))
-                total = np.add.reduceat(_token_scores(model, tokens, position), first)
+                total = np.add.reduceat(_token_scores(model, numbers, place, position), first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(size),
                      pa.array(np.add.reduceat(known.astype(np.int64), first)),
