@@ -35,7 +35,8 @@ from vaultsight.llm.hash_tables import (
 from vaultsight.llm.words import hash_words, join_hashes, mix, text_chunks
 from vaultsight.sources import table_path
 
-#: Tokens that a worker counts in memory before it hands the counts to Spark.
+#: Tokens that a worker counts in memory before it hands the counts to Spark. At order 3 a word's
+#: place among them must fit into 21 bits, so 2,097,000 is the most.
 TOKENS_AT_ONCE = 2_000_000
 
 #: Bytes of text whose n-grams are merged in one task's memory.
