@@ -302,6 +302,20 @@ def test_late_rows_correct_reported_outages(spark, monkeypatch):
     assert_same_rows(got, duck_for(tables), STORAGE_OUTAGE_STREAM_SQL)
 
 
+def test_outages_add_a_repeated_batch_once_and_keep_no_days_in_memory(spark):
+    # Made-up flows; the batch comes again, as after a stop before its checkpoint.
+    flows = spark.createDataFrame([(1, 5), (1, 7), (2, 3)], "customer_id bigint, flow bigint")
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/days"
+    for batch_id in (0, 0, 1):
+        updates.add_batch(flows, table, batch_id)
+    total = updates.summed_rows(updates.read_updates(spark, table, flows.schema), ["customer_id"])
+    assert sorted(tuple(r) for r in total.collect()) == [(1, 24), (2, 6)]
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ledger = os.path.join(data_root(), "odd", "customer_transactions.parquet")
+    follow_outages(streams.read_stream(spark, ledger, "customer_transactions"), state)
+    assert not os.path.exists(f"{state}/checkpoint/state")
+
+
 def test_month_close_resumes_and_takes_up_what_arrives_later(spark, scratch_checkpoint, monkeypatch):
     source = os.path.join(data_root(), "sf0.001")
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")

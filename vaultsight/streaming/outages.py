@@ -1,8 +1,9 @@
 """Periods in which a customer's balance buys no storage, kept current as ledger rows arrive.
 
-The stream keeps every customer's flow per day. After each micro-batch the
+Each micro-batch adds its flows per customer and day to a table of days. Then the
 periods of the customers it touched are found again from their days, so a late
-row lengthens, splits, joins or removes periods that were reported before.
+row lengthens, splits, joins or removes periods that were reported before. The
+days are kept in that table only: no task has to hold its share of them in memory.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from vaultsight.operators.ledger import DAY_FLOW
 from vaultsight.plans.storage import warehouse_root
 from vaultsight.sources.tables import table_path
 from vaultsight.streaming.streams import drain, read_stream
-from vaultsight.streaming.updates import add_batch, compact, newest_rows
+from vaultsight.streaming.updates import BATCH_COL, add_batch, compact, newest_rows, read_updates, summed_rows
 
 _DAY = ["customer_id", "txn_date"]
 
@@ -43,22 +44,22 @@ def follow_outages(txns: DataFrame, state_dir: str) -> DataFrame:
     """Drain the ledger stream; return the current periods of all customers."""
     spark = txns.sparkSession
     days, periods = f"{state_dir}/days", f"{state_dir}/periods"
-    totals = (txns.where(F.col("txn_date").isNotNull()).groupBy(*_DAY)
-              .agg(F.sum(credit_rule_amount()).alias(DAY_FLOW)))
+    flows = txns.where(F.col("txn_date").isNotNull()).select(*_DAY, credit_rule_amount().alias(DAY_FLOW))
     # One row per customer, so that a customer without periods replaces its earlier ones too.
     runs = F.struct("first_day", "last_day", "days", "lowest_balance")
     by_customer = lambda found: found.groupBy("customer_id").agg(F.collect_list(runs).alias("periods"))
-    schema = by_customer(storage_outages(spark.createDataFrame([], totals.schema))).schema
+    schema = by_customer(storage_outages(spark.createDataFrame([], flows.schema))).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch, days, batch_id)
-        touched = batch.select("customer_id").distinct()
-        known = newest_rows(spark, days, _DAY, totals.schema).join(touched, "customer_id", "left_semi")
+        add_batch(summed_rows(batch, _DAY), days, batch_id)
+        updates = read_updates(spark, days, flows.schema)
+        touched = updates.where(F.col(BATCH_COL) == batch_id).select("customer_id").distinct()
+        known = summed_rows(updates.join(touched, "customer_id", "left_semi"), _DAY)
         found = touched.join(by_customer(storage_outages(known)), "customer_id", "left")
         add_batch(found, periods, batch_id)
 
-    drain(totals, state_dir, handle, "update")
-    compact(spark, days, _DAY, totals.schema)
+    drain(flows, state_dir, handle)
+    compact(spark, days, _DAY, flows.schema, order=None)
     compact(spark, periods, ["customer_id"], schema)
     return newest_rows(spark, periods, ["customer_id"], schema).select("customer_id", F.inline("periods"))
 
@@ -66,7 +67,7 @@ def follow_outages(txns: DataFrame, state_dir: str) -> DataFrame:
 def storage_outage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods without storage of every customer, from the ledger read as a stream."""
     return follow_outages(read_stream(spark, table_path(tables_dir, "customer_transactions"), "customer_transactions"),
-                          f"{warehouse_root(spark, tables_dir)}/streams/storage_outages")
+                          f"{warehouse_root(spark, tables_dir)}/streams/storage_periods")
 
 
 STORAGE_OUTAGE_STREAM_SQL = f"""

@@ -5,13 +5,16 @@ there are many of them, a run ends by writing the newest rows as a base, and
 later batches are kept with that base. Reading the result therefore costs as much
 as its keys and the last few batches, however old the stream is.
 
-A batch that is replayed after a failure adds the same rows under the same
-number, so a restart counts nothing twice. A base is written only when every
-batch before it has been committed to the stream's checkpoint.
+A batch that is replayed after a failure adds nothing if its rows are there
+already, so a restart counts nothing twice, also where the rows of a key are summed
+up. A base is written only when every batch before it has been committed to the
+stream's checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,10 +34,11 @@ def _batches(spark: SparkSession, table: str) -> tuple[str | None, str]:
 
 
 def add_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Add the changed rows of one micro-batch."""
+    """Add the changed rows of one micro-batch, unless an earlier try has added them."""
     _, folder = _batches(rows.sparkSession, table)
-    rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(
-        f"{folder}/batch={batch_id:012d}")
+    name = f"batch={batch_id:012d}"
+    if not any(child.startswith(name) for child in committed_children(rows.sparkSession, folder)):
+        rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.parquet(f"{folder}/{name}-{uuid.uuid4().hex[:8]}")
 
 
 def read_updates(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -59,9 +63,19 @@ def _newest(updates: DataFrame, keys: list[str], order: str) -> DataFrame:
     return updates.groupBy(*keys).agg(F.max_by(values, F.expr(order)).alias("v")).select(*keys, "v.*")
 
 
+def summed_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with the sums of its values, for tables whose batches hold changes of them."""
+    values = [c for c in updates.columns if c not in (*keys, BATCH_COL)]
+    return updates.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in values))
+
+
 def compact(spark: SparkSession, table: str, keys: list[str], schema: StructType,
-            order: str = BATCH_COL) -> None:
-    """Write a new base if enough batches have gathered. No batch may be in progress."""
+            order: str | None = BATCH_COL) -> None:
+    """Write a new base if enough batches have gathered. No batch may be in progress.
+
+    Without an ``order`` the rows of a key are summed up.
+    """
     _, folder = _batches(spark, table)
     if len(committed_children(spark, folder)) >= COMPACT_AFTER:
-        write_snapshot(_newest(read_updates(spark, table, schema), keys, order), f"{table}/base")
+        updates = read_updates(spark, table, schema)
+        write_snapshot(_newest(updates, keys, order) if order else summed_rows(updates, keys), f"{table}/base")
