@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsight.functions import floor_at_zero, month_label, round_ratio
+from vaultsight.functions import credit_rule_amount, floor_at_zero, month_label, round_ratio
 from vaultsight.functions.expressions import normalized_type_sql, round_ratio_sql
 from vaultsight.operators.ledger import DAY_FLOW, as_day_totals
 
@@ -81,11 +81,13 @@ def month_end_balance(txns: DataFrame, horizon: Column | None = None) -> DataFra
 
     Idle months carry the balance forward; a month's row is the balance after
     all transactions dated on or before its last day. The horizon is the
-    ledger's latest month unless a date in another month is given.
+    ledger's latest month unless a date in another month is given. Accepts the
+    ledger or its day totals.
     """
-    monthly = (daily_flows(txns)
+    flow = F.col(DAY_FLOW) if DAY_FLOW in txns.columns else credit_rule_amount()
+    monthly = (txns.where(F.col("txn_date").isNotNull())
                .groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
-               .agg(F.sum("flow").alias("flow")))
+               .agg(F.sum(F.coalesce(flow, F.lit(0).cast("long"))).alias("flow")))
     w = Window.partitionBy("customer_id").orderBy("month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = horizon_day(txns) if horizon is None else horizon
@@ -112,17 +114,17 @@ def daily_balance(txns: DataFrame, horizon: Column | None = None) -> DataFrame:
 
 
 def balance_before(txns: DataFrame, days: DataFrame) -> DataFrame:
-    """For distinct (customer_id, day) rows, the balance at the end of the day before; 0 at first.
+    """Add ``balance``, the customer's at the end of the day before ``day``; 0 at first.
 
     Days and flows are interleaved per customer and summed up, so no customer's
     days are ever paired with its transactions.
     """
     flows = daily_flows(txns).select("customer_id", F.col("txn_date").alias("day"), F.lit(1).alias("kind"), "flow")
-    asked = days.select("customer_id", "day", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("flow"))
+    asked = days.withColumn("kind", F.lit(0)).withColumn("flow", F.lit(0).cast("long"))
     so_far = (Window.partitionBy("customer_id").orderBy("day", "kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (asked.unionByName(flows).withColumn("balance", F.sum("flow").over(so_far))
-            .where("kind = 0").select("customer_id", "day", "balance"))
+    return (asked.unionByName(flows, allowMissingColumns=True).withColumn("balance", F.sum("flow").over(so_far))
+            .where("kind = 0").select(*days.columns, "balance"))
 
 
 def balance_growth_share_strict(txns: DataFrame, threshold_pct: int = 5) -> DataFrame:

@@ -1,17 +1,13 @@
 """Placing ledger activity on the node that held the customer's data that day.
 
-The stay covering a day is found with an as-of lookup instead of an interval
-join: the preferred stay of each start day and the days to place are
-interleaved per customer, and a running ``last`` picks the highest-priority
-stay that started on or before the day. When that stay has already ended,
-only stays that overlap a later stay can still cover the day, so the fallback
-interval join is limited to those (rare) stays and to the days left unplaced. No customer's stays are ever paired
-with all of its days.
+Each customer's stays are listed in one row, which meets the days to place by
+customer. Days are one per customer and calendar day or month, never ledger rows,
+so neither side of that join grows with a busy customer's transactions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultsight.functions import OPEN_END, credit_rule_amount, floor_at_zero, month_label
@@ -20,79 +16,39 @@ from vaultsight.operators.assignments import with_region_names
 from vaultsight.operators.balances import MONTH_END_BALANCE_SQL, month_end_balance
 
 
-def placement_stays(nodes: DataFrame) -> DataFrame:
-    """Usable stays: a node is named, the end is not before the start (NULL end is
-    open), and exact repeats count once."""
+def usable_stays(nodes: DataFrame) -> DataFrame:
+    """Stays that name a node and do not end before they start; a NULL end is open. Repeats are kept."""
     end = F.coalesce(F.col("end_date"), F.lit(OPEN_END))
     return (nodes.where(F.col("node_id").isNotNull() & (end >= F.col("start_date")))
-            .select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"))
-            .distinct())
+            .select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date")))
+
+
+def placement_stays(nodes: DataFrame) -> DataFrame:
+    """Usable stays, of which exact repeats count once."""
+    return usable_stays(nodes).distinct()
 
 
 def stay_on_day(days: DataFrame, stays: DataFrame) -> DataFrame:
-    """For distinct (customer_id, day) rows, the region and node of the covering stay.
+    """Add the region and node of the stay covering the ``day`` of each row's customer.
 
     Among covering stays the latest start wins, then the smaller node, then the
-    smaller region; both are NULL when no stay covers the day. Stays are first
-    reduced to the preferred stay per customer and start day, so every window
-    here holds at most one row per customer and calendar day, however many
-    stays a customer has.
+    smaller region; both are NULL when no stay covers the day. All columns of
+    ``days`` are kept. Stays may be repeated.
     """
-    stay = F.struct("start_date", "end_date", "region_id", "node_id")
-    start_days = (stays.groupBy("customer_id", "start_date")
-                  .agg(F.min_by(stay, F.struct("node_id", "region_id")).alias("stay"),
-                       F.count(F.lit(1)).alias("starts"))
-                  .withColumn("next_start", F.lead("start_date").over(
-                      Window.partitionBy("customer_id").orderBy("start_date"))))
-    stay_events = start_days.select("customer_id", F.col("start_date").alias("d"),
-                                    F.lit(0).alias("kind"), "stay")
-    day_events = days.select("customer_id", F.col("day").alias("d"), F.lit(1).alias("kind"),
-                             F.lit(None).cast(stay_events.schema["stay"].dataType).alias("stay"))
-    w = (Window.partitionBy("customer_id").orderBy("d", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    asof = (stay_events.unionByName(day_events)
-            .withColumn("cand", F.last("stay", ignorenulls=True).over(w))
-            .where(F.col("kind") == 1)
-            .select("customer_id", F.col("d").alias("day"), "cand"))
-    covered = F.col("cand.end_date") >= F.col("day")
-    placed = asof.where(covered).select(
-        "customer_id", "day", F.col("cand.region_id").alias("region_id"),
-        F.col("cand.node_id").alias("node_id"))
-    open_days = asof.where(~covered | F.col("cand").isNull()).select("customer_id", "day")
-
-    # Only a stay that shares its start day with another stay, or that is still
-    # running when the next start day comes, can cover a day the as-of lookup
-    # left open.
-    overlapping = (stays.join(start_days.select("customer_id", "start_date", "starts",
-                                                "next_start"),
-                              ["customer_id", "start_date"])
-                   .where((F.col("starts") > 1) | (F.col("next_start") <= F.col("end_date")))
-                   .select("customer_id", "region_id", "node_id", "start_date", "end_date"))
-    # Join on customer and month, each overlapping stay listed under the months
-    # it covers up to the last day to place, so a day meets only the stays
-    # active in its month.
-    last_day = days.agg(F.max("day")).scalar()
-    by_month = overlapping.where(F.col("start_date") <= last_day).withColumn(
-        "month", F.explode(F.sequence(F.trunc("start_date", "month"),
-                                      F.trunc(F.least(F.col("end_date"), last_day), "month"),
-                                      F.expr("INTERVAL 1 MONTH"))))
-    fallback = (open_days.withColumn("month", F.trunc("day", "month"))
-                .join(by_month, ["customer_id", "month"])
-                .where((F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date")))
-                .groupBy("customer_id", "day")
-                .agg(F.max_by(F.struct("region_id", "node_id"),
-                              F.struct("start_date", (-F.col("node_id")).alias("n"),
-                                       (-F.col("region_id")).alias("r"))).alias("best"))
-                .select("customer_id", "day", "best.region_id", "best.node_id"))
-    found = placed.unionByName(fallback)
-    return days.select("customer_id", "day").join(found, ["customer_id", "day"], "left")
+    # The best stay is the largest of these.
+    stay = F.struct("start_date", (-F.col("node_id")).alias("n"), (-F.col("region_id")).alias("r"), "end_date")
+    listed = stays.groupBy("customer_id").agg(F.collect_set(stay).alias("stays"))
+    covers = lambda s: (s["start_date"] <= F.col("day")) & (F.col("day") <= s["end_date"])
+    return (days.join(listed, "customer_id", "left")
+            .withColumn("best", F.array_max(F.filter("stays", covers)))
+            .select(*days.columns, (-F.col("best.r")).alias("region_id"), (-F.col("best.n")).alias("node_id")))
 
 
 def transactions_with_node(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each dated transaction with the region and node of the stay covering its day."""
     dated = txns.where(F.col("txn_date").isNotNull())
     days = dated.select("customer_id", F.col("txn_date").alias("day")).distinct()
-    placed = stay_on_day(days, placement_stays(nodes)).withColumnRenamed("day", "txn_date")
+    placed = stay_on_day(days, usable_stays(nodes)).withColumnRenamed("day", "txn_date")
     return (dated.join(placed, ["customer_id", "txn_date"], "left")
             .select("customer_id", "txn_date", "txn_type", "txn_amount", "region_id", "node_id"))
 
@@ -105,11 +61,12 @@ def region_monthly_net_flow(txns: DataFrame, nodes: DataFrame, regions: DataFram
     daily = (txns.where(F.col("txn_date").isNotNull())
              .groupBy("customer_id", F.col("txn_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum(credit_rule_amount()).alias("flow")))
-    placed = stay_on_day(daily.select("customer_id", "day"), placement_stays(nodes))
-    joined = daily.join(placed, ["customer_id", "day"], "inner")
-    agg = (joined.groupBy("region_id", month_label("day").alias("txn_month"))
+    region_month = ["region_id", "txn_month"]
+    agg = (stay_on_day(daily, usable_stays(nodes)).withColumn("txn_month", month_label("day"))
+           .groupBy("customer_id", *region_month).agg(F.sum("n").alias("n"), F.sum("flow").alias("flow"))
+           .groupBy(*region_month)
            .agg(F.sum("n").alias("txn_count"),
-                F.count_distinct("customer_id").alias("customers"),
+                F.count("customer_id").alias("customers"),
                 F.coalesce(F.sum("flow"), F.lit(0).cast("long")).alias("net_flow")))
     return (agg.join(regions.select("region_id", "region_name"), "region_id", "left")
             .select("region_id", "region_name", "txn_month", "txn_count", "customers",
@@ -119,9 +76,7 @@ def region_monthly_net_flow(txns: DataFrame, nodes: DataFrame, regions: DataFram
 def placed_month_ends(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     """month_end_balance rows placed on the stay covering the month's last day."""
     meb = month_end_balance(txns).withColumn("day", F.last_day(F.to_date("txn_month", "yyyy-MM")))
-    placed = stay_on_day(meb.select("customer_id", "day"), placement_stays(nodes))
-    return (meb.join(placed, ["customer_id", "day"], "inner")
-            .where(F.col("node_id").isNotNull()))
+    return stay_on_day(meb, usable_stays(nodes)).where(F.col("node_id").isNotNull())
 
 
 def region_month_end_storage(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
