@@ -12,6 +12,7 @@ from vaultsight.plans import assignment_jobs
 #: The most shuffles by key that each report may plan.
 SHUFFLES = {
     "node_month_end_storage": 4,
+    "overdue_rotations": 5,
 }
 
 

@@ -103,17 +103,14 @@ def reallocation_percentiles(nodes: DataFrame, regions: DataFrame,
     return with_region_names(pct, regions).select("region_id", "region_name", *[name for name, _ in ps])
 
 
-def clean_stays(nodes: DataFrame) -> DataFrame:
-    """Distinct stays that name a node, with a NULL end read as the open sentinel."""
-    return (nodes.where(F.col("node_id").isNotNull())
-            .select("customer_id", "region_id", "node_id", "start_date",
-                    F.coalesce(F.col("end_date"), F.lit(OPEN_END)).alias("end_date"))
-            .distinct())
+def _named_stays(nodes: DataFrame) -> DataFrame:
+    return nodes.where(F.col("node_id").isNotNull()).select(
+        "customer_id", "region_id", "node_id", "start_date", F.coalesce(F.col("end_date"), F.lit(OPEN_END)).alias("end_date"))
 
 
-def _stay_order() -> list[str]:
-    """Order of a customer's stays after the start day: end, node, region."""
-    return ["end_date", "node_id", "region_id"]
+def clean_stays(nodes: DataFrame) -> DataFrame:
+    """Distinct stays that name a node, with a NULL end read as the open sentinel."""
+    return _named_stays(nodes).distinct()
 
 
 def merged_stays(nodes: DataFrame) -> DataFrame:
@@ -126,42 +123,29 @@ def numbered_merged_stays(nodes: DataFrame) -> DataFrame:
 
     Each row is the time a customer spent before moving to a different node.
     A run ending in an open stay stays open. Stays are ordered by start, end,
-    node and region. The scan for run boundaries is split by start day: within
-    a day a small window compares neighbours, and a window over one row per
-    customer and start day carries the previous day's last stay and the
-    number of runs so far, so no window ever holds all stays of a customer.
+    node and region. Those of one start day are listed in one row, so the window
+    that counts runs holds one row per customer and start day. Stays are dealt
+    out by customer once, which serves all steps.
     """
-    stays = clean_stays(nodes)
-    key = ["customer_id", "start_date"]
-    within = Window.partitionBy(*key).orderBy(*_stay_order())
-    here = F.struct("region_id", "node_id")
-    local = (stays.withColumn("pos", F.row_number().over(within))
-             .withColumn("prev", F.lag(here).over(within)))
-    local = local.withColumn(
-        "local_change", ((F.col("pos") > 1) & (F.col("prev") != here)).cast("int"))
-    order = F.struct(*_stay_order())
-    per_day = local.groupBy(*key).agg(
-        F.min_by(here, order).alias("first"),
-        F.max_by(here, order).alias("last"),
-        F.sum("local_change").alias("inner_changes"))
-    days = Window.partitionBy("customer_id").orderBy("start_date")
-    prev_last = F.lag("last").over(days)
-    per_day = per_day.withColumn(
-        "first_change", (prev_last.isNull() | (prev_last != F.col("first"))).cast("int"))
-    per_day = per_day.withColumn(
-        "runs_before",
-        F.coalesce(F.sum(F.col("first_change") + F.col("inner_changes"))
-                   .over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = local.join(per_day.select(*key, "first_change", "runs_before"), key)
-    flag = F.when(F.col("pos") == 1, F.col("first_change")).otherwise(F.col("local_change"))
-    runs = joined.withColumn(
-        "run", F.col("runs_before")
-        + F.sum(flag).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = (_named_stays(nodes).repartition("customer_id").groupBy("customer_id", "start_date")
+            .agg(F.array_sort(F.collect_set(F.struct("end_date", "node_id", "region_id"))).alias("stays")))
+    by_day = Window.partitionBy("customer_id").orderBy("start_date")
+    place = lambda stay: F.struct(stay["region_id"].alias("region_id"), stay["node_id"].alias("node_id"))
+    stays_before = F.concat(F.array("last_before"), F.slice("stays", 1, F.size("stays") - 1))
+    changes = F.zip_with("stays", stays_before, lambda stay, before: (place(stay) != place(before)).cast("long"))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    runs = (days.withColumn("last_before", F.lag(F.element_at("stays", -1)).over(by_day))
+            .withColumn("changes", changes)
+            .withColumn("runs_before", F.coalesce(F.sum(total("changes")).over(
+                by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select("customer_id", "start_date", "runs_before", "changes", F.posexplode("stays").alias("pos", "stay"))
+            .select("customer_id", "start_date", "stay.*",
+                    (F.col("runs_before") + total(F.slice("changes", 1, F.col("pos") + 1))).alias("run")))
     return (runs.groupBy("customer_id", "run")
             .agg(F.first("region_id").alias("region_id"),
                  F.first("node_id").alias("node_id"),
                  F.min("start_date").alias("start_date"),
-                 F.max_by("end_date", F.struct("start_date", *_stay_order())).alias("end_date"))
+                 F.max_by("end_date", F.struct("start_date", "end_date", "node_id", "region_id")).alias("end_date"))
             .select("customer_id", "region_id", "node_id", "start_date", "end_date", "run"))
 
 
