@@ -13,6 +13,7 @@ from vaultsight.plans import assignment_jobs
 SHUFFLES = {
     "node_month_end_storage": 4,
     "overdue_rotations": 5,
+    "stay_quality_report": 1,
 }
 
 
