@@ -14,6 +14,7 @@ SHUFFLES = {
     "node_month_end_storage": 4,
     "overdue_rotations": 5,
     "stay_quality_report": 1,
+    "node_rebalance_load": 4,
 }
 
 

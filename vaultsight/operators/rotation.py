@@ -16,7 +16,7 @@ from vaultsight.operators.assignments import (
     with_region_names,
 )
 from vaultsight.operators.balances import balance_before
-from vaultsight.operators.placement import placement_stays
+from vaultsight.operators.placement import usable_stays
 
 #: Stays of one customer whose predecessors are found together.
 STAYS_AT_ONCE = 512
@@ -28,14 +28,14 @@ def node_rebalance_load(txns: DataFrame, nodes: DataFrame) -> DataFrame:
     A move is a stay on another node than the customer's stay before it. It
     carries the customer's balance at the end of the day before, floored at zero.
     """
-    runs = numbered_merged_stays(placement_stays(nodes)).select("customer_id", "run", "region_id", "node_id", "start_date")
-    before = runs.select("customer_id", (F.col("run") + 1).alias("run"), F.col("region_id").alias("old_region"),
-                         F.col("node_id").alias("old_node"))
-    moves = runs.join(before, ["customer_id", "run"]).withColumnRenamed("start_date", "day")
-    carried = balance_before(txns, moves.select("customer_id", "day").distinct())
+    by_run = Window.partitionBy("customer_id").orderBy("run")
+    moves = (numbered_merged_stays(usable_stays(nodes))
+             .select("customer_id", "region_id", "node_id", F.col("start_date").alias("day"),
+                     F.lag("region_id").over(by_run).alias("old_region"), F.lag("node_id").over(by_run).alias("old_node"))
+             .where(F.col("old_node").isNotNull()))
     here = lambda region, node, onto: F.struct(F.col(region).alias("region_id"), F.col(node).alias("node_id"),
                                                F.lit(onto).alias("onto"))
-    sides = (moves.join(carried, ["customer_id", "day"])
+    sides = (balance_before(txns, moves)
              .select(month_label("day").alias("txn_month"), floor_at_zero("balance").alias("storage"),
                      F.explode(F.array(here("region_id", "node_id", True), here("old_region", "old_node", False))).alias("side"))
              .select("side.*", "txn_month", "storage"))
