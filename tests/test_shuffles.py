@@ -15,6 +15,7 @@ SHUFFLES = {
     "overdue_rotations": 5,
     "stay_quality_report": 1,
     "node_rebalance_load": 4,
+    "node_capacity_headroom": 5,
 }
 
 
