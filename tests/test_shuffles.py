@@ -16,6 +16,7 @@ SHUFFLES = {
     "stay_quality_report": 1,
     "node_rebalance_load": 4,
     "node_capacity_headroom": 5,
+    "region_balance_mix": 4,
 }
 
 
