@@ -17,6 +17,7 @@ SHUFFLES = {
     "node_rebalance_load": 4,
     "node_capacity_headroom": 5,
     "region_balance_mix": 4,
+    "region_month_end_storage": 4,
 }
 
 
