@@ -18,6 +18,7 @@ SHUFFLES = {
     "node_capacity_headroom": 5,
     "region_balance_mix": 4,
     "region_month_end_storage": 4,
+    "storage_forecast_backtest": 5,
 }
 
 
