@@ -19,6 +19,7 @@ SHUFFLES = {
     "region_balance_mix": 4,
     "region_month_end_storage": 4,
     "storage_forecast_backtest": 5,
+    "region_storage_forecast": 5,
 }
 
 
