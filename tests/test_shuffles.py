@@ -20,6 +20,7 @@ SHUFFLES = {
     "region_month_end_storage": 4,
     "storage_forecast_backtest": 5,
     "region_storage_forecast": 5,
+    "transactions_with_node": 2,
 }
 
 
