@@ -21,6 +21,7 @@ SHUFFLES = {
     "storage_forecast_backtest": 5,
     "region_storage_forecast": 5,
     "transactions_with_node": 2,
+    "region_monthly_net_flow": 4,
 }
 
 
