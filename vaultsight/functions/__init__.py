@@ -4,6 +4,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation and never cross into Python workers.
 """
 
+from vaultsight.functions.dealing import deal_out
 from vaultsight.functions.expressions import (
     CREDIT_TYPES,
     DEBIT_TYPES,
@@ -31,6 +32,7 @@ __all__ = [
     "WHITE_SPACE_CHARS",
     "WHITE_SPACE_CLASS",
     "credit_rule_amount",
+    "deal_out",
     "debit_rule_amount",
     "floor_at_zero",
     "month_end",

@@ -184,23 +184,17 @@ OPTIONS = (
     ("daily_compound_interest", interest_daily_compound),
 )
 
-# Options defined on distinct monthly values of the raw ledger; all others
-# only need the ledger's day totals.
-NEEDS_RAW_LEDGER = ("previous_month", "average_previous_month")
 
-
-def allocation_comparison(txns: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def allocation_comparison(txns: DataFrame) -> DataFrame:
     """Every provisioning option in one long table: txn_month, option, data_needed.
 
-    ``days`` may hold the ledger's day totals (``ledger.day_totals``), for
-    instance written once as a table, so that the six day-based options read
-    that small table instead of scanning the ledger again each. ``txns`` may
-    likewise be the ledger's monthly values (``ledger.monthly_values``).
+    ``txns`` may hold the ledger's day values (``ledger.day_values``), for instance
+    written once as a table. The options then read that smaller table, and those
+    based on balances share one shuffle of it by customer.
     """
-    day_input = txns if days is None else days
     parts = []
     for name, option in OPTIONS:
-        df = option(txns if name in NEEDS_RAW_LEDGER else day_input)
+        df = option(txns)
         value = [c for c in df.columns if c != "txn_month"][0]
         parts.append(df.select("txn_month", F.lit(name).alias("option"),
                                F.col(value).cast("double").alias("data_needed")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultsight.functions import credit_rule_amount, floor_at_zero, month_label, round_ratio
 from vaultsight.functions.expressions import normalized_type_sql, round_ratio_sql
-from vaultsight.operators.ledger import DAY_FLOW, as_day_totals
+from vaultsight.operators.ledger import COPIES, DAY_FLOW, as_day_totals
 
 def one_month() -> Column:
     return F.expr("INTERVAL 1 MONTH")
@@ -82,10 +82,11 @@ def month_end_balance(txns: DataFrame, horizon: Column | None = None) -> DataFra
     Idle months carry the balance forward; a month's row is the balance after
     all transactions dated on or before its last day. The horizon is the
     ledger's latest month unless a date in another month is given. Accepts the
-    ledger or its day totals.
+    ledger, its day totals or its day values.
     """
-    flow = F.col(DAY_FLOW) if DAY_FLOW in txns.columns else credit_rule_amount()
-    monthly = (txns.where(F.col("txn_date").isNotNull())
+    rows = as_day_totals(txns) if COPIES in txns.columns else txns
+    flow = F.col(DAY_FLOW) if DAY_FLOW in rows.columns else credit_rule_amount()
+    monthly = (rows.where(F.col("txn_date").isNotNull())
                .groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
                .agg(F.sum(F.coalesce(flow, F.lit(0).cast("long"))).alias("flow")))
     w = Window.partitionBy("customer_id").orderBy("month")

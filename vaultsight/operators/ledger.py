@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultsight.functions import (
     credit_rule_amount,
+    deal_out,
     debit_rule_amount,
     floor_at_zero,
     month_label,
@@ -62,9 +63,12 @@ def day_totals(txns: DataFrame) -> DataFrame:
 
 
 def as_day_totals(ledger_or_days: DataFrame) -> DataFrame:
-    """Day totals of a ledger, or the frame itself when it already holds day totals."""
+    """Day totals of a ledger or of its day values, or the frame itself when it already holds them."""
     if DAY_FLOW in ledger_or_days.columns:
         return ledger_or_days
+    if COPIES in ledger_or_days.columns:
+        return (_dealt_values(ledger_or_days).groupBy("customer_id", "txn_date")
+                .agg(F.sum(COPIES).alias("n_rows"), F.sum(F.col("credit") * F.col(COPIES)).alias(DAY_FLOW)))
     return day_totals(ledger_or_days)
 
 
@@ -73,7 +77,7 @@ def customer_day_balances(txns: DataFrame) -> DataFrame:
 
     ``running_total`` is the sum of all signed (credit rule) amounts up to and
     including the day, NULL while the customer has no non-NULL amount yet.
-    Accepts the ledger or its day totals.
+    Accepts the ledger, its day totals or its day values.
     """
     daily = as_day_totals(txns)
     return daily.withColumn("running_total", F.sum(DAY_FLOW).over(_running("txn_date")))
@@ -126,49 +130,40 @@ def transaction_interest(txns: DataFrame, annual_rate_pct: int = 6,
 COPIES = "copies"
 
 
-def monthly_values(txns: DataFrame) -> DataFrame:
-    """Distinct signed (debit rule) values per customer-month, with how often each occurs.
+def day_values(txns: DataFrame) -> DataFrame:
+    """Distinct signed values per customer and dated day, with how often each occurs.
 
-    Columns: customer_id, txn_month, signed, copies. Like the day totals, this
-    small table can stand in for the ledger in the month-based reports.
+    Columns: customer_id, txn_date, signed (debit rule), credit (credit rule) and
+    copies. This table can stand in for the ledger in every balance and allocation
+    report: it has no more rows, and few for a busy customer with equal amounts.
     """
-    signed = (txns.where(F.col("txn_date").isNotNull())
-              .select("customer_id", month_label("txn_date").alias("txn_month"),
-                      debit_rule_amount().alias("signed")))
-    return (signed.groupBy("customer_id", "txn_month", "signed")
-            .agg(F.count(F.lit(1)).alias(COPIES)))
-
-
-def as_monthly_values(ledger_or_values: DataFrame) -> DataFrame:
-    """Monthly values of a ledger, or the frame itself when it already holds them."""
-    if COPIES in ledger_or_values.columns:
-        return ledger_or_values
-    return monthly_values(ledger_or_values)
+    rows = (txns.where(F.col("txn_date").isNotNull())
+            .select("customer_id", "txn_date", debit_rule_amount().alias("signed"),
+                    credit_rule_amount().alias("credit")))
+    return (deal_out(rows, txns.count(), "customer_id", "txn_date")
+            .groupBy("customer_id", "txn_date", "signed", "credit").agg(F.count(F.lit(1)).alias(COPIES)))
 
 
-def summaries(txns: DataFrame) -> DataFrame:
-    """Day totals and monthly values of the ledger from a single pass over it.
+def _dealt_values(values: DataFrame) -> DataFrame:
+    """Day values dealt out by customer, which serves every later step of a report.
 
-    ``summary_days`` and ``summary_values`` pick them from the result, which is
-    best written once, in partitions of ``daily``.
+    Reports that need the same columns share this shuffle when they run as one query.
     """
-    rows = txns.where(F.col("txn_date").isNotNull()).select(
-        "customer_id", "txn_date", month_label("txn_date").alias("txn_month"),
-        debit_rule_amount().alias("signed"), credit_rule_amount().alias("credit"))
-    keys = ["customer_id", "txn_date", "txn_month", "signed"]
-    return rows.groupingSets([["customer_id", "txn_date"], ["customer_id", "txn_month", "signed"]], *keys).agg(
-        F.grouping("txn_month").cast("int").alias("daily"), F.count(F.lit(1)).alias(COPIES),
-        F.sum("credit").alias(DAY_FLOW))
-
+    return deal_out(values.where(F.col("txn_date").isNotNull()), values.count(), "customer_id")
 
-def summary_days(summary: DataFrame) -> DataFrame:
-    """The day totals among the ledger's summaries."""
-    return summary.where("daily = 1").select("customer_id", "txn_date", F.col(COPIES).alias("n_rows"), DAY_FLOW)
 
+def monthly_values(txns: DataFrame) -> DataFrame:
+    """Distinct signed (debit rule) values per customer-month, with how often each occurs.
 
-def summary_values(summary: DataFrame) -> DataFrame:
-    """The monthly values among the ledger's summaries."""
-    return summary.where("daily = 0").select("customer_id", "txn_month", "signed", COPIES)
+    Columns: customer_id, txn_month, signed, copies. Accepts the ledger or its day values.
+    """
+    if COPIES in txns.columns:
+        rows, copies = _dealt_values(txns), F.sum(COPIES)
+    else:
+        rows = txns.where(F.col("txn_date").isNotNull()).withColumn("signed", debit_rule_amount())
+        copies = F.count(F.lit(1))
+    return (rows.select("*", month_label("txn_date").alias("txn_month"))
+            .groupBy("customer_id", "txn_month", "signed").agg(copies.alias(COPIES)))
 
 
 def monthly_net_flow(txns: DataFrame) -> DataFrame:
@@ -178,33 +173,15 @@ def monthly_net_flow(txns: DataFrame) -> DataFrame:
     the legacy monthly balance collapses equal transactions;
     ``total_flow`` sums every value. Distinct values are found by a grouped
     pre-aggregation, not a distinct-aggregate expansion. Accepts the ledger or
-    its monthly values.
+    its day values.
     """
-    per_value = as_monthly_values(txns)
+    per_value = monthly_values(txns)
     return per_value.groupBy("customer_id", "txn_month").agg(
         F.sum("signed").alias("total_balance"),
         F.sum(F.col("signed") * F.col(COPIES)).alias("total_flow"),
     )
 
 
-def merge_day_totals(parts: list[DataFrame]) -> DataFrame:
-    """Day totals of a ledger made of several parts, from the parts' day totals."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (union.groupBy("customer_id", "txn_date")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum(DAY_FLOW).alias(DAY_FLOW)))
-
-
-def merge_monthly_values(parts: list[DataFrame]) -> DataFrame:
-    """Monthly values of a ledger made of several parts, from the parts' monthly values."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (union.groupBy("customer_id", "txn_month", "signed")
-            .agg(F.sum(COPIES).alias(COPIES)))
-
-
 def monthly_closing_balance(txns: DataFrame) -> DataFrame:
     """Cumulative ``total_balance`` over a customer's active months."""
     flows = monthly_net_flow(txns)

@@ -173,9 +173,8 @@ def interest_daily_compound(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allocation_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All provisioning options side by side, written as the options table."""
     root = warehouse_root(spark, tables_dir)
-    summary = publish(spark, ledger.summaries(_txns(spark, tables_dir)), f"{root}/ledger_summaries", ["daily"])
-    df = allocation.allocation_comparison(ledger.summary_values(summary), ledger.summary_days(summary))
-    return publish(spark, df, f"{root}/allocation_options")
+    values = publish(spark, ledger.day_values(_txns(spark, tables_dir)), f"{root}/ledger_day_values")
+    return publish(spark, allocation.allocation_comparison(values), f"{root}/allocation_options")
 
 
 def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

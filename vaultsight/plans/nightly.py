@@ -31,6 +31,7 @@ from vaultsight.plans.storage import (
     built_once,
     committed_children,
     held_inputs,
+    latest_snapshot,
     live_versions,
     next_version_name,
     publish,
@@ -231,8 +232,7 @@ def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rerunning after a failure resumes with the step that failed: landing lines
     are parsed again only if their files changed, and the merge reads the table
     of accepted lines. The options are computed from the ledger's summaries
-    (day totals and monthly values), which after the first night grow only by
-    each new batch.
+    (its day values), which after the first night grow only by each new batch.
     """
     root = warehouse_root(spark, tables_dir)
     history = read_table(spark, tables_dir, "customer_transactions")
@@ -241,27 +241,25 @@ def nightly_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = "\n".join([_history_name(history), *committed_batches(spark, root)])
 
     def options() -> DataFrame:
-        days, values = ledger_summaries(spark, history, root)
-        return allocation.allocation_comparison(values, days)
+        return allocation.allocation_comparison(ledger_summaries(spark, history, root))
     return built_once(spark, f"{root}/allocation_options_nightly",
                       f"ledger={hashlib.sha1(merged.encode()).hexdigest()[:16]}", options)
 
 
-def ledger_summaries(spark: SparkSession, history: DataFrame, root: str
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Day totals and monthly values of the merged ledger, without rescanning it.
+def ledger_summaries(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
+    """Day values of the merged ledger, without rescanning it.
 
-    The history's summaries are built on the first night and again when its
-    files have changed; every committed increment batch gets its own summaries
-    once, from its few lines. The merged summaries re-aggregate these small parts.
+    The history's are built on the first night and again when its files have
+    changed; every committed increment batch gets its own once, from its few
+    lines. Values that several parts hold are listed once for each, which the
+    reports add up as they deal them out by customer.
     """
     parts = {_history_name(history): history}
     for batch in committed_batches(spark, root):
         parts[batch] = spark.read.parquet(f"{_increment_dir(root)}/{batch}")
-    summaries = [built_once(spark, f"{root}/summaries/{name}", name, lambda rows=rows: ledger.summaries(rows), ["daily"])
-                 for name, rows in parts.items()]
-    return (ledger.merge_day_totals([ledger.summary_days(s) for s in summaries]),
-            ledger.merge_monthly_values([ledger.summary_values(s) for s in summaries]))
+    for name, rows in parts.items():
+        built_once(spark, f"{root}/day_values/{name}", name, lambda rows=rows: ledger.day_values(rows))
+    return spark.read.parquet(*(latest_snapshot(spark, f"{root}/day_values/{name}") for name in parts))
 
 
 def closed_month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
