@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsight.functions import credit_rule_amount, month_label, normalized_type, round_ratio
+from vaultsight.functions import credit_rule_amount, deal_out, month_label, normalized_type, round_ratio
 from vaultsight.functions.expressions import normalized_type_sql, round_ratio_sql
 
 
@@ -65,11 +65,15 @@ def monthly_engaged_customers(txns: DataFrame, min_deposits: int = 2,
 
 
 def customer_month_summary(txns: DataFrame) -> DataFrame:
-    """One wide row per customer and month: type counts, amounts, flow, balance, engagement."""
+    """One wide row per customer and month: type counts, amounts, flow, balance, engagement.
+
+    Rows are dealt out by customer and month first, so a busy customer is spread over its months.
+    """
     t = F.col("t")
     amount = F.col("txn_amount")
     zero = F.lit(0).cast("long")
-    monthly = (_typed_rows(txns).groupBy("customer_id", "txn_month")
+    size, customer_month = txns.count(), ["customer_id", "txn_month"]
+    monthly = (deal_out(_typed_rows(txns), size, *customer_month).groupBy(*customer_month)
                .agg(F.count_if(t == "deposit").alias("deposit_count"),
                     F.count_if(t == "purchase").alias("purchase_count"),
                     F.count_if(t == "withdrawal").alias("withdrawal_count"),
@@ -82,7 +86,7 @@ def customer_month_summary(txns: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("credit"), zero).alias("net_flow")))
     w = (Window.partitionBy("customer_id").orderBy("txn_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (monthly
+    return (deal_out(monthly, size, "customer_id")
             .withColumn("closing_balance", F.sum("net_flow").over(w))
             .withColumn("engaged", (F.col("deposit_count") > 1)
                         & (F.col("purchase_count") + F.col("withdrawal_count") >= 1)))
