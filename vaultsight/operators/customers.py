@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultsight.functions.dealing import deal_out
 from vaultsight.functions.expressions import DEBIT_TYPES, month_label, normalized_type, normalized_type_sql
 
 #: Days before a debit that show what the customer usually spends.
@@ -33,13 +34,14 @@ def unusual_debits(txns: DataFrame, times: int = 10, at_least: int = 5) -> DataF
     a few hundred levels at most, which gives the level that the median lies in.
     Only days with a debit far above that level have exact amounts looked up.
     """
-    customer_day = ["customer_id", "txn_date"]
+    size, customer_day = txns.count(), ["customer_id", "txn_date"]
     debits = txns.where(F.col("txn_date").isNotNull() & (F.col("txn_amount") > 0)
                         & normalized_type().isin(*DEBIT_TYPES)
                         ).select(*customer_day, "txn_type", "txn_amount")
     level = F.expr("shiftleft(shiftright(txn_amount, greatest(length(bin(txn_amount)) - 4, 0)),"
                    " greatest(length(bin(txn_amount)) - 4, 0))")
-    amounts = (debits.groupBy(*customer_day, "txn_amount").agg(F.count("*").alias("n"))
+    amounts = (deal_out(debits.select(*customer_day, "txn_amount"), size, *customer_day)
+               .groupBy(*customer_day, "txn_amount").agg(F.count("*").alias("n"))
                .withColumn("level", level).withColumn("day", F.unix_date("txn_date")))
 
     before = Window.partitionBy("customer_id").orderBy("day").rangeBetween(-HABIT_DAYS, -1)
@@ -47,12 +49,13 @@ def unusual_debits(txns: DataFrame, times: int = 10, at_least: int = 5) -> DataF
     start = F.struct(middle.alias("left"), F.lit(0).cast("long").alias("level"))
     reach = lambda found, entry: F.when(found["left"] < 0, found).otherwise(
         F.struct((found["left"] - entry["n"]).alias("left"), entry["level"].alias("level")))
+    days = (amounts.groupBy(*customer_day, "day", "level")
+            .agg(F.sum("n").alias("n"), F.max("txn_amount").alias("largest"))
+            .groupBy(*customer_day, "day")
+            .agg(F.collect_list(F.struct("level", "n")).alias("levels"), F.sum("n").alias("n"),
+                 F.max("largest").alias("largest")))
     suspicious = (
-        amounts.groupBy(*customer_day, "day", "level")
-        .agg(F.sum("n").alias("n"), F.max("txn_amount").alias("largest"))
-        .groupBy(*customer_day, "day")
-        .agg(F.collect_list(F.struct("level", "n")).alias("levels"), F.sum("n").alias("n"),
-             F.max("largest").alias("largest"))
+        deal_out(days, size, "customer_id")
         .select(*customer_day, "day", "largest", F.sum("n").over(before).alias("earlier_debits"),
                 F.flatten(F.collect_list("levels").over(before)).alias("levels"))
         .where(F.col("earlier_debits") >= at_least)
@@ -63,14 +66,18 @@ def unusual_debits(txns: DataFrame, times: int = 10, at_least: int = 5) -> DataF
     # Days meet earlier amounts in spans of 90 days; the days before any day lie in two of them at most.
     span = lambda day: F.floor(day / HABIT_DAYS)
     spans = F.array_distinct(F.array(span(F.col("day") - HABIT_DAYS), span(F.col("day") - 1)))
+    place = ["customer_id", "level", "span"]
+    earlier = amounts.select("customer_id", "level", span(F.col("day")).alias("span"), "txn_amount", "n",
+                             F.col("day").alias("earlier"))
     looked_up = (
         suspicious.select(*customer_day, "day", "level", "place", "earlier_debits", F.explode(spans).alias("span"))
-        .join(amounts.select("customer_id", "level", span(F.col("day")).alias("span"), "txn_amount", "n",
-                             F.col("day").alias("earlier")), ["customer_id", "level", "span"])
+        .join(deal_out(earlier, size, *place), place)
         .where((F.col("earlier") < F.col("day")) & (F.col("earlier") >= F.col("day") - HABIT_DAYS))
-        .groupBy(*customer_day, "earlier_debits", "place", "txn_amount").agg(F.sum("n").alias("n")))
+        .select(*customer_day, "earlier_debits", "place", "txn_amount", "n"))
     typical = (
-        looked_up.withColumn("upto", F.sum("n").over(Window.partitionBy(*customer_day).orderBy("txn_amount")))
+        deal_out(looked_up, size, *customer_day)
+        .groupBy(*customer_day, "earlier_debits", "place", "txn_amount").agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.sum("n").over(Window.partitionBy(*customer_day).orderBy("txn_amount")))
         .where(F.col("upto") > F.col("place"))
         .groupBy(*customer_day, "earlier_debits").agg(F.min("txn_amount").alias("typical_amount")))
     return (debits.join(typical, customer_day)
