@@ -19,7 +19,6 @@ from vaultsight.functions import OPEN_END
 from vaultsight.operators.history import LOAD_ASSIGNMENT_HISTORY_SQL
 
 MOVE_COLUMNS = ["customer_id", "region_id", "node_id", "moved_on", "recorded_at"]
-STAY_COLUMNS = ["customer_id", "region_id", "node_id", "start_date", "end_date"]
 
 
 def ranked_moves(moves: DataFrame) -> DataFrame:
@@ -53,16 +52,13 @@ def apply_node_moves(history: DataFrame, moves: DataFrame) -> DataFrame:
         .alias("end_date"))
     first = accepted.groupBy("customer_id").agg(F.min("moved_on").alias("first_move"))
     # The stay a first move closes: the latest start, then the latest end, then
-    # the smaller node and region (a grouped max, not a window over all stays).
-    latest = (history.groupBy("customer_id")
-              .agg(F.max_by(F.struct(*STAY_COLUMNS[1:]),
-                            F.struct("start_date", "end_date", (-F.col("node_id")).alias("n"),
-                                     (-F.col("region_id")).alias("r"))).alias("s"))
-              .join(first, "customer_id")
-              .select("customer_id", "s.*", "first_move"))
-    closed = (history.join(latest, STAY_COLUMNS, "left")
+    # the smaller node and region.
+    stay = F.struct("start_date", "end_date", (-F.col("node_id")).alias("n"), (-F.col("region_id")).alias("r"))
+    is_latest = stay == F.col("latest")
+    closed = (history.withColumn("latest", F.max(stay).over(Window.partitionBy("customer_id")))
+              .join(first, "customer_id", "left")
               .select("customer_id", "region_id", "node_id", "start_date",
-                      F.when(F.col("first_move").isNotNull(), F.date_sub("first_move", 1))
+                      F.when(is_latest & F.col("first_move").isNotNull(), F.date_sub("first_move", 1))
                       .otherwise(F.col("end_date")).alias("end_date")))
     return closed.unionByName(new_stays)
 
