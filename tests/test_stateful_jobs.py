@@ -292,6 +292,21 @@ def test_placed_lines_follow_moves_in_any_order(spark, scratch_checkpoint):
     assert_same_rows(got, con, TRANSACTION_PLACEMENT_STREAM_SQL)
 
 
+def test_arriving_lines_are_read_twice_at_most(spark, scratch_checkpoint):
+    tables = os.path.join(data_root(), "odd")
+    lines, moves = (streams.read_stream(spark, os.path.join(tables, f"{name}.parquet"), name)
+                    for name in ("ledger_landing", "node_moves"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        reads.add(1)
+        return number
+    lines = lines.withColumn("line_no", F.udf(counted, "long").asNondeterministic()("line_no"))
+    place_arriving_lines(lines, moves, read_table(spark, tables, "customer_nodes"), f"{scratch_checkpoint}/placed")
+    # Once to pick out the moves that arrive with them, and once for the lines themselves.
+    assert 0 < reads.value <= 2 * read_table(spark, tables, "ledger_landing").count()
+
+
 def test_late_rows_correct_reported_outages(spark, monkeypatch):
     monkeypatch.setattr(updates, "COMPACT_AFTER", 2)
     tables = os.path.join(data_root(), "odd")

@@ -8,6 +8,7 @@ after the other, no line misses a move.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ def place_arriving_lines(lines: DataFrame, moves: DataFrame, nodes: DataFrame, s
         *kept, F.lit(None).cast("int").alias("region_id"), F.lit(None).cast("int").alias("node_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_moves = batch.where("move IS NOT NULL").select("move.*")
+        # Every use of a micro-batch reads its files again, so what is used more than once is kept on the workers' disks.
+        new_moves = batch.where("move IS NOT NULL").select("move.*").persist(StorageLevel.DISK_ONLY)
         stays = fold_node_moves(spark, nodes, new_moves, state_dir)
         arrived = landing.validate_lines(landing.distinct_lines(batch.where("line IS NOT NULL").select("line.*"))).select(*kept)
         if not new_moves.isEmpty():
@@ -58,7 +60,10 @@ def place_arriving_lines(lines: DataFrame, moves: DataFrame, nodes: DataFrame, s
             moved = new_moves.select(F.col("customer_id").alias("t_customer_id")).distinct()
             known = newest_rows(spark, table, landing.LINE_KEY, empty.schema, _FIRST_LOADED).where("reason IS NULL")
             arrived = arrived.unionByName(known.join(moved, "t_customer_id", "left_semi").select(*kept))
+        arrived = arrived.persist(StorageLevel.DISK_ONLY)
         add_batch(_place(arrived, stays).select(*empty.columns), table, batch_id)
+        arrived.unpersist()
+        new_moves.unpersist()
 
     drain(both, state_dir, handle)
     compact(spark, table, landing.LINE_KEY, empty.schema, _FIRST_LOADED)
