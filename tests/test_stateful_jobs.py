@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -335,7 +336,7 @@ def test_month_close_resumes_and_takes_up_what_arrives_later(spark, scratch_chec
     source = os.path.join(data_root(), "sf0.001")
     tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("customer_transactions", "customer_nodes", "node_capacity"):
-        os.link(os.path.join(source, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
     for name, order in (("ledger_landing", "loaded_at"), ("node_moves", "moved_on")):
         os.makedirs(os.path.join(tables, f"{name}.parquet"))
         os.makedirs(os.path.join(tables, "later", name))

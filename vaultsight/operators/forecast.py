@@ -108,18 +108,20 @@ def storage_forecast_backtest(txns: DataFrame, nodes: DataFrame, regions: DataFr
               .withColumn("month", month).withColumn("past", F.collect_list("required_storage").over(before))
               .where(F.size("past") == longest))
 
-    def forecast(n: int) -> Column:
-        if n == 1:
-            return F.col("past")[longest - 1].cast("double")
-        weighted = sum(((6 * k - 2 * n - 4) * F.col("past")[longest - n + k - 1] for k in range(2, n + 1)),
-                       (2 - 2 * n) * F.col("past")[longest - n])
-        return weighted / F.lit(n * (n - 1))
-
-    tries = F.array(*(F.struct(F.lit(n).alias("months_used"), (forecast(n) - F.col("required_storage")).alias("error"))
-                      for n in lengths))
-    return (tested.select("region_id", "region_name", F.inline(tries)).groupBy("region_id", "region_name", "months_used")
-            .agg(F.count("*").alias("months_tested"), F.avg(F.abs("error")).alias("mean_error"),
-                 F.max(F.abs("error")).alias("worst_error"), F.avg("error").alias("bias")))
+    # Errors are summed up as whole numbers, ``scale`` times too large, so the order of the months changes no digit.
+    def attempt(n: int) -> Column:
+        scale = max(n * (n - 1), 1)
+        forecast = F.col("past")[longest - 1] if n == 1 else sum(
+            ((6 * k - 2 * n - 4) * F.col("past")[longest - n + k - 1] for k in range(2, n + 1)),
+            (2 - 2 * n) * F.col("past")[longest - n])
+        return F.struct(F.lit(n).alias("months_used"), F.lit(scale).alias("scale"),
+                        (forecast - F.col("required_storage") * scale).alias("error"))
+
+    all_scales = F.count("*") * F.max("scale")
+    return (tested.select("region_id", "region_name", F.inline(F.array(*map(attempt, lengths))))
+            .groupBy("region_id", "region_name", "months_used")
+            .agg(F.count("*").alias("months_tested"), (F.sum(F.abs("error")) / all_scales).alias("mean_error"),
+                 (F.max(F.abs("error")) / F.max("scale")).alias("worst_error"), (F.sum("error") / all_scales).alias("bias")))
 
 
 STORAGE_FORECAST_BACKTEST_SQL = f"""
@@ -127,16 +129,22 @@ WITH s AS (
   SELECT *, CAST(left(txn_month, 4) AS INTEGER) * 12 + CAST(right(txn_month, 2) AS INTEGER) AS m
   FROM ({REGION_MONTH_END_STORAGE_SQL})),
 p AS (
-  SELECT s.region_id, s.region_name, s.m, s.required_storage AS truth, k.n AS months_used,
-         CASE WHEN k.n = 1 THEN max(h.required_storage)
-              ELSE regr_intercept(h.required_storage, h.m - s.m) END AS forecast
+  SELECT s.region_id, s.region_name, s.m, s.required_storage AS truth, k.n,
+         sum(h.m - s.m) AS x, sum(h.required_storage) AS y, sum((h.m - s.m) * h.required_storage) AS xy,
+         sum((h.m - s.m) * (h.m - s.m)) AS xx
   FROM s, (SELECT unnest([1, 3, 6, 12]) AS n) k, s h
   WHERE h.region_id = s.region_id AND h.m BETWEEN s.m - k.n AND s.m - 1
     AND (SELECT count(*) FROM s x WHERE x.region_id = s.region_id AND x.m BETWEEN s.m - 12 AND s.m - 1) = 12
-  GROUP BY s.region_id, s.region_name, s.m, s.required_storage, k.n)
-SELECT region_id, region_name, months_used, count(*) AS months_tested, avg(abs(forecast - truth)) AS mean_error,
-       CAST(max(abs(forecast - truth)) AS DOUBLE) AS worst_error, avg(forecast - truth) AS bias
-FROM p GROUP BY region_id, region_name, months_used
+  GROUP BY s.region_id, s.region_name, s.m, s.required_storage, k.n),
+-- The least-squares line at x = 0 is (y * xx - x * xy) / (n * xx - x * x).
+e AS (
+  SELECT *, CASE WHEN n = 1 THEN 1 ELSE n * xx - x * x END AS scale,
+         CASE WHEN n = 1 THEN y ELSE y * xx - x * xy END - truth * scale AS error FROM p)
+SELECT region_id, region_name, n AS months_used, count(*) AS months_tested,
+       CAST(sum(abs(error)) AS DOUBLE) / CAST(count(*) * max(scale) AS DOUBLE) AS mean_error,
+       CAST(max(abs(error)) AS DOUBLE) / CAST(max(scale) AS DOUBLE) AS worst_error,
+       CAST(sum(error) AS DOUBLE) / CAST(count(*) * max(scale) AS DOUBLE) AS bias
+FROM e GROUP BY region_id, region_name, n
 """
 
 REGION_STORAGE_FORECAST_SQL = f"""

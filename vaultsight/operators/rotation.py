@@ -144,7 +144,7 @@ d AS (SELECT region_id, days, count(*) AS ended FROM s WHERE finished AND days >
 r AS (
   SELECT *, (SELECT count(*) FROM s WHERE s.region_id = d.region_id AND s.days >= d.days) AS at_risk FROM d)
 SELECT r.region_id, region_name, days, at_risk, ended,
-       (SELECT product(1 - x.ended / x.at_risk) FROM r x WHERE x.region_id = r.region_id AND x.days <= r.days) AS survival
+       (SELECT product(1 - x.ended / x.at_risk ORDER BY x.days) FROM r x WHERE x.region_id = r.region_id AND x.days <= r.days) AS survival
 FROM r JOIN regions USING (region_id)
 """
 
